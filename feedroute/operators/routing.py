@@ -56,8 +56,15 @@ def route_by_sets(
     routes: Sequence[tuple[str, Iterable[int]]] = FEEDBACK_ROUTES,
     route_col: str = "route",
 ) -> DataFrame:
-    """Add ``route_col`` and drop rows that no route takes."""
-    return df.withColumn(route_col, route_expr(key, routes)).filter(F.col(route_col).isNotNull())
+    """Add ``route_col`` and drop rows that no route takes.
+
+    The drop is a filter on the key being in any set, applied first: Catalyst
+    pushes it into the key's own expression, which then appears once in the
+    filter instead of once per route.
+    """
+    checked = check_routes(routes)
+    every_key = sorted({k for _, keys in checked for k in keys})
+    return df.filter(F.col(key).isin(every_key)).withColumn(route_col, route_expr(key, checked))
 
 
 def select_branch(df: DataFrame, name: str, route_col: str = "route") -> DataFrame:
