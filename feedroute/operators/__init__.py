@@ -19,7 +19,7 @@ from feedroute.operators.routing import (
     select_branch,
     split_routes,
 )
-from feedroute.operators.sinks import RoutedAppend, append_to_existing, check_target, table_location
+from feedroute.operators.sinks import RoutedAppend, append_to_existing, check_target, output_rows, table_location
 from feedroute.operators.udfs import (
     adapt_rows,
     feedback_route,
@@ -49,6 +49,7 @@ __all__ = [
     "lookup_literal",
     "lookup_pairs",
     "map_with_lookup",
+    "output_rows",
     "route_by_sets",
     "route_expr",
     "select_branch",

@@ -49,6 +49,11 @@ def check_target(spark: SparkSession, table: str, schema: T.StructType | None =
     return [f.name for f in actual.fields]
 
 
+def output_rows(df: DataFrame, label: str = "satisfaction") -> DataFrame:
+    """Shape labels into the output tables' single string column ``mark`` (which holds the label)."""
+    return df.select(F.col(label).cast("string").alias("mark"))
+
+
 def append_to_existing(df: DataFrame, table: str, schema: T.StructType | None = OUTPUT_SCHEMA) -> None:
     """Append ``df`` to the existing ``table``, matching its columns by name.
 

@@ -8,6 +8,7 @@ from feedroute.plans.feedback import (
     routed_labels,
     routed_stored_marks,
     routed_with_lines,
+    spell_marks,
 )
 
 __all__ = [
@@ -18,4 +19,5 @@ __all__ = [
     "routed_labels",
     "routed_stored_marks",
     "routed_with_lines",
+    "spell_marks",
 ]

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedroute.functions.parsing import parse_mark, require_marks
-from feedroute.operators.audit import tap_route_lines
+from feedroute.functions.audit import OUTPUT_LINE
+from feedroute.operators.audit import tap_lines, tap_route_lines
 from feedroute.operators.dimension import Lookup
-from feedroute.operators.lookup import lookup
+from feedroute.operators.lookup import lookup, lookup_literal
 from feedroute.operators.routing import FEEDBACK_ROUTES, route_by_sets
 from feedroute.operators.sinks import RoutedAppend
 
@@ -62,6 +63,15 @@ def routed_with_lines(routed: DataFrame) -> DataFrame:
     return tap_route_lines(routed, "mark", "route", "line")
 
 
+def spell_marks(marks: DataFrame, mapping, mark: str = "mark", value: str = "value") -> DataFrame:
+    """Spell each integer mark with a small fixed word map and add its audit line.
+
+    ``value`` is the word (null for a mark the map lacks, row kept) and
+    ``line`` reads ``This is the output: <word>``.
+    """
+    return tap_lines(lookup_literal(marks, mark, mapping, value), value, OUTPUT_LINE)
+
+
 def quarantine_split(parsed: DataFrame, mark: str = "mark") -> tuple[DataFrame, DataFrame]:
     """``(good, bad)``: rows whose payload parsed to a mark, and the rest."""
     return parsed.filter(F.col(mark).isNotNull()), parsed.filter(F.col(mark).isNull())

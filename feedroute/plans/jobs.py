@@ -21,10 +21,10 @@ from feedroute.functions.audit import OUTPUT_LINE
 from feedroute.functions.parsing import decode_utf8, parse_mark, require_marks
 from feedroute.operators.audit import tap_high_lines, tap_lines, tap_low_lines
 from feedroute.operators.dimension import Lookup, dimension_problems, load_lookup
-from feedroute.operators.lookup import lookup, lookup_literal
+from feedroute.operators.lookup import lookup
 from feedroute.operators.routing import FEEDBACK_ROUTES, keep_in_set, route_by_sets, select_branch
 from feedroute.operators.udfs import adapt_rows, feedback_route, label_of_mark, label_pair, map_with_lookup, tagged_outputs
-from feedroute.plans.feedback import parse_messages, routed_labels
+from feedroute.plans.feedback import parse_messages, routed_labels, spell_marks
 from feedroute.session import work_dir
 from feedroute.sources.inline import WORDS
 from feedroute.sources.schemas import ARCHIVE_SCHEMA, FRAME_SCHEMA, LABEL_SCHEMA, MESSAGE_SCHEMA
@@ -141,7 +141,7 @@ def route_by_custom_sets(spark: SparkSession, folder: str) -> DataFrame:
 def spell_archive_marks(spark: SparkSession, folder: str) -> DataFrame:
     """Stored marks spelled out with the fixed word map, with one audit line each, written to the audit output."""
     archive = _archive(spark, folder).select("archive_id", "mark")
-    spelled = tap_lines(lookup_literal(archive, "mark", WORDS, "value"), "value", OUTPUT_LINE)
+    spelled = spell_marks(archive, WORDS)
     out = work_dir(spark, "spell_archive_marks") + "/audit"
     spelled.select("archive_id", "value", "line").write.parquet(out)
     return spark.read.parquet(out)
@@ -221,6 +221,5 @@ def label_stream_marks(spark: SparkSession, folder: str) -> DataFrame:
 def spell_stream_marks(spark: SparkSession, folder: str) -> DataFrame:
     """Every streamed mark spelled out with the fixed word map, with one audit line per message."""
     parsed = parse_messages(_message_stream(spark, folder).select("message_id", "payload"))
-    spelled = lookup_literal(parsed, "mark", WORDS, "value")
-    lines = tap_lines(spelled, "value", OUTPUT_LINE).select("message_id", "value", "line")
+    lines = spell_marks(parsed, WORDS).select("message_id", "value", "line")
     return run_to_files(lines, work_dir(spark, "spell_stream_marks"))
