@@ -27,6 +27,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._p(path)))
 
+    def is_dir(self, path: str) -> bool:
+        p = self._p(path)
+        return bool(self._fs.exists(p)) and bool(self._fs.getFileStatus(p).isDirectory())
+
     def mkdirs(self, path: str) -> None:
         self._fs.mkdirs(self._p(path))
 

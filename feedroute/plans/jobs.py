@@ -28,7 +28,7 @@ from feedroute.plans.feedback import parse_messages, routed_labels, spell_marks
 from feedroute.session import work_dir
 from feedroute.sources.inline import WORDS
 from feedroute.sources.schemas import ARCHIVE_SCHEMA, FRAME_SCHEMA, LABEL_SCHEMA, MESSAGE_SCHEMA
-from feedroute.sources.streams import file_stream
+from feedroute.sources.streams import table_stream
 from feedroute.sources.tables import parquet_path, scan_table
 from feedroute.streaming.runner import run_to_files
 
@@ -45,7 +45,7 @@ def _messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _message_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return file_stream(spark, folder, MESSAGE_SCHEMA, "feedback_messages.parquet")
+    return table_stream(spark, folder, "feedback_messages", MESSAGE_SCHEMA)
 
 
 def _archive(spark: SparkSession, folder: str) -> DataFrame:

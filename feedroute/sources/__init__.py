@@ -10,7 +10,7 @@ from feedroute.sources.schemas import (
     OUTPUT_SCHEMA,
     same_columns,
 )
-from feedroute.sources.streams import file_stream, message_bodies
+from feedroute.sources.streams import file_stream, message_bodies, table_stream
 from feedroute.sources.tables import check_file_schema, parquet_path, scan_table
 
 __all__ = [
@@ -30,4 +30,5 @@ __all__ = [
     "parquet_path",
     "same_columns",
     "scan_table",
+    "table_stream",
 ]

@@ -41,6 +41,23 @@ def file_stream(
     return reader.load(folder)
 
 
+def table_stream(
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    schema: T.StructType,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Stream the table stored as ``<folder>/<table>.parquet``: a folder of part files or one file."""
+    from feedroute.paths import FileSystem
+    from feedroute.sources.tables import parquet_path
+
+    path = parquet_path(folder, table)
+    if FileSystem(spark, path).is_dir(path):
+        return file_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
+    return file_stream(spark, folder, schema, f"{table}.parquet", max_files_per_trigger=max_files_per_trigger)
+
+
 def message_bodies(messages: DataFrame) -> DataFrame:
     """Only the id and body of each message; attributes and timestamps are not used."""
     return messages.select("message_id", "payload")
