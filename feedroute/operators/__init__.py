@@ -2,12 +2,14 @@
 
 from feedroute.operators.audit import tap_high_lines, tap_lines, tap_low_lines, tap_route_lines
 from feedroute.operators.dimension import (
+    DEFAULT_BROADCAST_BYTES,
     DEFAULT_BROADCAST_ROWS,
     Lookup,
     dimension_problems,
     freeze,
     load_lookup,
     lookup_pairs,
+    measure_lookup,
     validate_lookup,
 )
 from feedroute.operators.lookup import literal_map, lookup, lookup_literal
@@ -30,6 +32,7 @@ from feedroute.operators.udfs import (
 )
 
 __all__ = [
+    "DEFAULT_BROADCAST_BYTES",
     "DEFAULT_BROADCAST_ROWS",
     "FEEDBACK_ROUTES",
     "Lookup",
@@ -49,6 +52,7 @@ __all__ = [
     "lookup_literal",
     "lookup_pairs",
     "map_with_lookup",
+    "measure_lookup",
     "output_rows",
     "route_by_sets",
     "route_expr",

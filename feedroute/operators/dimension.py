@@ -10,8 +10,8 @@ The snapshot is taken with a reliable ``checkpoint()`` into the shared
 checkpoint folder *before* validation, so the rows that were checked are the
 rows every later micro-batch joins against, and an overwrite of the table
 while a stream runs does not reach the running job. Validation is one small
-aggregation, and its row count is the proven size bound that decides whether
-the lookup may be broadcast.
+aggregation; the row count and label bytes it measures are the proven size
+bound that decides whether the lookup may be broadcast.
 """
 
 from __future__ import annotations
@@ -26,20 +26,28 @@ from feedroute.errors import DimensionError
 from feedroute.functions.keys import cut_to_int32
 from feedroute.session import checkpoint_root
 
-# Largest lookup that is broadcast to every task; bigger lookups are joined
-# with a shuffle instead (adaptive execution may still broadcast at run time).
+# Largest lookup that is broadcast to every task, by rows and by estimated
+# bytes (label text plus a fixed cost per row); bigger lookups are joined with
+# a shuffle instead (adaptive execution may still broadcast them at run time).
 DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+ROW_OVERHEAD_BYTES = 32
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A validated, frozen ``key int, value string`` lookup and its size."""
+    """A validated, frozen ``key int, value string`` lookup and its measured size."""
 
     df: DataFrame
     rows: int
     broadcastable: bool
+    text_bytes: int = 0
+
+    @property
+    def estimated_bytes(self) -> int:
+        return self.text_bytes + ROW_OVERHEAD_BYTES * self.rows
 
 
 def lookup_pairs(labels: DataFrame, key_col: str = "mark", value_col: str = "satisfaction") -> DataFrame:
@@ -96,13 +104,22 @@ def freeze(df: DataFrame) -> DataFrame:
 def validate_lookup(labels: DataFrame, key_col: str = "mark", value_col: str = "satisfaction") -> int:
     """Raise :class:`DimensionError` unless ``labels`` is a clean one-row-per-key table.
 
-    Returns the number of rows. Runs one aggregation: a count per 32-bit key
-    (combined map-side), then a single summary row.
+    Returns the number of rows (see :func:`measure_lookup` for the size too).
+    """
+    return measure_lookup(labels, key_col, value_col)[0]
+
+
+def measure_lookup(labels: DataFrame, key_col: str = "mark", value_col: str = "satisfaction") -> tuple[int, int]:
+    """Validate ``labels`` and return ``(rows, bytes of label text)``.
+
+    Runs one aggregation: a count per 32-bit key (combined map-side), then a
+    single summary row.
     """
     _check_key_type(labels, key_col)
     per_key = labels.groupBy(cut_to_int32(key_col).alias("key")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col(value_col).isNull()).alias("null_labels"),
+        F.sum(F.octet_length(F.col(value_col).cast("string"))).alias("text_bytes"),
     )
     repeated = F.col("key").isNotNull() & (F.col("n") > 1)
     s = per_key.agg(
@@ -113,6 +130,7 @@ def validate_lookup(labels: DataFrame, key_col: str = "mark", value_col: str = "
         F.count_if(repeated).alias("repeated_keys"),
         F.min(F.when(repeated, F.col("key"))).alias("first_repeated_key"),
         F.max(F.when(repeated, F.col("key"))).alias("last_repeated_key"),
+        F.coalesce(F.sum("text_bytes"), F.lit(0)).alias("text_bytes"),
     ).first()
     problems = []
     if s["null_marks"]:
@@ -129,7 +147,7 @@ def validate_lookup(labels: DataFrame, key_col: str = "mark", value_col: str = "
         )
     if problems:
         raise DimensionError("label table is not a clean lookup: " + "; ".join(problems))
-    return int(s["rows"])
+    return int(s["rows"]), int(s["text_bytes"])
 
 
 def load_lookup(
@@ -138,6 +156,7 @@ def load_lookup(
     value_col: str = "satisfaction",
     frozen: bool = True,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> Lookup:
     """Freeze, validate and type a label table for lookups.
 
@@ -149,9 +168,10 @@ def load_lookup(
     snapshot = labels.select(key_col, value_col)
     if frozen:
         snapshot = freeze(snapshot)
-    rows = validate_lookup(snapshot, key_col, value_col)
+    rows, text_bytes = measure_lookup(snapshot, key_col, value_col)
     pairs = lookup_pairs(snapshot, key_col, value_col)
-    return Lookup(pairs, rows, rows <= max_broadcast_rows)
+    size = text_bytes + ROW_OVERHEAD_BYTES * rows
+    return Lookup(pairs, rows, rows <= max_broadcast_rows and size <= max_broadcast_bytes, text_bytes)
 
 
 def _check_key_type(labels: DataFrame, key_col: str) -> None:

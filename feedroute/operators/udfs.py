@@ -28,8 +28,9 @@ from feedroute.functions.keys import cut_to_int32_py
 from feedroute.operators.dimension import Lookup
 from feedroute.session import ship_package
 
-# Lookups up to this many rows may be shipped whole to user functions.
+# Lookups up to this many rows and estimated bytes may be shipped whole to user functions.
 MAX_SIDE_INPUT_ROWS = 1_000_000
+MAX_SIDE_INPUT_BYTES = 64 * 1024 * 1024
 
 
 def map_with_lookup(
@@ -39,16 +40,19 @@ def map_with_lookup(
     value_name: str = "value",
     value_type: T.DataType = T.StringType(),
     max_rows: int = MAX_SIDE_INPUT_ROWS,
+    max_bytes: int = MAX_SIDE_INPUT_BYTES,
 ) -> DataFrame:
     """Add ``value_name`` = ``fn(row, lookup)`` for every row of ``df``.
 
     ``row`` is a dict of the row's columns and ``lookup`` a dict from key to
     value of the validated lookup. Its size is known from validation and must
-    not exceed ``max_rows``; larger lookups belong in :func:`lookup.lookup`.
+    not exceed ``max_rows`` or ``max_bytes``; larger lookups belong in
+    :func:`feedroute.operators.lookup.lookup`.
     """
-    if table.rows > max_rows:
+    if table.rows > max_rows or table.estimated_bytes > max_bytes:
         raise DimensionError(
-            f"lookup has {table.rows} rows, more than {max_rows} that may be shipped to user code"
+            f"lookup has {table.rows} rows (about {table.estimated_bytes} bytes), more than "
+            f"{max_rows} rows or {max_bytes} bytes that may be shipped to user code"
         )
     spark = df.sparkSession
     ship_package(spark)

@@ -95,6 +95,14 @@ def test_large_lookup_is_not_forced_into_broadcast(spark):
     )
 
 
+def test_lookup_with_long_labels_is_not_broadcast(spark):
+    table = load_lookup(labels_df(spark, [(1, "x" * 5000), (2, "y")]), max_broadcast_bytes=4096)
+    assert table.rows == 2 and table.text_bytes == 5001 and not table.broadcastable
+    marks = spark.createDataFrame([(1,), (2,), (3,)], "mark int")
+    labelled = {r.mark: r.label for r in lookup(marks, "mark", table, "label").collect()}
+    assert labelled == {1: "x" * 5000, 2: "y", 3: None}
+
+
 def test_dimension_problems_reports_first_reason(spark):
     # A made-up uncleaned label export.
     legacy = labels_df(
