@@ -241,3 +241,36 @@ def test_stream_schema_mismatch_fails_before_start(spark, scratch):
     spark.createDataFrame([(1, 3)], "message_id bigint, payload int").write.parquet(folder)
     with pytest.raises(Exception, match="payload"):
         file_stream(spark, folder, MESSAGE_SCHEMA)
+
+
+@pytest.mark.parametrize("splits", [[19], [1, 1, 17], [6, 6, 7]])
+def test_stream_equals_batch_however_the_input_is_split(spark, scratch, splits):
+    tables = targets(spark, scratch)
+    chunks, start = [], 0
+    for n in splits:
+        chunks.append(PAYLOADS[start : start + n])
+        start += n
+    folder = landing(spark, scratch, chunks)
+    table = lookup_table(spark)
+    stream = file_stream(spark, folder, MESSAGE_SCHEMA, max_files_per_trigger=1)
+    await_done(start_route_feedback(stream, table, tables, f"{scratch}/ckpt", output_partitions=1))
+    assert table_rows(spark, tables) - SEEDED == rows(routed_labels(messages(spark), table).select("route", "mark"))
+
+
+def test_label_overwrite_mid_stream_is_not_seen(spark, scratch):
+    tables = targets(spark, scratch)
+    label_path = f"{scratch}/labels"
+    spark.createDataFrame(LABELS, LABEL_SCHEMA).write.parquet(label_path)
+    folder = landing(spark, scratch, [PAYLOADS[:7], PAYLOADS[7:]])
+    edited = []
+
+    def overwrite_after_first_batch(batch_key, route):
+        if not edited and route == "high":
+            spark.createDataFrame([(1, "changed"), (4, "changed")], LABEL_SCHEMA).write.mode("overwrite").parquet(label_path)
+            edited.append(batch_key)
+
+    table = load_lookup(scan_table(spark, label_path, LABEL_SCHEMA))
+    stream = file_stream(spark, folder, MESSAGE_SCHEMA, max_files_per_trigger=1)
+    await_done(start_route_feedback(stream, table, tables, f"{scratch}/ckpt", on_commit=overwrite_after_first_batch))
+    assert edited == ["0"]
+    assert table_rows(spark, tables) - SEEDED == expected_routed(PAYLOADS)
