@@ -5,6 +5,7 @@ from feedroute.plans.feedback import (
     label_messages,
     parse_messages,
     quarantine_split,
+    route_parsed,
     routed_labels,
     routed_stored_marks,
     routed_with_lines,
@@ -16,6 +17,7 @@ __all__ = [
     "label_messages",
     "parse_messages",
     "quarantine_split",
+    "route_parsed",
     "routed_labels",
     "routed_stored_marks",
     "routed_with_lines",

@@ -39,6 +39,24 @@ def label_messages(parsed: DataFrame, table: Lookup, mark: str = "mark", label:
     return lookup(parsed, mark, table, label)
 
 
+def route_parsed(
+    parsed: DataFrame,
+    table: Lookup,
+    routes: Sequence[tuple[str, Iterable[int]]] = FEEDBACK_ROUTES,
+    keep: Sequence[str] = (),
+    mark: str = "mark",
+) -> DataFrame:
+    """Routed rows of parsed marks: ``*keep, route, mark`` where ``mark`` now holds the label.
+
+    Rows whose mark no route takes (null marks included) are left out.
+    Routing before the lookup lets Catalyst push the route condition under
+    the join, so dropped rows are never joined.
+    """
+    routed = route_by_sets(parsed, mark, routes)
+    labelled = label_messages(routed, table, mark, "_label")
+    return labelled.select(*keep, "route", F.col("_label").alias("mark"))
+
+
 def routed_labels(
     messages: DataFrame,
     table: Lookup,
@@ -48,14 +66,9 @@ def routed_labels(
 ) -> DataFrame:
     """Routed rows of the feedback job: ``*keep, route, mark`` where ``mark`` holds the label.
 
-    Rows whose payload is not a mark, or whose mark no route takes, are left
-    out. Filtering on the route before the lookup lets Catalyst push the
-    route condition under the join, so dropped rows are never joined.
+    Rows whose payload is not a mark, or whose mark no route takes, are left out.
     """
-    parsed = parse_messages(messages, on_error)
-    routed = route_by_sets(parsed, "mark", routes)
-    labelled = label_messages(routed, table, "mark", "_label")
-    return labelled.select(*keep, "route", F.col("_label").alias("mark"))
+    return route_parsed(parse_messages(messages, on_error), table, routes, keep)
 
 
 def routed_with_lines(routed: DataFrame) -> DataFrame:
@@ -85,9 +98,7 @@ def routed_stored_marks(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Routed rows of already-parsed integer marks: ``*keep, route, mark`` (``mark`` holds the label)."""
-    routed = route_by_sets(stored.select(*keep, mark), mark, routes)
-    labelled = label_messages(routed, table, mark, "_label")
-    return labelled.select(*keep, "route", F.col("_label").alias("mark"))
+    return route_parsed(stored.select(*keep, mark), table, routes, keep, mark)
 
 
 def append_routes(
