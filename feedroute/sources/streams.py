@@ -15,6 +15,10 @@ from pyspark.sql import types as T
 from feedroute.sources.schemas import MESSAGE_SCHEMA
 from feedroute.sources.tables import check_file_schema
 
+# Files per micro-batch when streaming a stored table: bounds each batch (about
+# 128 GB of 128 MB files) however large the table is.
+DEFAULT_FILES_PER_TRIGGER = 1000
+
 
 def file_stream(
     spark: SparkSession,
@@ -46,9 +50,13 @@ def table_stream(
     folder: str,
     table: str,
     schema: T.StructType,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
 ) -> DataFrame:
-    """Stream the table stored as ``<folder>/<table>.parquet``: a folder of part files or one file."""
+    """Stream the table stored as ``<folder>/<table>.parquet``: a folder of part files or one file.
+
+    Each micro-batch takes at most ``max_files_per_trigger`` files, so even a
+    first run over a large table proceeds in bounded batches.
+    """
     from feedroute.paths import FileSystem
     from feedroute.sources.tables import parquet_path
 
