@@ -57,7 +57,7 @@ def test_parse_mark_edge_payloads(spark):
         max_size=40,
     )
 )
-def test_parse_mark_matches_reference(spark, payloads):
+def test_parse_mark_matches_brute_force(spark, payloads):
     df = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "id int, payload string")
     got = dict(df.select("id", parse_mark("payload").alias("m")).collect())
     assert got == {i: py_mark(p) for i, p in enumerate(payloads)}
