@@ -274,3 +274,33 @@ def test_label_overwrite_mid_stream_is_not_seen(spark, scratch):
     await_done(start_route_feedback(stream, table, tables, f"{scratch}/ckpt", on_commit=overwrite_after_first_batch))
     assert edited == ["0"]
     assert table_rows(spark, tables) - SEEDED == expected_routed(PAYLOADS)
+
+
+class _StopAfterFirstMove:
+    """File operations that fail after the first move, as a crash mid-commit would."""
+
+    def __init__(self, fs):
+        self._fs = fs
+        self.moves = 0
+
+    def __getattr__(self, name):
+        return getattr(self._fs, name)
+
+    def rename(self, src, dst):
+        if self.moves >= 1:
+            raise RuntimeError("stopped in the middle of moving files")
+        self.moves += 1
+        return self._fs.rename(src, dst)
+
+
+def test_crash_in_the_middle_of_moving_files_resumes_exactly(spark, scratch):
+    tables = targets(spark, scratch)
+    many = PAYLOADS * 5
+    routed = routed_labels(messages(spark, many).repartition(6), lookup_table(spark)).select("route", "mark")
+    first = RoutedAppend(spark, tables, f"{scratch}/state")
+    first._fs = _StopAfterFirstMove(first._fs)
+    with pytest.raises(RuntimeError, match="middle of moving"):
+        first.write(routed, 3)
+    RoutedAppend(spark, tables, f"{scratch}/state").write(routed, 3)
+    RoutedAppend(spark, tables, f"{scratch}/state").write(routed, 3)
+    assert table_rows(spark, tables) == SEEDED + expected_routed(many)
