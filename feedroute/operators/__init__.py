@@ -12,6 +12,7 @@ from feedroute.operators.dimension import (
     measure_lookup,
     validate_lookup,
 )
+from feedroute.operators.joins import salted_left_join
 from feedroute.operators.lookup import literal_map, lookup, lookup_literal
 from feedroute.operators.routing import (
     FEEDBACK_ROUTES,
@@ -56,6 +57,7 @@ __all__ = [
     "output_rows",
     "route_by_sets",
     "route_expr",
+    "salted_left_join",
     "select_branch",
     "split_routes",
     "table_location",

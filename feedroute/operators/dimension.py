@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from feedroute.errors import DimensionError
 from feedroute.functions.keys import cut_to_int32
+from feedroute.operators.joins import salted_left_join
 from feedroute.session import checkpoint_root
 
 # Largest lookup that is broadcast to every task, by rows and by estimated
@@ -61,14 +62,17 @@ def lookup_pairs(labels: DataFrame, key_col: str = "mark", value_col: str = "sat
     )
 
 
-def dimension_problems(labels: DataFrame, key_col: str = "mark", value_col: str = "satisfaction") -> DataFrame:
+def dimension_problems(
+    labels: DataFrame, key_col: str = "mark", value_col: str = "satisfaction", salt_buckets: int = 32
+) -> DataFrame:
     """Each row that keeps ``labels`` from being a lookup, with the first problem that applies.
 
     Problems, in order: ``null_mark``, ``null_label``, ``duplicate_key`` (another
     row with a non-null mark has the same 32-bit key; identical rows both
     count). Labels are never compared. Repeated problem rows stay repeated.
-    Key counts are aggregated before they meet the rows again, so a key held
-    by many rows costs one partial count per task, not one task for the key.
+    Key counts are aggregated map-side before they meet the rows again, and
+    the rows are salted for that join, so a key held by many rows is spread
+    over ``salt_buckets`` tasks rather than one.
     """
     _check_key_type(labels, key_col)
     rows = labels.select(
@@ -83,7 +87,7 @@ def dimension_problems(labels: DataFrame, key_col: str = "mark", value_col: str
         .where(F.col("_rows_with_key") > 1)
         .select(F.col("key").alias("_repeated_key"), F.lit(True).alias("_is_repeated"))
     )
-    flagged = rows.join(repeated, rows["key"] == repeated["_repeated_key"], "left")
+    flagged = salted_left_join(rows, repeated, F.col("key") == F.col("_repeated_key"), salt_buckets)
     problem = (
         F.when(F.col("mark").isNull(), F.lit("null_mark"))
         .when(F.col("satisfaction").isNull(), F.lit("null_label"))

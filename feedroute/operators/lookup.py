@@ -5,10 +5,8 @@ table, so each input row gives exactly one output row and a miss gives a null
 label. When the lookup's validated size allows, it is broadcast: the main
 input is then never shuffled, which also makes hot keys (one mark can hold a
 third of all rows) harmless. Bigger lookups fall back to a salted shuffle
-join: each input row gets one of ``salt_buckets`` buckets, derived from its
-position so that a retried task assigns the same ones, and the lookup is
-replicated once per bucket, so a hot key is spread over that many tasks
-instead of one. The same function serves tables and streams (a stream-static
+join (see :mod:`feedroute.operators.joins`): the lookup is replicated once
+per salt bucket, so a hot key is spread over that many tasks instead of one. The same function serves tables and streams (a stream-static
 join in append mode).
 """
 
@@ -21,11 +19,10 @@ from pyspark.sql import functions as F
 
 from feedroute.errors import DimensionError
 from feedroute.operators.dimension import Lookup
+from feedroute.operators.joins import salted_left_join
 
 _KEY = "__lookup_key"
 _VALUE = "__lookup_value"
-_SALT = "__lookup_salt"
-_RIGHT_SALT = "__lookup_right_salt"
 
 # Buckets a hot key is spread over when the lookup is too big to broadcast.
 DEFAULT_SALT_BUCKETS = 32
@@ -48,13 +45,8 @@ def lookup(
             right = F.broadcast(right)
         joined = df.join(right, F.col(key) == F.col(_KEY), "left")
         return joined.drop(_KEY).withColumnRenamed(_VALUE, value_name)
-    salted_left = df.withColumn(
-        _SALT, F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(salt_buckets)).cast("int")
-    )
-    salted_right = right.withColumn(_RIGHT_SALT, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    condition = (F.col(key) == F.col(_KEY)) & (F.col(_SALT) == F.col(_RIGHT_SALT))
-    joined = salted_left.join(salted_right, condition, "left")
-    return joined.drop(_KEY, _SALT, _RIGHT_SALT).withColumnRenamed(_VALUE, value_name)
+    joined = salted_left_join(df, right, F.col(key) == F.col(_KEY), salt_buckets)
+    return joined.drop(_KEY).withColumnRenamed(_VALUE, value_name)
 
 
 def literal_map(mapping: Mapping[int, str]) -> Column:

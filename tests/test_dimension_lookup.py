@@ -101,7 +101,7 @@ def test_unbroadcast_lookup_spreads_a_hot_key(spark):
     marks = spark.createDataFrame([(i, 5 if i % 4 else (i % 9) - 1) for i in range(400)] + [(999, None)], "id int, mark int")
     out = lookup(marks.repartition(4), "mark", table, "label", salt_buckets=8)
     plan = out._jdf.queryExecution().executedPlan().toString()
-    assert "__lookup_salt" in plan
+    assert "__join_salt" in plan
     want = {i: dict(LABELS).get(m) for i, m in marks.collect()}
     got = {r.id: r.label for r in out.collect()}
     assert got == want and out.count() == marks.count()
