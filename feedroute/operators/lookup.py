@@ -7,9 +7,9 @@ input is then never shuffled, which also makes hot keys (one mark can hold a
 third of all rows) harmless. Bigger lookups fall back to a salted shuffle
 join (see :mod:`feedroute.operators.joins`): the lookup is replicated once
 per salt bucket, so a hot key is spread over that many tasks instead of one.
-The same function serves tables and streams (a stream-static join in append
-mode; a stream relies on the broadcast, or on adaptive execution, as salting
-by row position needs a bounded input).
+The same function serves tables and streams. On a streaming DataFrame it is a
+stream-static join in append mode, left unsalted; the feedback stream job
+looks labels up inside each micro-batch, where the batch rule applies.
 """
 
 from __future__ import annotations
