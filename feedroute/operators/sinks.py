@@ -117,6 +117,11 @@ class RoutedAppend:
                     raise SinkTargetError(
                         f"replay-safe appends need a Parquet table; {t} is {provider or 'unknown'}"
                     )
+                laid_out = [c.name for c in spark.catalog.listColumns(t) if c.isPartition or c.isBucket]
+                if laid_out:
+                    raise SinkTargetError(
+                        f"replay-safe appends need an unpartitioned, unbucketed table; {t} lays out by {laid_out}"
+                    )
                 self._locations[route] = location
             self._fs = FileSystem(spark, self.state_dir)
             self.sink_id = self._load_sink_id()

@@ -9,6 +9,7 @@ from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedroute.errors import SinkTargetError
 from feedroute.operators.dimension import load_lookup
@@ -96,6 +97,14 @@ def test_append_with_wrong_schema_fails(spark, scratch):
         append_to_existing(spark.createDataFrame([("x",)], "mark string"), name)
 
 
+def test_replay_safe_append_refuses_partitioned_tables(spark, scratch):
+    name = f"parted_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE TABLE {name} (mark STRING, day STRING) USING parquet PARTITIONED BY (day) LOCATION '{scratch}/{name}'")
+    schema = T.StructType([T.StructField("mark", T.StringType()), T.StructField("day", T.StringType())])
+    with pytest.raises(SinkTargetError, match="unpartitioned"):
+        RoutedAppend(spark, {"low": name}, f"{scratch}/state", schema=schema)
+
+
 def test_batch_routes_append_and_replay_safely(spark, scratch):
     tables = targets(spark, scratch)
     routed = routed_labels(messages(spark), lookup_table(spark))
