@@ -134,3 +134,12 @@ def test_parse_keeps_row_count(spark, sf_small):
     parsed = messages.select("message_id", parse_mark("payload").alias("mark"))
     assert parsed.count() == messages.count()
     assert parsed.filter(F.col("mark").isNotNull()).count() > 0
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.text(alphabet=st.characters(min_codepoint=0, max_codepoint=127), max_size=12), min_size=1, max_size=40))
+def test_parse_mark_equals_java_parse_int_on_ascii(spark, payloads):
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "id int, payload string")
+    java = F.expr("try_reflect('java.lang.Integer', 'parseInt', payload)").cast("int")
+    out = df.select("id", parse_mark("payload").alias("ours"), java.alias("java")).collect()
+    assert all(r.ours == r.java for r in out), [(payloads[r.id], r.ours, r.java) for r in out if r.ours != r.java]
