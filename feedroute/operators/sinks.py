@@ -23,6 +23,7 @@ Two ways to append:
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Mapping
 
@@ -36,6 +37,8 @@ from feedroute.sources.schemas import OUTPUT_SCHEMA, same_columns
 
 STAGED_MARKER = "_STAGED"
 
+log = logging.getLogger(__name__)
+
 
 def check_target(spark: SparkSession, table: str, schema: T.StructType | None = OUTPUT_SCHEMA) -> list[str]:
     """Column names of an existing table, in order; fails if it is missing or differs from ``schema``."""
@@ -193,16 +196,17 @@ class RoutedAppend:
 
     def _commit(self, stage: str, batch_key: str, route: str, table: str) -> None:
         location = self._locations[route]
-        moved = False
+        moved = 0
         for src in self._fs.list_data_files(f"{stage}/{self.route_col}={route}"):
             name = src.rsplit("/", 1)[-1]
             dst = f"{location}/part-{self.sink_id}-b{batch_key}-{route}-{name}"
             if not self._fs.exists(dst):
                 if not self._fs.rename(src, dst):
                     raise SinkTargetError(f"could not move staged file {src} into {table}")
-                moved = True
+                moved += 1
         if moved:
             self.spark.catalog.refreshTable(table)
+        log.info("batch %s: moved %d staged file(s) into %s", batch_key, moved, table)
 
     def committed_files(self, route: str) -> list[str]:
         """Files this sink has moved into the table of ``route`` so far."""

@@ -1,12 +1,14 @@
 """Structured Streaming jobs: file streams in, files or existing tables out."""
 
-from feedroute.streaming.feedback import QUARANTINE_SCHEMA, start_route_feedback
+from feedroute.streaming.feedback import METRICS_NAME, QUARANTINE_SCHEMA, observe_counts, start_route_feedback
 from feedroute.streaming.runner import AVAILABLE_NOW, await_done, run_to_files, start_to_files
 
 __all__ = [
     "AVAILABLE_NOW",
+    "METRICS_NAME",
     "QUARANTINE_SCHEMA",
     "await_done",
+    "observe_counts",
     "run_to_files",
     "start_route_feedback",
     "start_to_files",

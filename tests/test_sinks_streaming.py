@@ -142,7 +142,11 @@ def test_stream_equals_batch_and_writes_audit_lines(spark, scratch):
     folder = landing(spark, scratch, [PAYLOADS[:7], PAYLOADS[7:]])
     stream = file_stream(spark, folder, MESSAGE_SCHEMA, max_files_per_trigger=1)
     table = lookup_table(spark)
-    await_done(start_route_feedback(stream, table, tables, f"{scratch}/ckpt", audit_dir=f"{scratch}/audit"))
+    query = start_route_feedback(stream, table, tables, f"{scratch}/ckpt", audit_dir=f"{scratch}/audit")
+    await_done(query)
+    observed = [p["observedMetrics"]["feedback_counts"] for p in query.recentProgress]
+    assert sum(m["messages"] for m in observed) == len(PAYLOADS)
+    assert sum(m["route_low"] + m["route_high"] for m in observed) == sum(expected_routed(PAYLOADS).values())
     appended = table_rows(spark, tables) - SEEDED
     batch = rows(routed_labels(messages(spark), table).select("route", "mark"))
     assert appended == batch == expected_routed(PAYLOADS)
