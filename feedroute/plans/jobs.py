@@ -28,7 +28,7 @@ from feedroute.plans.feedback import parse_messages, routed_labels, spell_marks
 from feedroute.session import work_dir
 from feedroute.sources.inline import WORDS
 from feedroute.sources.schemas import ARCHIVE_SCHEMA, FRAME_SCHEMA, LABEL_SCHEMA, MESSAGE_SCHEMA
-from feedroute.sources.streams import table_stream
+from feedroute.sources.streams import SOURCE_FILE, table_stream
 from feedroute.sources.tables import parquet_path, scan_table
 from feedroute.streaming.runner import run_to_files
 
@@ -170,9 +170,14 @@ def udtf_tagged_output(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_message_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The message table read as a stream under its declared schema: ids and bodies."""
-    stream = _message_stream(spark, folder).select("message_id", "payload")
-    return run_to_files(stream, work_dir(spark, "source_message_stream"))
+    """The message table read as a stream under its declared schema: ids and bodies.
+
+    Every micro-batch's files are checked against the schema, so a file with
+    other columns or types stops the job even if it arrives later.
+    """
+    stream = table_stream(spark, folder, "feedback_messages", MESSAGE_SCHEMA, track_files=True)
+    bodies = stream.select("message_id", "payload", SOURCE_FILE)
+    return run_to_files(bodies, work_dir(spark, "source_message_stream"), source_schema=MESSAGE_SCHEMA)
 
 
 def lookup_keep_key(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,8 +10,8 @@ from feedroute.sources.schemas import (
     OUTPUT_SCHEMA,
     same_columns,
 )
-from feedroute.sources.streams import file_stream, message_bodies, table_stream
-from feedroute.sources.tables import check_file_schema, parquet_path, scan_table
+from feedroute.sources.streams import SOURCE_FILE, check_batch_files, file_stream, message_bodies, table_stream
+from feedroute.sources.tables import check_each_file, check_file_schema, parquet_path, scan_table
 
 __all__ = [
     "ARCHIVE_SCHEMA",
@@ -21,7 +21,10 @@ __all__ = [
     "MESSAGE_SCHEMA",
     "OUTPUT_SCHEMA",
     "SAMPLE_VALUES",
+    "SOURCE_FILE",
     "WORDS",
+    "check_batch_files",
+    "check_each_file",
     "check_file_schema",
     "file_stream",
     "inline_mapping",

@@ -10,10 +10,14 @@ declared columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedroute.sources.schemas import MESSAGE_SCHEMA
-from feedroute.sources.tables import check_file_schema
+from feedroute.sources.tables import check_each_file, check_file_schema
+
+# Column naming the file each streamed row came from, when a stream tracks files.
+SOURCE_FILE = "_source_file"
 
 # Files per micro-batch when streaming a stored table: bounds each batch (about
 # 128 GB of 128 MB files) however large the table is.
@@ -28,12 +32,17 @@ def file_stream(
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
     check: bool = True,
+    track_files: bool = False,
 ) -> DataFrame:
     """Stream the files of ``folder`` (optionally only names matching ``file_glob``).
 
     Files already present are checked against ``schema`` before the stream
-    is defined, so a file with other columns or types stops the job instead
-    of being read with guessed or missing values.
+    is defined (merged footers: differing or conflicting types, and columns
+    missing everywhere). With ``track_files`` each row also carries the path
+    of its file in ``_source_file``, so that each micro-batch's files can be
+    checked one by one before the batch is used (:func:`check_batch_files`);
+    then any file with other columns or types stops the job instead of being
+    read with guessed or missing values.
     """
     if check:
         check_file_schema(spark, folder, schema, fmt, file_glob)
@@ -42,7 +51,22 @@ def file_stream(
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
+    stream = reader.load(folder)
+    if track_files:
+        stream = stream.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+    return stream
+
+
+def check_batch_files(batch: DataFrame, schema: T.StructType, fmt: str = "parquet") -> int:
+    """Fail unless every file that fed this micro-batch has the declared columns and types.
+
+    Only the batch's own files are checked, each by its own footer (their
+    paths are gathered with a partial aggregation), so the cost follows the
+    batch, not the whole folder. Returns the number of files checked.
+    """
+    files = [r[0] for r in batch.select(SOURCE_FILE).distinct().collect()]
+    check_each_file(batch.sparkSession, files, schema, fmt)
+    return len(files)
 
 
 def table_stream(
@@ -51,6 +75,7 @@ def table_stream(
     table: str,
     schema: T.StructType,
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
+    track_files: bool = False,
 ) -> DataFrame:
     """Stream the table stored as ``<folder>/<table>.parquet``: a folder of part files or one file.
 
@@ -62,8 +87,10 @@ def table_stream(
 
     path = parquet_path(folder, table)
     if FileSystem(spark, path).is_dir(path):
-        return file_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
-    return file_stream(spark, folder, schema, f"{table}.parquet", max_files_per_trigger=max_files_per_trigger)
+        return file_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger, track_files=track_files)
+    return file_stream(
+        spark, folder, schema, f"{table}.parquet", max_files_per_trigger=max_files_per_trigger, track_files=track_files
+    )
 
 
 def message_bodies(messages: DataFrame) -> DataFrame:

@@ -20,20 +20,25 @@ def parquet_path(folder: str, table: str) -> str:
 
 def check_file_schema(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: T.StructType,
     fmt: str = "parquet",
     file_glob: str | None = None,
 ) -> None:
-    """Fail unless the files at ``path`` hold exactly the declared columns and types.
+    """Fail unless the files at ``path`` (a folder, file, or list of files) agree with the declared schema.
 
-    Footers of all files are merged, so one file with a missing column or a
-    different type is caught; a type conflict between files fails the merge.
+    Footers of all files are merged in one distributed pass. That catches a
+    type that differs from the declared one, types that conflict between
+    files, and columns missing from every file or present in none of the
+    declaration; a column missing from only some files is caught file by
+    file with :func:`check_each_file`.
     """
     reader = spark.read.format(fmt)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
         path_shown = f"{path}/{file_glob}"
+    elif isinstance(path, list):
+        path_shown = f"{len(path)} file(s) such as {path[0]}" if path else "no files"
     else:
         path_shown = path
     if fmt == "parquet":
@@ -47,6 +52,35 @@ def check_file_schema(
         raise SchemaMismatchError(f"{path_shown}: " + "; ".join(problems))
 
 
+def check_each_file(
+    spark: SparkSession,
+    files: list[str],
+    schema: T.StructType,
+    fmt: str = "parquet",
+    threads: int = 16,
+) -> None:
+    """Fail unless every one of ``files`` has exactly the declared columns and types.
+
+    Each file's own footer is read (in parallel), so a file that lacks a
+    column is caught even when other files have it.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def problems_of(path: str) -> tuple[str, list[str]]:
+        try:
+            actual = spark.read.format(fmt).load(path).schema
+        except Exception as exc:
+            return path, [f"cannot read its schema: {exc}"]
+        return path, same_columns(actual, schema)
+
+    if not files:
+        return
+    with ThreadPoolExecutor(max_workers=min(threads, len(files))) as pool:
+        for path, problems in pool.map(problems_of, files):
+            if problems:
+                raise SchemaMismatchError(f"{path}: " + "; ".join(problems))
+
+
 def scan_table(
     spark: SparkSession,
     source: str,

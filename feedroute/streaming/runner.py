@@ -8,8 +8,12 @@ a restart from the checkpoint. Nothing is gathered on the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from feedroute.paths import FileSystem
+from feedroute.sources.streams import SOURCE_FILE, check_batch_files
+
 AVAILABLE_NOW = {"availableNow": True}
 
 
@@ -41,9 +45,36 @@ def await_done(query: StreamingQuery) -> None:
         raise error
 
 
-def run_to_files(stream: DataFrame, work: str, fmt: str = "parquet") -> DataFrame:
-    """Consume everything ``stream`` has now into ``<work>/out`` and return what was committed."""
+def run_to_files(
+    stream: DataFrame, work: str, fmt: str = "parquet", source_schema: T.StructType | None = None
+) -> DataFrame:
+    """Consume everything ``stream`` has now into ``<work>/out`` and return what was committed.
+
+    If the stream tracks its source files and ``source_schema`` is given,
+    each micro-batch's files are checked against it before the batch is
+    written, so a file with other columns or types stops the job whenever it
+    arrives. Each batch is then written to its own folder, replaced if the
+    batch is replayed, which keeps the output exactly-once.
+    """
     out_dir, checkpoint_dir = f"{work}/out", f"{work}/checkpoint"
-    await_done(start_to_files(stream, out_dir, checkpoint_dir, fmt=fmt))
     spark = stream.sparkSession
-    return spark.read.format(fmt).schema(stream.schema).load(out_dir)
+    if source_schema is None or SOURCE_FILE not in stream.columns:
+        await_done(start_to_files(stream, out_dir, checkpoint_dir, fmt=fmt))
+        return spark.read.format(fmt).schema(stream.schema).load(out_dir)
+    columns = [c for c in stream.columns if c != SOURCE_FILE]
+
+    def write_checked(batch: DataFrame, batch_id: int) -> None:
+        check_batch_files(batch, source_schema)
+        batch.select(*columns).write.mode("overwrite").format(fmt).save(f"{out_dir}/batch_id={batch_id}")
+
+    query = (
+        stream.writeStream.foreachBatch(write_checked)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(**AVAILABLE_NOW)
+        .start()
+    )
+    await_done(query)
+    out_schema = T.StructType([f for f in stream.schema.fields if f.name != SOURCE_FILE])
+    if not FileSystem(spark, out_dir).exists(out_dir):
+        return spark.createDataFrame([], out_schema)
+    return spark.read.format(fmt).schema(out_schema).load(out_dir).select(*columns)

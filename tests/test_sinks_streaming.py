@@ -16,10 +16,10 @@ from feedroute.operators.dimension import load_lookup
 from feedroute.operators.sinks import RoutedAppend, append_to_existing
 from feedroute.plans.feedback import append_routes, routed_labels
 from feedroute.sources.schemas import LABEL_SCHEMA, MESSAGE_SCHEMA
-from feedroute.sources.streams import file_stream
+from feedroute.sources.streams import SOURCE_FILE, file_stream
 from feedroute.sources.tables import scan_table
 from feedroute.streaming.feedback import start_route_feedback
-from feedroute.streaming.runner import await_done
+from feedroute.streaming.runner import await_done, run_to_files
 from tests.conftest import rows
 
 LABELS = [(0, "No answer"), (1, "Very unhappy"), (2, "Unhappy"), (3, "Indifferent"), (4, "Pleased"), (5, "Delighted"), (6, "Beyond")]
@@ -317,3 +317,29 @@ def test_crash_in_the_middle_of_moving_files_resumes_exactly(spark, scratch):
     RoutedAppend(spark, tables, f"{scratch}/state").write(routed, 3)
     RoutedAppend(spark, tables, f"{scratch}/state").write(routed, 3)
     assert table_rows(spark, tables) == SEEDED + expected_routed(many)
+
+
+def test_late_file_with_missing_columns_stops_the_stream(spark, scratch):
+    folder = f"{scratch}/landing"
+    messages(spark, ["1", "2"]).write.mode("append").parquet(folder)
+    # Defined before the odd file lands, as if it arrived while the stream ran.
+    stream = file_stream(spark, folder, MESSAGE_SCHEMA, track_files=True)
+    spark.createDataFrame([(9, "3")], "message_id bigint, payload string").write.mode("append").parquet(folder)
+    bodies = stream.select("message_id", "payload", SOURCE_FILE)
+    with pytest.raises(Exception, match="missing column"):
+        run_to_files(bodies, f"{scratch}/work", source_schema=MESSAGE_SCHEMA)
+    tables = targets(spark, scratch)
+    with pytest.raises(Exception, match="missing column"):
+        await_done(
+            start_route_feedback(stream, lookup_table(spark), tables, f"{scratch}/ckpt", source_schema=MESSAGE_SCHEMA)
+        )
+    assert table_rows(spark, tables) == SEEDED
+
+
+def test_checked_stream_output_equals_plain_stream_output(spark, scratch):
+    folder = landing(spark, scratch, [PAYLOADS[:7], PAYLOADS[7:]])
+    stream = file_stream(spark, folder, MESSAGE_SCHEMA, max_files_per_trigger=1, track_files=True)
+    checked = run_to_files(stream.select("message_id", "payload", SOURCE_FILE), f"{scratch}/a", source_schema=MESSAGE_SCHEMA)
+    plain = run_to_files(file_stream(spark, folder, MESSAGE_SCHEMA).select("message_id", "payload"), f"{scratch}/b")
+    assert checked.columns == ["message_id", "payload"]
+    assert rows(checked) == rows(plain) == rows(messages(spark).select("message_id", "payload"))
