@@ -57,14 +57,22 @@ def output_rows(df: DataFrame, label: str = "satisfaction") -> DataFrame:
     return df.select(F.col(label).cast("string").alias("mark"))
 
 
-def append_to_existing(df: DataFrame, table: str, schema: T.StructType | None = OUTPUT_SCHEMA) -> None:
+def append_to_existing(
+    df: DataFrame,
+    table: str,
+    schema: T.StructType | None = OUTPUT_SCHEMA,
+    columns: list[str] | None = None,
+) -> None:
     """Append ``df`` to the existing ``table``, matching its columns by name.
 
     Never creates, truncates or replaces the table; a missing table or a
-    schema mismatch raises before any data is written.
+    schema mismatch raises before any data is written. ``columns``, the
+    table's columns from an earlier :func:`check_target`, skips checking again
+    (a repeated check resolves the table, which can mean listing its files).
     """
     spark = df.sparkSession
-    columns = check_target(spark, table, schema)
+    if columns is None:
+        columns = check_target(spark, table, schema)
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise SinkTargetError(f"rows for {table} lack column(s) {missing}")
@@ -158,7 +166,7 @@ class RoutedAppend:
         for route, table in self.targets.items():
             rows = routed.filter(F.col(self.route_col) == F.lit(route))
             try:
-                append_to_existing(rows.select(*self.columns[route]), table, self.schema)
+                append_to_existing(rows, table, self.schema, self.columns[route])
             except Exception as exc:
                 if done:
                     raise PartialAppendError(done, [t for r, t in self.targets.items() if t not in done], exc) from exc
