@@ -343,3 +343,33 @@ def test_checked_stream_output_equals_plain_stream_output(spark, scratch):
     plain = run_to_files(file_stream(spark, folder, MESSAGE_SCHEMA).select("message_id", "payload"), f"{scratch}/b")
     assert checked.columns == ["message_id", "payload"]
     assert rows(checked) == rows(plain) == rows(messages(spark).select("message_id", "payload"))
+
+
+class _FailMovesInto:
+    """File operations whose moves into one folder fail, as a lost table location would."""
+
+    def __init__(self, fs, folder):
+        self._fs = fs
+        self._folder = folder
+
+    def __getattr__(self, name):
+        return getattr(self._fs, name)
+
+    def rename(self, src, dst):
+        if dst.startswith(self._folder):
+            raise RuntimeError("target folder is gone")
+        return self._fs.rename(src, dst)
+
+
+def test_failure_on_the_second_table_names_both(spark, scratch):
+    from feedroute.errors import PartialAppendError
+
+    tables = targets(spark, scratch)
+    routed = routed_labels(messages(spark), lookup_table(spark)).select("route", "mark")
+    sink = RoutedAppend(spark, tables, f"{scratch}/state")
+    sink._fs = _FailMovesInto(sink._fs, sink._locations["high"])
+    with pytest.raises(PartialAppendError) as caught:
+        sink.write(routed, 1)
+    assert caught.value.written == [tables["low"]] and caught.value.missing == [tables["high"]]
+    RoutedAppend(spark, tables, f"{scratch}/state").write(routed, 1)
+    assert table_rows(spark, tables) == SEEDED + expected_routed(PAYLOADS)
