@@ -121,6 +121,7 @@ class RoutedAppend:
         self.columns = {route: check_target(spark, t, schema) for route, t in self.targets.items()}
         self.state_dir = state_dir.rstrip("/") if state_dir else None
         self._locations = {}
+        self._staged_here: dict[int, str] = {}
         if self.state_dir:
             for route, t in self.targets.items():
                 location, provider = table_location(spark, t)
@@ -178,6 +179,16 @@ class RoutedAppend:
     def stage_dir(self, batch_key: str) -> str:
         return f"{self.state_dir}/staged/batch-{batch_key}"
 
+    def release_before(self, batch_id: int) -> None:
+        """Remove staging folders this sink made for streaming batches before ``batch_id``.
+
+        A stream starts batch N only after batch N-1 is committed, so those
+        folders can no longer be replayed; folders left by an earlier run are
+        kept.
+        """
+        for old in sorted(k for k in self._staged_here if k < batch_id):
+            self._fs.delete(self._staged_here.pop(old))
+
     def _write_staged(self, routed: DataFrame, batch_key: str) -> None:
         stage = self.stage_dir(batch_key)
         if not self._fs.exists(f"{stage}/{STAGED_MARKER}"):
@@ -190,6 +201,8 @@ class RoutedAppend:
                 .parquet(stage)
             )
             self._fs.touch(f"{stage}/{STAGED_MARKER}")
+            if batch_key.isdigit():
+                self._staged_here[int(batch_key)] = stage
         done = []
         for route, table in self.targets.items():
             try:

@@ -154,6 +154,8 @@ def test_stream_equals_batch_and_writes_audit_lines(spark, scratch):
     assert audit.select("batch_id").distinct().count() == 2
     assert audit.count() == sum(batch.values())
     assert audit.filter(F.col("line") == 'The customer was "Delighted" :)').count() == 4
+    staged = f"{scratch}/ckpt/sink-state/routes/staged".replace("file:", "")
+    assert sorted(os.listdir(staged)) == ["batch-1"]
 
 
 def test_stream_restart_after_stops_appends_once(spark, scratch):
@@ -179,6 +181,9 @@ def test_stream_restart_after_stops_appends_once(spark, scratch):
             assert "simulated stop" in str(exc)
     assert runs == 3
     assert table_rows(spark, tables) - SEEDED == expected_routed(PAYLOADS)
+    staged = f"{scratch}/ckpt/sink-state/routes/staged"
+    left = sorted(os.listdir(staged.replace("file:", "")))
+    assert left[-1] == "batch-2" and len(left) <= 3
 
 
 def test_at_least_once_mode_repeats_but_never_loses(spark, scratch):
