@@ -142,9 +142,13 @@ def test_stream_equals_batch_and_writes_audit_lines(spark, scratch):
     folder = landing(spark, scratch, [PAYLOADS[:7], PAYLOADS[7:]])
     stream = file_stream(spark, folder, MESSAGE_SCHEMA, max_files_per_trigger=1)
     table = lookup_table(spark)
-    query = start_route_feedback(stream, table, tables, f"{scratch}/ckpt", audit_dir=f"{scratch}/audit")
+    observed = []
+    query = start_route_feedback(
+        stream, table, tables, f"{scratch}/ckpt", audit_dir=f"{scratch}/audit",
+        on_counts=lambda batch_id, counts: observed.append(counts),
+    )
     await_done(query)
-    observed = [p["observedMetrics"]["feedback_counts"] for p in query.recentProgress]
+    assert len(observed) == 2
     assert sum(m["messages"] for m in observed) == len(PAYLOADS)
     assert sum(m["route_low"] + m["route_high"] for m in observed) == sum(expected_routed(PAYLOADS).values())
     appended = table_rows(spark, tables) - SEEDED
@@ -378,3 +382,25 @@ def test_failure_on_the_second_table_names_both(spark, scratch):
     assert caught.value.written == [tables["low"]] and caught.value.missing == [tables["high"]]
     RoutedAppend(spark, tables, f"{scratch}/state").write(routed, 1)
     assert table_rows(spark, tables) == SEEDED + expected_routed(PAYLOADS)
+
+
+def test_counts_are_exact_with_per_file_checks_and_quarantine(spark, scratch):
+    tables = targets(spark, scratch)
+    quarantine = new_table(spark, scratch, "quarantine", "message_id BIGINT, receive_ts TIMESTAMP, payload STRING")
+    folder = landing(spark, scratch, [PAYLOADS])
+    stream = file_stream(spark, folder, MESSAGE_SCHEMA, track_files=True)
+    observed = []
+    await_done(
+        start_route_feedback(
+            stream, lookup_table(spark), tables, f"{scratch}/ckpt", quarantine_table=quarantine,
+            audit_dir=f"{scratch}/audit", source_schema=MESSAGE_SCHEMA,
+            on_counts=lambda batch_id, counts: observed.append(counts.asDict() if hasattr(counts, "asDict") else dict(counts)),
+        )
+    )
+    want = expected_routed(PAYLOADS)
+    assert observed == [{
+        "messages": len(PAYLOADS),
+        "not_a_mark": 6,
+        "route_low": sum(n for (r, _), n in want.items() if r == "low"),
+        "route_high": sum(n for (r, _), n in want.items() if r == "high"),
+    }]
