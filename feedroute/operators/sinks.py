@@ -149,18 +149,20 @@ class RoutedAppend:
         self._fs.touch(f"{ids_dir}/sink-{sink_id}")
         return sink_id
 
-    def write(self, routed: DataFrame, batch_key: str | int | None = None) -> None:
+    def write(self, routed: DataFrame, batch_key: str | int | None = None) -> bool:
         """Append the rows of ``routed`` to their route's table.
 
-        Raises :class:`PartialAppendError` naming the tables that were and
-        were not written if a later table fails after an earlier succeeded.
+        Returns whether ``routed`` was computed; a replayed batch that was
+        already staged is not computed again. Raises
+        :class:`PartialAppendError` naming the tables that were and were not
+        written if a later table fails after an earlier succeeded.
         """
         if self.state_dir:
             if batch_key is None:
                 raise ValueError("a replay-safe append needs a batch key")
-            self._write_staged(routed, str(batch_key))
-        else:
-            self._write_direct(routed, batch_key)
+            return self._write_staged(routed, str(batch_key))
+        self._write_direct(routed, batch_key)
+        return True
 
     def _write_direct(self, routed: DataFrame, batch_key) -> None:
         done = []
@@ -189,9 +191,10 @@ class RoutedAppend:
         for old in sorted(k for k in self._staged_here if k < batch_id):
             self._fs.delete(self._staged_here.pop(old))
 
-    def _write_staged(self, routed: DataFrame, batch_key: str) -> None:
+    def _write_staged(self, routed: DataFrame, batch_key: str) -> bool:
         stage = self.stage_dir(batch_key)
-        if not self._fs.exists(f"{stage}/{STAGED_MARKER}"):
+        staged_now = not self._fs.exists(f"{stage}/{STAGED_MARKER}")
+        if staged_now:
             wanted = [self.route_col] + [c for c in self.schema.fieldNames()]
             (
                 routed.filter(F.col(self.route_col).isin(list(self.targets)))
@@ -214,6 +217,7 @@ class RoutedAppend:
             done.append(table)
             if self.on_commit:
                 self.on_commit(batch_key, route)
+        return staged_now
 
     def _commit(self, stage: str, batch_key: str, route: str, table: str) -> None:
         location = self._locations[route]
