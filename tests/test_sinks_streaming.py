@@ -275,8 +275,12 @@ def test_stream_equals_batch_however_the_input_is_split(spark, scratch, splits):
     folder = landing(spark, scratch, chunks)
     table = lookup_table(spark)
     stream = file_stream(spark, folder, MESSAGE_SCHEMA, max_files_per_trigger=1)
+    before = {r: set(spark.read.table(t).inputFiles()) for r, t in tables.items()}
     await_done(start_route_feedback(stream, table, tables, f"{scratch}/ckpt", output_partitions=1))
     assert table_rows(spark, tables) - SEEDED == rows(routed_labels(messages(spark), table).select("route", "mark"))
+    for route, name in tables.items():
+        added = set(spark.read.table(name).inputFiles()) - before[route]
+        assert len(added) <= len(splits)
 
 
 def test_label_overwrite_mid_stream_is_not_seen(spark, scratch):
