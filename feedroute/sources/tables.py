@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from feedroute.errors import SchemaMismatchError
+from feedroute.paths import FileSystem
 from feedroute.sources.schemas import same_columns
 
 
@@ -81,6 +82,10 @@ def check_each_file(
                 raise SchemaMismatchError(f"{path}: " + "; ".join(problems))
 
 
+# Folders with at most this many data files have each file's footer checked.
+PER_FILE_CHECK_LIMIT = 64
+
+
 def scan_table(
     spark: SparkSession,
     source: str,
@@ -91,7 +96,9 @@ def scan_table(
     """Read a whole table once: a catalog table name, or a path in ``fmt``.
 
     With a ``schema`` the files are checked against it and read under it,
-    so nothing is inferred; rows and values come back unchanged.
+    so nothing is inferred; rows and values come back unchanged. A folder
+    of up to ``PER_FILE_CHECK_LIMIT`` files has every file checked on its
+    own; larger folders get the merged check (see :func:`check_file_schema`).
     """
     if "/" not in source and spark.catalog.tableExists(source):
         df = spark.read.table(source)
@@ -104,5 +111,9 @@ def scan_table(
     if schema is None:
         return spark.read.format(fmt).load(source)
     if check:
-        check_file_schema(spark, source, schema, fmt)
+        few = FileSystem(spark, source).first_data_files(source, PER_FILE_CHECK_LIMIT + 1)
+        if 1 < len(few) <= PER_FILE_CHECK_LIMIT:
+            check_each_file(spark, few, schema, fmt)
+        else:
+            check_file_schema(spark, source, schema, fmt)
     return spark.read.format(fmt).schema(schema).load(source)

@@ -64,3 +64,11 @@ def test_table_stream_reads_one_file_or_a_folder_of_parts(spark, sf_small, scrat
 def test_inline_inputs_keep_order_and_repeats(spark):
     assert [r.value for r in inline_values(spark, [3, 1, 3]).collect()] == [3, 1, 3]
     assert inline_mapping(spark, {2: "two", 1: "one"}).collect() == [(1, "one"), (2, "two")]
+
+
+def test_scan_of_a_small_folder_checks_every_file(spark, scratch):
+    folder = f"{scratch}/labels.parquet"
+    spark.createDataFrame([(1, "a")], LABEL_SCHEMA).write.mode("append").parquet(folder)
+    spark.createDataFrame([(2,)], "mark bigint").write.mode("append").parquet(folder)
+    with pytest.raises(SchemaMismatchError, match="missing column satisfaction"):
+        scan_table(spark, folder, LABEL_SCHEMA)
