@@ -9,11 +9,16 @@ because a machine-local folder would vanish with the machine.
 
 from __future__ import annotations
 
+import io
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
+from feedroute.paths import FileSystem
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -53,20 +58,13 @@ def ship_package(spark: SparkSession) -> None:
     and added with ``addPyFile``; deployments that install the package on
     every executor can skip this by setting ``feedroute.shipPackage=false``.
     """
-    import io
-    import os
-    import zipfile
-
-    import feedroute
-    from feedroute.paths import FileSystem
-
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
     if spark.conf.get("feedroute.shipPackage", "true").lower() == "false":
         _SHIPPED.add(sc.applicationId)
         return
-    package_dir = os.path.dirname(os.path.abspath(feedroute.__file__))
+    package_dir = os.path.dirname(os.path.abspath(__file__))
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):

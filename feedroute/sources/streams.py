@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedroute.paths import FileSystem
 from feedroute.sources.schemas import MESSAGE_SCHEMA
-from feedroute.sources.tables import check_each_file, check_file_schema
+from feedroute.sources.tables import check_each_file, check_file_schema, parquet_path
 
 # Column naming the file each streamed row came from, when a stream tracks files.
 SOURCE_FILE = "_source_file"
@@ -82,9 +83,6 @@ def table_stream(
     Each micro-batch takes at most ``max_files_per_trigger`` files, so even a
     first run over a large table proceeds in bounded batches.
     """
-    from feedroute.paths import FileSystem
-    from feedroute.sources.tables import parquet_path
-
     path = parquet_path(folder, table)
     if FileSystem(spark, path).is_dir(path):
         return file_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger, track_files=track_files)
