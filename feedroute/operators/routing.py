@@ -21,12 +21,18 @@ FEEDBACK_ROUTES = (("low", (1, 2, 3)), ("high", (4, 5)))
 _ROUTE_NAME = re.compile(r"\A[A-Za-z0-9_-]+\Z")
 
 
+def check_route_name(name: str) -> str:
+    """A route name must be letters, digits, '_' or '-' (it names folders and files)."""
+    if not isinstance(name, str) or not _ROUTE_NAME.match(name):
+        raise ValueError(f"route name {name!r} must be letters, digits, '_' or '-'")
+    return name
+
+
 def check_routes(routes: Sequence[tuple[str, Iterable[int]]]) -> list[tuple[str, list[int]]]:
     """Validate route names (unique, plain identifiers) and materialise their key sets."""
     out, seen = [], set()
     for name, keys in routes:
-        if not _ROUTE_NAME.match(name):
-            raise ValueError(f"route name {name!r} must be letters, digits, '_' or '-'")
+        check_route_name(name)
         if name in seen:
             raise ValueError(f"route {name!r} is listed twice")
         seen.add(name)

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedroute.errors import PartialAppendError, SinkTargetError
+from feedroute.operators.routing import check_route_name
 from feedroute.paths import FileSystem
 from feedroute.sources.schemas import OUTPUT_SCHEMA, same_columns
 
@@ -114,7 +115,7 @@ class RoutedAppend:
         on_commit: Callable[[str, str], None] | None = None,
     ):
         self.spark = spark
-        self.targets = dict(targets)
+        self.targets = {check_route_name(route): table for route, table in targets.items()}
         self.schema = schema
         self.route_col = route_col
         self.on_commit = on_commit

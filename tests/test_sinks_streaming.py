@@ -105,6 +105,12 @@ def test_replay_safe_append_refuses_partitioned_tables(spark, scratch):
         RoutedAppend(spark, {"low": name}, f"{scratch}/state", schema=schema)
 
 
+def test_route_names_that_cannot_name_a_folder_are_refused(spark, scratch):
+    tables = targets(spark, scratch)
+    with pytest.raises(ValueError, match="route name"):
+        RoutedAppend(spark, {"low bucket": tables["low"]}, f"{scratch}/state")
+
+
 def test_batch_routes_append_and_replay_safely(spark, scratch):
     tables = targets(spark, scratch)
     routed = routed_labels(messages(spark), lookup_table(spark))
