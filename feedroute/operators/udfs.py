@@ -119,7 +119,7 @@ def adapt_rows(df: DataFrame, fn: Callable[[dict], Any], schema: T.StructType |
     order of ``schema``; returning ``None`` or raising fails the job.
     """
     ship_package(df.sparkSession)
-    out_schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+    out_schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     names = out_schema.fieldNames()
     arrow_schema = to_arrow_schema(out_schema)
 
