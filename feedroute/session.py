@@ -26,20 +26,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session, set up if it is only configured."""
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
-    if not root:
-        current = sc.getCheckpointDir()
-        if current:
-            return current
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                f"set {CHECKPOINT_CONF} to a folder every executor can reach; "
-                "jobs keep label snapshots and stream checkpoints there"
-            )
-        root = tempfile.mkdtemp(prefix="feedroute-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError(
+            f"set {CHECKPOINT_CONF} to a folder every executor can reach; "
+            "jobs keep label snapshots and stream checkpoints there"
+        )
+    # The setting is fixed once Spark starts, so a local session without one gets a folder
+    # through the context instead.
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="feedroute-checkpoints-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
