@@ -10,14 +10,13 @@ pairs that share a segment.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedroute.llm.linking import components, is_wanted, link_groups, wanted_filter
+from feedroute.llm.linking import components, is_wanted, link_groups, stored, wanted_filter
 from feedroute.llm.texts import SPACES, Block, blocks, mix
 from feedroute.session import ship_package
 
@@ -39,42 +38,42 @@ def _lines(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     return starts, ends, rows, np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
-def _shifts(i: int, parts: int, shorter: int, edits: int) -> range:
-    """How far segment ``i`` of a line can have moved in one that is ``shorter`` characters longer.
-
-    The edits before the segment and those after it add up to ``edits`` at
-    most. With just one segment more than edits, it is enough to look where
-    the segments before and after it don't all have to differ.
-    """
-    low, high = -((edits - shorter) // 2), (edits + shorter) // 2
-    if parts == edits + 1:
-        low, high = max(low, -i, shorter - (parts - 1 - i)), min(high, i, shorter + (parts - 1 - i))
-    return range(low, high + 1)
-
-
 def segment_keys(
-    block: Block, starts: np.ndarray, ends: np.ndarray, edits: int, level: int
+    block: Block, starts: np.ndarray, ends: np.ndarray, edits: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Keys and the indexes of their lines, so that lines within ``edits`` of each other share a key.
 
     A line gets keys for its own segments, and for each place where it may hold
-    the segments of a line as long or shorter. On ``level`` n lines are cut
-    into n segments more, and n + 1 of them make a key together.
+    one of a line that is as long or shorter. The edits before a segment and
+    those after it add up to ``edits`` at most, and only places need a look
+    where not all segments before it, or after it, have to differ.
     """
     length = ends - starts
-    parts = edits + 1 + level
+    parts = edits + 1
     for shorter in range(edits + 1):
         other = length - shorter
-        for chosen in combinations(range(parts), level + 1):
-            for moved in product(*(_shifts(i, parts, shorter, edits) for i in chosen)):
-                fits = np.flatnonzero(other >= parts)
-                key = mix((other[fits] * 1000 + level).astype(np.uint64))
-                for i, shift in zip(chosen, moved):
-                    begin = np.maximum(other[fits] * i // parts + shift, 0)
-                    end = np.minimum(other[fits] * (i + 1) // parts + shift, length[fits])
-                    segment = block.hashes(starts[fits] + begin, starts[fits] + np.maximum(begin, end))
-                    key = mix(key ^ mix(segment + np.uint64(i)))
-                yield key, fits
+        fits = np.flatnonzero(other >= parts)
+        for i in range(parts):
+            lowest = max(-((edits - shorter) // 2), -i, shorter - (edits - i))
+            highest = min((edits + shorter) // 2, i, shorter + (edits - i))
+            for shift in range(lowest, highest + 1):
+                begin = np.maximum(other[fits] * i // parts + shift, 0)
+                end = np.minimum(other[fits] * (i + 1) // parts + shift, length[fits])
+                segment = block.hashes(starts[fits] + begin, starts[fits] + np.maximum(begin, end))
+                yield mix(segment ^ mix((other[fits] * parts + i).astype(np.uint64))), fits
+
+
+def new_grams(line: str, first: str, edits: int) -> list[str]:
+    """What tells a line apart from the first one of its group: some three-character grams that only it has.
+
+    An edit changes three grams at most. So two lines within ``edits`` of each
+    other agree in all but ``3 * edits`` of their new grams, and share one of the
+    first ``3 * edits + 1`` in any fixed order. Lines with fewer new grams could
+    have none in common and share the empty gram instead.
+    """
+    grams = {line[i : i + 3] for i in range(len(line) - 2)}.difference(first[i : i + 3] for i in range(len(first) - 2))
+    chosen = sorted(grams, key=lambda g: g[::-1])[: 3 * edits + 1]
+    return chosen if len(chosen) > 3 * edits else [*chosen, ""]
 
 
 def within_edits(a: list[np.ndarray], b: list[np.ndarray], edits: int) -> np.ndarray:
@@ -182,13 +181,13 @@ class LineJoin:
 
         return lines
 
-    def keys(self, level: int = 0, ids: DataFrame | None = None) -> DataFrame:
+    def keys(self) -> DataFrame:
         """``key, id`` for the segments of each line."""
-        lines, edits = self._long_lines(ids), self.edits
+        lines, edits = self._long_lines(None), self.edits
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block, starts, ends, hashes in lines(batches):
-                for key, fits in segment_keys(block, starts, ends, edits, level):
+                for key, fits in segment_keys(block, starts, ends, edits):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(key.view(np.int64)), pa.array(hashes[fits])], names=["key", "id"]
                     )
@@ -208,12 +207,38 @@ class LineJoin:
 
         return self.docs.mapInArrow(run, "id long, line string").join(ids, "id", "left_semi").dropDuplicates(["id"])
 
+    def further_keys(self, members: DataFrame, level: int) -> DataFrame:
+        """Keys from what each line has and the first one of its group (rows ``first, id``) lacks."""
+        both = self._with_texts(members.select(F.col("first").alias("a"), F.col("id").alias("b")))
+        edits = self.edits
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                grams = [new_grams(y, x, edits) for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+                rows = pa.array(np.repeat(np.arange(len(grams)), [len(g) for g in grams]))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(rows), pa.array([g for row in grams for g in row], type=pa.string()), batch.column(1).take(rows)],
+                    names=["first", "gram", "id"],
+                )
+
+        return both.mapInArrow(run, "first long, gram string, id long").select(
+            F.xxhash64("first", "gram").alias("key"), "id"
+        )
+
+    def _with_texts(self, pairs: DataFrame) -> DataFrame:
+        """``a, b, line_a, line_b`` for pairs of lines."""
+        ids = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
+        texts = stored(self.texts(ids))
+        return (
+            pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
+            .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
+            .select("a", "b", "line_a", "line_b")
+        )
+
     def compare(self, pairs: DataFrame) -> DataFrame:
         """The pairs ``a, b`` of lines within the allowed edits."""
-        ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct().checkpoint()
-        if ids.isEmpty():
+        if pairs.isEmpty():
             return pairs
-        texts = self.texts(ids).checkpoint()
         edits = self.edits
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,12 +254,7 @@ class LineJoin:
                     close[some] = within_edits([left[i] for i in some], [right[i] for i in some], edits)
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(close))
 
-        return (
-            pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
-            .select("a", "b", "line_a", "line_b")
-            .mapInArrow(run, "a long, b long")
-        )
+        return self._with_texts(pairs).mapInArrow(run, "a long, b long")
 
 
 def _blank(codes: np.ndarray) -> np.ndarray:
@@ -250,8 +270,8 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     repeated, and lines without a word never are.
     """
     join = LineJoin(docs, edits)
-    places = join.places().checkpoint()
-    links = link_groups(join.keys(), join.compare, lambda ids, level: join.keys(level, ids))
+    places = stored(join.places())
+    links = link_groups(join.keys(), join.compare, join.further_keys)
     roots = components(links).withColumnRenamed("id", "member")
     place = F.struct("doc", "number")
     same = places.join(roots, F.col("line") == F.col("member"), "left").select(

@@ -11,12 +11,15 @@ large ones are first split by further keys of their items.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedroute.session import work_dir
+
 # Groups with more unlinked parts than this are split by further keys before all parts are compared.
 SMALL_GROUP = 50
 # After so many splits all parts of a group are compared, whatever its size.
@@ -85,6 +88,25 @@ def is_wanted(marks: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return marks[np.mod(ids, len(marks))]
 
 
+def with_wanted(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """The rows whose ``column`` is in ``ids.id``; all but a few others are dropped before rows are shuffled."""
+    marks = rows.sparkSession.sparkContext.broadcast(wanted_filter(ids))
+    place = rows.columns.index(column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(is_wanted(marks.value, batch.column(place).to_numpy())))
+
+    return rows.mapInArrow(run, rows.schema).join(ids.withColumnRenamed("id", column), column, "left_semi")
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows, written to the shared checkpoint folder as a table and read back; takes less room than a checkpoint."""
+    path = work_dir(rows.sparkSession, "links")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def link_groups(
     entries: DataFrame,
     compare: Callable[[DataFrame], DataFrame],
@@ -95,51 +117,55 @@ def link_groups(
 
     ``entries`` has a row ``key, id`` for each key of each item. ``compare``
     takes distinct pairs ``a, b`` and returns the similar ones.
-    ``further_keys(ids, level)`` gives other keys to the items in ``ids``, of
-    which similar items share one too. Not every similar pair is returned, but
-    each is connected through returned ones.
+    ``further_keys(members, level)`` gets rows ``first, id`` of items that are
+    not all similar to the ``first`` of their group, and returns other
+    ``key, id`` such that similar items with the same ``first`` share one too.
+    Not every similar pair is returned, but each is connected through returned
+    ones.
     """
     links = None
     level = 0
     while True:
         in_order = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
-        stars = (
-            entries.withColumn("first", F.first("id").over(in_order)).filter(F.col("first") != F.col("id")).checkpoint()
+        stars = stored(
+            entries.withColumn("first", F.first("id").over(in_order)).filter(F.col("first") != F.col("id"))
         )
-        pairs = stars.select(F.col("first").alias("a"), F.col("id").alias("b")).distinct().checkpoint()
-        found = compare(pairs).checkpoint()
+        pairs = stored(stars.select(F.col("first").alias("a"), F.col("id").alias("b")).distinct())
+        found = stored(compare(pairs))
         links = found if links is None else links.union(found)
-        failed = pairs.join(found, ["a", "b"], "left_anti")
+        failed = stored(pairs.join(found, ["a", "b"], "left_anti"))
+        if failed.isEmpty():
+            return links
         split = (
-            stars.join(failed, (F.col("first") == F.col("a")) & (F.col("id") == F.col("b")), "left_semi")
-            .select("key")
+            with_wanted(stars, "id", failed.select(F.col("b").alias("id")).distinct())
+            .join(failed, (F.col("first") == F.col("a")) & (F.col("id") == F.col("b")), "left_semi")
+            .select(F.col("key").alias("id"))
             .distinct()
         )
-        members = stars.join(split, "key", "left_semi")
-        # Two items that were compared are settled; three and more may hold pairs that were not.
-        crowded = members.groupBy("key").agg(F.count("*").alias("others")).filter("others > 1").checkpoint()
-        if crowded.isEmpty():
-            return links
-        roots = components(links)
-        parts = (
-            members.join(crowded, "key")
-            .join(roots.withColumnRenamed("id", "member"), F.col("id") == F.col("member"), "left")
-            .select("key", "id", "first", F.coalesce("root", "id").alias("part"))
-            .checkpoint()
+        members = with_wanted(stars, "key", stored(split))
+        roots = components(links).withColumnRenamed("id", "member")
+        parts = stored(
+            members.join(roots, F.col("id") == F.col("member"), "left").select(
+                "key", "id", "first", F.coalesce("root", "id").alias("part")
+            )
         )
-        counts = parts.groupBy("key").agg(
-            F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high")
+        # Groups in one part are settled, and so are pairs that were compared with each other.
+        counts = stored(
+            parts.groupBy("key")
+            .agg(F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high"))
+            .filter("low != high")
+            .select("key", "n")
         )
-        counts = counts.filter("low != high").select("key", "n").checkpoint()
+        if counts.isEmpty():
+            return links
         whole = F.lit(True) if level == MAX_LEVEL else F.col("n") <= small
         left = parts.join(counts.filter(whole), "key").select("key", F.col("id").alias("a"), F.col("part").alias("part_a"))
         right = parts.select("key", F.col("id").alias("b"), F.col("part").alias("part_b"))
-        rest = left.join(right, "key").filter("a < b and part_a != part_b").select("a", "b").distinct().checkpoint()
+        rest = stored(left.join(right, "key").filter("a < b and part_a != part_b").select("a", "b").distinct())
         if not rest.isEmpty():
-            links = links.union(compare(rest).checkpoint())
-        large = parts.join(counts.filter(~whole), "key", "left_semi").select(F.col("key").alias("group"), "id")
+            links = links.union(stored(compare(rest)))
+        large = stored(parts.join(counts.filter(~whole), "key", "left_semi").select("first", "id").distinct())
         if large.isEmpty():
             return links
         level += 1
-        more = further_keys(large.select("id").distinct(), level)
-        entries = large.join(more, "id").select(F.xxhash64("group", "key").alias("key"), "id")
+        entries = further_keys(large, level)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedroute.llm.linking import components, is_wanted, link_groups, wanted_filter
+from feedroute.llm.linking import components, is_wanted, link_groups, stored, wanted_filter
 from feedroute.llm.texts import SPACES, Block, blocks, lower_ascii, mix
 from feedroute.session import ship_package
 
@@ -156,6 +156,11 @@ class ShingleJoin:
         percent = self.percent
         return self._lists(lambda s: block_keys(s, percent, level), "key", ids)
 
+    def further_keys(self, members: DataFrame, level: int) -> DataFrame:
+        """Keys from another sketch, each within the group of its document (rows ``first, id``)."""
+        more = self.keys(level, members.select("id").distinct())
+        return members.join(more, "id").select(F.xxhash64("first", "key").alias("key"), "id")
+
     def shingles(self, ids: DataFrame) -> DataFrame:
         """``id, shingles`` of the documents in ``ids``."""
         return self._lists(None, "shingles", ids).join(ids, "id", "left_semi")
@@ -203,9 +208,11 @@ class ShingleJoin:
             )
             near = (100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
             near &= 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-            both = both.filter(same | near).select("a", "b", "n_a", "n_b", same.alias("same")).checkpoint()
+            both = both.filter(same | near).select("a", "b", "n_a", "n_b", same.alias("same"))
+            both = stored(both)
             open_pairs = both.filter("not same")
-            ids = open_pairs.select(F.col("a").alias("id")).union(open_pairs.select("b")).distinct().checkpoint()
+            ids = open_pairs.select(F.col("a").alias("id")).union(open_pairs.select("b")).distinct()
+            ids = stored(ids)
             if ids.isEmpty():
                 return both.select("a", "b")
             sets = self.shingles(ids)
@@ -236,9 +243,9 @@ def near_duplicates(
     join = ShingleJoin(
         docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")), percent, words_per_shingle
     )
-    rows = join.summaries().checkpoint()
+    rows = stored(join.summaries())
     summaries = rows.filter("n > 0").dropDuplicates(["id"])
-    links = link_groups(join.keys(), join.compare(summaries), lambda ids, level: join.keys(level, ids))
+    links = link_groups(join.keys(), join.compare(summaries), join.further_keys)
     roots = components(links).withColumnRenamed("id", "member")
     return rows.join(roots, F.col("id") == F.col("member"), "left").select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("root", "id").alias("component_id")
