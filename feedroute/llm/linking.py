@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from feedroute.session import work_dir
 
 # Groups with more unlinked parts than this are split by further keys before all parts are compared.
-SMALL_GROUP = 50
+SMALL_GROUP = 8
 # After so many splits all parts of a group are compared, whatever its size.
-MAX_LEVEL = 3
+MAX_LEVEL = 6
 # Size of the filter that marks wanted ids, in 64-bit words.
 FILTER_WORDS = 1 << 16
 
