@@ -1,7 +1,7 @@
 """Errors raised before or while a job runs.
 
-Each one is raised before anything is written, so a caller that catches it
-knows the target tables are untouched.
+All but :class:`PartialAppendError` are raised before anything is written, so a
+caller that catches one knows the target tables are untouched.
 """
 
 
@@ -22,12 +22,18 @@ class SinkTargetError(FeedrouteError):
 
 
 class PartialAppendError(FeedrouteError):
-    """Some output tables were appended to and others were not."""
+    """An append failed after writing had begun; tells how far each output table got.
 
-    def __init__(self, written, missing, cause):
+    ``written`` tables hold all their rows, the ``partly`` written one may hold
+    some, and ``missing`` ones hold none.
+    """
+
+    def __init__(self, written, partly, missing, cause):
         self.written = list(written)
+        self.partly = list(partly)
         self.missing = list(missing)
         self.cause = cause
         super().__init__(
-            f"appended to {self.written or 'no table'} but not to {self.missing}: {cause}"
+            f"append failed: complete in {self.written or 'no table'}, perhaps partly written in "
+            f"{self.partly or 'no table'}, not written to {self.missing or 'no other table'}: {cause}"
         )

@@ -20,7 +20,6 @@ from feedroute.operators.routing import (
     route_by_sets,
     route_expr,
     select_branch,
-    split_routes,
 )
 from feedroute.operators.sinks import RoutedAppend, append_to_existing, check_target, output_rows, table_location
 from feedroute.operators.udfs import (
@@ -59,7 +58,6 @@ __all__ = [
     "route_expr",
     "salted_left_join",
     "select_branch",
-    "split_routes",
     "table_location",
     "tagged_outputs",
     "tap_high_lines",

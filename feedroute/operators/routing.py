@@ -76,8 +76,3 @@ def route_by_sets(
 def select_branch(df: DataFrame, name: str, route_col: str = "route") -> DataFrame:
     """The rows of one named route."""
     return df.filter(F.col(route_col) == F.lit(name))
-
-
-def split_routes(df: DataFrame, names: Iterable[str], route_col: str = "route") -> dict[str, DataFrame]:
-    """One DataFrame per route name, each a filter of the same input."""
-    return {name: select_branch(df, name, route_col) for name in names}

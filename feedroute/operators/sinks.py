@@ -26,7 +26,9 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,6 +40,9 @@ from feedroute.sources.schemas import OUTPUT_SCHEMA, same_columns
 
 STAGED_MARKER = "_STAGED"
 
+# Staged files that are moved into a table at the same time.
+MOVES_AT_ONCE = 16
+
 log = logging.getLogger(__name__)
 
 
@@ -155,8 +160,8 @@ class RoutedAppend:
 
         Returns whether ``routed`` was computed; a replayed batch that was
         already staged is not computed again. Raises
-        :class:`PartialAppendError` naming the tables that were and were not
-        written if a later table fails after an earlier succeeded.
+        :class:`PartialAppendError` with the state of every table if one fails
+        after writing has begun.
         """
         if self.state_dir:
             if batch_key is None:
@@ -165,19 +170,34 @@ class RoutedAppend:
         self._write_direct(routed, batch_key)
         return True
 
-    def _write_direct(self, routed: DataFrame, batch_key) -> None:
-        done = []
-        for route, table in self.targets.items():
-            rows = routed.filter(F.col(self.route_col) == F.lit(route))
+    def _in_turn(self, append: Callable[[str, str], None], batch_key: str) -> None:
+        """Append to each route's table in turn, and tell how far all got if one fails."""
+        tables = list(self.targets.values())
+        for i, (route, table) in enumerate(self.targets.items()):
             try:
-                append_to_existing(rows, table, self.schema, self.columns[route])
+                append(route, table)
             except Exception as exc:
-                if done:
-                    raise PartialAppendError(done, [t for r, t in self.targets.items() if t not in done], exc) from exc
-                raise
-            done.append(table)
+                raise PartialAppendError(tables[:i], [table], tables[i + 1 :], exc) from exc
             if self.on_commit:
-                self.on_commit(str(batch_key), route)
+                self.on_commit(batch_key, route)
+
+    def _write_direct(self, routed: DataFrame, batch_key) -> None:
+        # Kept while it feeds several tables, so the input is read once.
+        kept = routed.persist(StorageLevel.MEMORY_AND_DISK) if len(self.targets) > 1 else routed
+
+        def append(route: str, table: str) -> None:
+            rows = kept.filter(F.col(self.route_col) == F.lit(route))
+            append_to_existing(rows, table, self.schema, self.columns[route])
+
+        try:
+            self._in_turn(append, str(batch_key))
+        finally:
+            if len(self.targets) > 1:
+                kept.unpersist()
+
+    def is_staged(self, batch_key: str | int) -> bool:
+        """Whether this batch was computed and staged before, by this run or an earlier one."""
+        return self.state_dir is not None and self._fs.exists(f"{self.stage_dir(str(batch_key))}/{STAGED_MARKER}")
 
     def stage_dir(self, batch_key: str) -> str:
         return f"{self.state_dir}/staged/batch-{batch_key}"
@@ -194,12 +214,13 @@ class RoutedAppend:
 
     def _write_staged(self, routed: DataFrame, batch_key: str) -> bool:
         stage = self.stage_dir(batch_key)
-        staged_now = not self._fs.exists(f"{stage}/{STAGED_MARKER}")
+        staged_now = not self.is_staged(batch_key)
         if staged_now:
             wanted = [self.route_col] + [c for c in self.schema.fieldNames()]
             (
                 routed.filter(F.col(self.route_col).isin(list(self.targets)))
                 .select(*wanted)
+                .hint("rebalance", self.route_col)  # file sizes follow the output, not the number of input tasks
                 .write.mode("overwrite")
                 .partitionBy(self.route_col)
                 .parquet(stage)
@@ -207,35 +228,24 @@ class RoutedAppend:
             self._fs.touch(f"{stage}/{STAGED_MARKER}")
             if batch_key.isdigit():
                 self._staged_here[int(batch_key)] = stage
-        done = []
-        for route, table in self.targets.items():
-            try:
-                self._commit(stage, batch_key, route, table)
-            except Exception as exc:
-                if done:
-                    raise PartialAppendError(done, [t for r, t in self.targets.items() if t not in done], exc) from exc
-                raise
-            done.append(table)
-            if self.on_commit:
-                self.on_commit(batch_key, route)
+        self._in_turn(lambda route, table: self._commit(stage, batch_key, route, table), batch_key)
         return staged_now
 
     def _commit(self, stage: str, batch_key: str, route: str, table: str) -> None:
         location = self._locations[route]
-        moved = 0
-        for src in self._fs.list_data_files(f"{stage}/{self.route_col}={route}"):
+
+        def move(src: str) -> bool:
             name = src.rsplit("/", 1)[-1]
             dst = f"{location}/part-{self.sink_id}-b{batch_key}-{route}-{name}"
-            if not self._fs.exists(dst):
-                if not self._fs.rename(src, dst):
-                    raise SinkTargetError(f"could not move staged file {src} into {table}")
-                moved += 1
+            if self._fs.exists(dst):
+                return False
+            if not self._fs.rename(src, dst):
+                raise SinkTargetError(f"could not move staged file {src} into {table}")
+            return True
+
+        # On an object store a move is a copy, so several run at a time.
+        with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
+            moved = sum(pool.map(move, self._fs.list_data_files(f"{stage}/{self.route_col}={route}")))
         if moved:
             self.spark.catalog.refreshTable(table)
         log.info("batch %s: moved %d staged file(s) into %s", batch_key, moved, table)
-
-    def committed_files(self, route: str) -> list[str]:
-        """Files this sink has moved into the table of ``route`` so far."""
-        prefix = f"part-{self.sink_id}-"
-        location = self._locations[route]
-        return [f for f in self._fs.list_data_files(location) if f.rsplit("/", 1)[-1].startswith(prefix)]

@@ -21,9 +21,6 @@ class FileSystem:
     def _p(self, path: str):
         return self._path_cls(path)
 
-    def qualify(self, path: str) -> str:
-        return self._fs.makeQualified(self._p(path)).toString()
-
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._p(path)))
 
@@ -45,19 +42,6 @@ class FileSystem:
                 out.append(status.getPath().toString())
         return sorted(out)
 
-    def first_data_files(self, path: str, limit: int) -> list[str]:
-        """Up to ``limit`` data files of the folder ``path``, listed lazily (stops early)."""
-        out = []
-        if not self.is_dir(path):
-            return out
-        entries = self._fs.listStatusIterator(self._p(path))
-        while entries.hasNext() and len(out) < limit:
-            status = entries.next()
-            name = status.getPath().getName()
-            if status.isFile() and not name.startswith(("_", ".")):
-                out.append(status.getPath().toString())
-        return out
-
     def rename(self, src: str, dst: str) -> bool:
         return bool(self._fs.rename(self._p(src), self._p(dst)))
 

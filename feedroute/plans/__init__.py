@@ -4,7 +4,6 @@ from feedroute.plans.feedback import (
     append_routes,
     label_messages,
     parse_messages,
-    quarantine_split,
     route_parsed,
     routed_labels,
     routed_stored_marks,
@@ -16,7 +15,6 @@ __all__ = [
     "append_routes",
     "label_messages",
     "parse_messages",
-    "quarantine_split",
     "route_parsed",
     "routed_labels",
     "routed_stored_marks",

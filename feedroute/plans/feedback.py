@@ -85,11 +85,6 @@ def spell_marks(marks: DataFrame, mapping, mark: str = "mark", value: str = "val
     return tap_lines(lookup_literal(marks, mark, mapping, value), value, OUTPUT_LINE)
 
 
-def quarantine_split(parsed: DataFrame, mark: str = "mark") -> tuple[DataFrame, DataFrame]:
-    """``(good, bad)``: rows whose payload parsed to a mark, and the rest."""
-    return parsed.filter(F.col(mark).isNotNull()), parsed.filter(F.col(mark).isNull())
-
-
 def routed_stored_marks(
     stored: DataFrame,
     table: Lookup,
@@ -105,14 +100,18 @@ def append_routes(
     routed: DataFrame,
     targets: Mapping[str, str],
     state_dir: str | None = None,
-    batch_key: str = "batch",
-) -> None:
+    batch_key: str | None = None,
+) -> bool:
     """Append each route's labels of a batch job to that route's existing table.
 
     With ``state_dir`` the rows are written once, partitioned by route, and
-    then moved into the tables (one scan of the input; re-running with the
-    same state folder and key appends nothing twice). Without it each route
-    is appended with ``insertInto``. If one table fails after another was
-    written, the error names both.
+    then moved into the tables. ``batch_key`` names this input: appending the
+    same key again with the same state folder adds nothing, so every new input
+    needs a key of its own. Returns whether the rows were computed and appended
+    now; False means that this key had been before. Without ``state_dir`` each
+    route is appended with ``insertInto`` on every call. A failure tells the
+    state of each table.
     """
-    RoutedAppend(routed.sparkSession, targets, state_dir).write(routed.select("route", "mark"), batch_key)
+    if state_dir and batch_key is None:
+        raise ValueError("name the input with batch_key, so that it is told from others in the same state folder")
+    return RoutedAppend(routed.sparkSession, targets, state_dir).write(routed.select("route", "mark"), batch_key)

@@ -11,7 +11,7 @@ from feedroute.sources.schemas import (
     same_columns,
 )
 from feedroute.sources.streams import SOURCE_FILE, check_batch_files, file_stream, message_bodies, table_stream
-from feedroute.sources.tables import check_each_file, check_file_schema, parquet_path, scan_table
+from feedroute.sources.tables import check_each_file, data_files, parquet_path, scan_table
 
 __all__ = [
     "ARCHIVE_SCHEMA",
@@ -25,7 +25,7 @@ __all__ = [
     "WORDS",
     "check_batch_files",
     "check_each_file",
-    "check_file_schema",
+    "data_files",
     "file_stream",
     "inline_mapping",
     "inline_values",

@@ -9,13 +9,15 @@ declared columns.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedroute.paths import FileSystem
 from feedroute.sources.schemas import MESSAGE_SCHEMA
-from feedroute.sources.tables import check_each_file, check_file_schema, parquet_path
+from feedroute.sources.tables import check_each_file, data_files, parquet_path
 
 # Column naming the file each streamed row came from, when a stream tracks files.
 SOURCE_FILE = "_source_file"
@@ -34,20 +36,20 @@ def file_stream(
     max_files_per_trigger: int | None = None,
     check: bool = True,
     track_files: bool = False,
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Stream the files of ``folder`` (optionally only names matching ``file_glob``).
 
-    Files already present are checked against ``schema`` before the stream
-    is defined (merged footers: differing or conflicting types, and columns
-    missing everywhere). With ``track_files`` each row also carries the path
+    Parquet files already present are each checked against ``schema`` before
+    the stream is defined. ``options`` go to the reader of ``fmt``. With ``track_files`` each row also carries the path
     of its file in ``_source_file``, so that each micro-batch's files can be
     checked one by one before the batch is used (:func:`check_batch_files`);
     then any file with other columns or types stops the job instead of being
     read with guessed or missing values.
     """
     if check:
-        check_file_schema(spark, folder, schema, fmt, file_glob)
-    reader = spark.readStream.format(fmt).schema(schema)
+        check_each_file(data_files(spark, folder, file_glob), schema, fmt)
+    reader = spark.readStream.format(fmt).schema(schema).options(**(options or {}))
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -58,16 +60,13 @@ def file_stream(
     return stream
 
 
-def check_batch_files(batch: DataFrame, schema: T.StructType, fmt: str = "parquet") -> int:
+def check_batch_files(batch: DataFrame, schema: T.StructType, fmt: str = "parquet") -> None:
     """Fail unless every file that fed this micro-batch has the declared columns and types.
 
-    Only the batch's own files are checked, each by its own footer (their
-    paths are gathered with a partial aggregation), so the cost follows the
-    batch, not the whole folder. Returns the number of files checked.
+    Only the batch's own files are checked, so the cost follows the batch, not
+    the whole folder. Keep the batch (``persist``) to read its source only once.
     """
-    files = [r[0] for r in batch.select(SOURCE_FILE).distinct().collect()]
-    check_each_file(batch.sparkSession, files, schema, fmt)
-    return len(files)
+    check_each_file(batch.select(SOURCE_FILE).distinct(), schema, fmt)
 
 
 def table_stream(

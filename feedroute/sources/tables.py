@@ -6,13 +6,18 @@ choices made later by a job are pushed into the Parquet reader by Catalyst.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import json
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from feedroute.errors import SchemaMismatchError
-from feedroute.paths import FileSystem
+from feedroute.session import ship_package
 from feedroute.sources.schemas import same_columns
 
 
@@ -21,69 +26,72 @@ def parquet_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
-def check_file_schema(
-    spark: SparkSession,
-    path: str | list[str],
-    schema: T.StructType,
-    fmt: str = "parquet",
-    file_glob: str | None = None,
-) -> None:
-    """Fail unless the files at ``path`` (a folder, file, or list of files) agree with the declared schema.
-
-    Footers of all files are merged in one distributed pass. That catches a
-    type that differs from the declared one, types that conflict between
-    files, and columns missing from every file or present in none of the
-    declaration; a column missing from only some files is caught file by
-    file with :func:`check_each_file`.
-    """
-    reader = spark.read.format(fmt)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-        path_shown = f"{path}/{file_glob}"
-    elif isinstance(path, list):
-        path_shown = f"{len(path)} file(s) such as {path[0]}" if path else "no files"
-    else:
-        path_shown = path
-    if fmt == "parquet":
-        reader = reader.option("mergeSchema", "true")
-    try:
-        actual = reader.load(path).schema
-    except Exception as exc:
-        raise SchemaMismatchError(f"{path_shown}: cannot read a consistent schema: {exc}") from exc
-    problems = same_columns(actual, schema)
-    if problems:
-        raise SchemaMismatchError(f"{path_shown}: " + "; ".join(problems))
+def _footer_schema(path: str) -> T.StructType:
+    """The schema that one Parquet file declares, read from its footer in a task."""
+    store, inner = FileSystem.from_uri(path)
+    with store.open_input_file(inner) as source:
+        found = pq.read_schema(source)
+    written = (found.metadata or {}).get(b"org.apache.spark.sql.parquet.row.metadata")
+    if written:
+        return T.StructType.fromJson(json.loads(written))
+    return from_arrow_schema(found, prefer_timestamp_ntz=True)
 
 
-def check_each_file(
-    spark: SparkSession,
-    files: list[str],
-    schema: T.StructType,
-    fmt: str = "parquet",
-    threads: int = 16,
-) -> None:
-    """Fail unless every one of ``files`` has exactly the declared columns and types.
+def _without_partitions(path: str, schema: T.StructType) -> T.StructType:
+    """The declared columns that a file itself must have; partition columns stand in its path."""
+    partitions = {part.split("=", 1)[0] for part in path.split("/")[:-1] if "=" in part}
+    return T.StructType([f for f in schema.fields if f.name not in partitions])
+
+
+def check_each_file(files: DataFrame, schema: T.StructType, fmt: str = "parquet") -> None:
+    """Fail unless every file named in the one column of ``files`` has exactly the declared columns and types.
 
-    Each file's own footer is read (in parallel), so a file that lacks a
-    column is caught even when other files have it.
+    One Spark job reads the footers, each task those of its share, and only
+    files that differ come back, whatever their number. Partition columns are
+    left out of the comparison. Files in a store that only Spark can open are
+    read through Spark one by one. Other formats than Parquet carry no schema
+    to compare.
     """
-    def problems_of(path: str) -> tuple[str, list[str]]:
-        try:
-            actual = spark.read.format(fmt).load(path).schema
-        except Exception as exc:
-            return path, [f"cannot read its schema: {exc}"]
-        return path, same_columns(actual, schema)
-
-    if not files:
+    if fmt != "parquet":
         return
-    with ThreadPoolExecutor(max_workers=min(threads, len(files))) as pool:
-        for path, problems in pool.map(problems_of, files):
+    spark = files.sparkSession
+    ship_package(spark)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for path in batch.column(0).to_pylist():
+                try:
+                    problems = "; ".join(same_columns(_footer_schema(path), _without_partitions(path, schema)))
+                except (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError):
+                    problems = None  # for Spark to read
+                if problems != "":
+                    found.append({"path": path, "problem": problems})
+            yield pa.RecordBatch.from_pylist(found, schema=pa.schema([("path", pa.string()), ("problem", pa.string())]))
+
+    differing = files.toDF("path").mapInArrow(run, "path string, problem string").persist()
+    try:
+        first = differing.filter("problem is not null").take(5)
+        if first:
+            raise SchemaMismatchError("; ".join(f"{path}: {problem}" for path, problem in first))
+        for (path,) in differing.select("path").toLocalIterator():
+            try:
+                actual = spark.read.parquet(path).schema
+            except Exception as exc:
+                raise SchemaMismatchError(f"{path}: cannot read its schema: {exc}") from exc
+            problems = same_columns(actual, _without_partitions(path, schema))
             if problems:
                 raise SchemaMismatchError(f"{path}: " + "; ".join(problems))
+    finally:
+        differing.unpersist()
 
 
-# Folders with at most this many data files have each file's footer checked.
-PER_FILE_CHECK_LIMIT = 64
+def data_files(spark: SparkSession, source: str, file_glob: str | None = None) -> DataFrame:
+    """The paths of all data files under ``source``, listed by Spark without reading their content."""
+    reader = spark.read.format("binaryFile")
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    return reader.load(source).select("path")
 
 
 def scan_table(
@@ -92,13 +100,13 @@ def scan_table(
     schema: T.StructType | None = None,
     fmt: str = "parquet",
     check: bool = True,
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read a whole table once: a catalog table name, or a path in ``fmt``.
+    """Read a whole table once: a catalog table name, or a path in ``fmt`` with reader ``options``.
 
-    With a ``schema`` the files are checked against it and read under it,
-    so nothing is inferred; rows and values come back unchanged. A folder
-    of up to ``PER_FILE_CHECK_LIMIT`` files has every file checked on its
-    own; larger folders get the merged check (see :func:`check_file_schema`).
+    With a ``schema`` the data is read under it, so nothing is inferred; rows
+    and values come back unchanged. Every Parquet file is checked against it
+    on its own (see :func:`check_each_file`).
     """
     if "/" not in source and spark.catalog.tableExists(source):
         df = spark.read.table(source)
@@ -108,12 +116,9 @@ def scan_table(
                 raise SchemaMismatchError(f"table {source}: " + "; ".join(problems))
             df = df.select(*[f.name for f in schema.fields])
         return df
+    reader = spark.read.format(fmt).options(**(options or {}))
     if schema is None:
-        return spark.read.format(fmt).load(source)
+        return reader.load(source)
     if check:
-        few = FileSystem(spark, source).first_data_files(source, PER_FILE_CHECK_LIMIT + 1)
-        if 1 < len(few) <= PER_FILE_CHECK_LIMIT:
-            check_each_file(spark, few, schema, fmt)
-        else:
-            check_file_schema(spark, source, schema, fmt)
-    return spark.read.format(fmt).schema(schema).load(source)
+        check_each_file(data_files(spark, source), schema, fmt)
+    return reader.schema(schema).load(source)

@@ -7,6 +7,7 @@ a restart from the checkpoint. Nothing is gathered on the driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -64,8 +65,12 @@ def run_to_files(
     columns = [c for c in stream.columns if c != SOURCE_FILE]
 
     def write_checked(batch: DataFrame, batch_id: int) -> None:
-        check_batch_files(batch, source_schema)
-        batch.select(*columns).write.mode("overwrite").format(fmt).save(f"{out_dir}/batch_id={batch_id}")
+        kept = batch.persist(StorageLevel.MEMORY_AND_DISK)  # read once for the check and the output
+        try:
+            check_batch_files(kept, source_schema)
+            kept.select(*columns).write.mode("overwrite").format(fmt).save(f"{out_dir}/batch_id={batch_id}")
+        finally:
+            kept.unpersist()
 
     query = (
         stream.writeStream.foreachBatch(write_checked)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedroute.errors import SinkTargetError
+from feedroute.errors import PartialAppendError, SinkTargetError
 from feedroute.operators.dimension import load_lookup
 from feedroute.operators.sinks import RoutedAppend, append_to_existing
 from feedroute.plans.feedback import append_routes, routed_labels
@@ -115,11 +115,20 @@ def test_batch_routes_append_and_replay_safely(spark, scratch):
     tables = targets(spark, scratch)
     routed = routed_labels(messages(spark), lookup_table(spark))
     state = f"{scratch}/state"
-    append_routes(routed, tables, state, "run1")
-    append_routes(routed, tables, state, "run1")  # the same batch again appends nothing
+    assert append_routes(routed, tables, state, "run1")
+    assert not append_routes(routed, tables, state, "run1")  # the same batch again appends nothing
     assert table_rows(spark, tables) == SEEDED + expected_routed(PAYLOADS)
 
 
+def test_each_input_needs_and_keeps_its_own_key(spark, scratch):
+    tables = targets(spark, scratch)
+    days = [routed_labels(messages(spark, p), lookup_table(spark)) for p in (["1", "5"], ["2", "4"])]
+    with pytest.raises(ValueError, match="batch_key"):
+        append_routes(days[0], tables, f"{scratch}/state")
+    assert all(append_routes(day, tables, f"{scratch}/state", f"day{i}") for i, day in enumerate(days))
+    assert table_rows(spark, tables) == SEEDED + expected_routed(["1", "5", "2", "4"])
+
+
 def test_interrupted_commit_resumes_without_duplicates(spark, scratch):
     tables = targets(spark, scratch)
     routed = routed_labels(messages(spark), lookup_table(spark)).select("route", "mark")
@@ -331,8 +340,12 @@ def test_crash_in_the_middle_of_moving_files_resumes_exactly(spark, scratch):
     routed = routed_labels(messages(spark, many).repartition(6), lookup_table(spark)).select("route", "mark")
     first = RoutedAppend(spark, tables, f"{scratch}/state")
     first._fs = _StopAfterFirstMove(first._fs)
-    with pytest.raises(RuntimeError, match="middle of moving"):
+    with pytest.raises(PartialAppendError, match="middle of moving") as caught:
         first.write(routed, 3)
+    assert (caught.value.written, caught.value.partly, caught.value.missing) in (
+        ([], [tables["low"]], [tables["high"]]),
+        ([tables["low"]], [tables["high"]], []),
+    )
     RoutedAppend(spark, tables, f"{scratch}/state").write(routed, 3)
     RoutedAppend(spark, tables, f"{scratch}/state").write(routed, 3)
     assert table_rows(spark, tables) == SEEDED + expected_routed(many)
@@ -381,15 +394,13 @@ class _FailMovesInto:
 
 
 def test_failure_on_the_second_table_names_both(spark, scratch):
-    from feedroute.errors import PartialAppendError
-
     tables = targets(spark, scratch)
     routed = routed_labels(messages(spark), lookup_table(spark)).select("route", "mark")
     sink = RoutedAppend(spark, tables, f"{scratch}/state")
     sink._fs = _FailMovesInto(sink._fs, sink._locations["high"])
     with pytest.raises(PartialAppendError) as caught:
         sink.write(routed, 1)
-    assert caught.value.written == [tables["low"]] and caught.value.missing == [tables["high"]]
+    assert caught.value.written == [tables["low"]] and caught.value.partly == [tables["high"]]
     RoutedAppend(spark, tables, f"{scratch}/state").write(routed, 1)
     assert table_rows(spark, tables) == SEEDED + expected_routed(PAYLOADS)
 
@@ -414,3 +425,20 @@ def test_counts_are_exact_with_per_file_checks_and_quarantine(spark, scratch):
         "route_low": sum(n for (r, _), n in want.items() if r == "low"),
         "route_high": sum(n for (r, _), n in want.items() if r == "high"),
     }]
+
+
+def test_audit_lines_agree_with_the_tables_after_a_label_edit(spark, scratch):
+    tables = targets(spark, scratch)
+    stream = file_stream(spark, landing(spark, scratch, [["1", "5"]]), MESSAGE_SCHEMA)
+    state = {"checkpoint_dir": f"{scratch}/ckpt", "audit_dir": f"{scratch}/audit"}
+
+    def stop_after_low(batch_key, route):
+        if route == "low":
+            raise RuntimeError("stopped between the tables")
+
+    with pytest.raises(Exception, match="between the tables"):
+        await_done(start_route_feedback(stream, lookup_table(spark), tables, on_commit=stop_after_low, **state))
+    edited = load_lookup(spark.createDataFrame([(k, f"new {v}") for k, v in LABELS], LABEL_SCHEMA))
+    await_done(start_route_feedback(stream, edited, tables, **state))
+    audited = Counter((r.route, r.mark) for r in spark.read.parquet(state["audit_dir"]).collect())
+    assert table_rows(spark, tables) == SEEDED + audited

@@ -9,8 +9,8 @@ import pytest
 from feedroute.errors import SchemaMismatchError
 from feedroute.sources.inline import inline_mapping, inline_values
 from feedroute.sources.schemas import LABEL_SCHEMA, MESSAGE_SCHEMA
-from feedroute.sources.streams import table_stream
-from feedroute.sources.tables import check_each_file, check_file_schema, parquet_path, scan_table
+from feedroute.sources.streams import file_stream, table_stream
+from feedroute.sources.tables import check_each_file, data_files, parquet_path, scan_table
 from feedroute.streaming.runner import run_to_files
 from tests.conftest import rows
 
@@ -37,10 +37,8 @@ def test_each_file_is_checked_on_its_own(spark, scratch):
     folder = f"{scratch}/parts"
     spark.createDataFrame([(1, "a")], LABEL_SCHEMA).write.mode("append").parquet(folder)
     spark.createDataFrame([(2,)], "mark bigint").write.mode("append").parquet(folder)
-    files = spark.read.parquet(folder).inputFiles()
-    check_file_schema(spark, folder, LABEL_SCHEMA)  # merged footers hide the gap
     with pytest.raises(SchemaMismatchError, match="missing column satisfaction"):
-        check_each_file(spark, list(files), LABEL_SCHEMA)
+        check_each_file(data_files(spark, folder), LABEL_SCHEMA)
 
 
 def test_table_stream_reads_one_file_or_a_folder_of_parts(spark, sf_small, scratch):
@@ -66,9 +64,28 @@ def test_inline_inputs_keep_order_and_repeats(spark):
     assert inline_mapping(spark, {2: "two", 1: "one"}).collect() == [(1, "one"), (2, "two")]
 
 
-def test_scan_of_a_small_folder_checks_every_file(spark, scratch):
+@pytest.mark.parametrize("files", [1, 80])
+def test_scan_checks_every_file_of_any_folder(spark, scratch, files):
     folder = f"{scratch}/labels.parquet"
-    spark.createDataFrame([(1, "a")], LABEL_SCHEMA).write.mode("append").parquet(folder)
+    spark.createDataFrame([(i, "a") for i in range(files)], LABEL_SCHEMA).repartitionByRange(files, "mark").write.mode("append").parquet(folder)
     spark.createDataFrame([(2,)], "mark bigint").write.mode("append").parquet(folder)
     with pytest.raises(SchemaMismatchError, match="missing column satisfaction"):
         scan_table(spark, folder, LABEL_SCHEMA)
+
+
+def test_partition_columns_are_not_missed_in_files(spark, scratch):
+    folder = f"{scratch}/labels"
+    spark.createDataFrame([(1, "a"), (2, "b")], LABEL_SCHEMA).write.partitionBy("satisfaction").parquet(folder)
+    assert rows(scan_table(spark, folder, LABEL_SCHEMA)) == {(1, "a"): 1, (2, "b"): 1}
+    stream = file_stream(spark, folder, LABEL_SCHEMA, track_files=True)
+    assert rows(run_to_files(stream, f"{scratch}/work", source_schema=LABEL_SCHEMA)) == {(1, "a"): 1, (2, "b"): 1}
+
+
+def test_reader_options_reach_scans_and_streams(spark, scratch):
+    folder = f"{scratch}/export"
+    spark.createDataFrame([("mark;satisfaction",), ("1;a",), ("2;b",)], "line string").coalesce(1).write.text(folder)
+    options = {"sep": ";", "header": "true"}
+    want = {(1, "a"): 1, (2, "b"): 1}
+    assert rows(scan_table(spark, folder, LABEL_SCHEMA, "csv", options=options)) == want
+    stream = file_stream(spark, folder, LABEL_SCHEMA, fmt="csv", options=options)
+    assert rows(run_to_files(stream, f"{scratch}/work")) == want
