@@ -30,6 +30,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Rows whose pre-tokens are looked up together hold about so many characters.
 BATCH_CHARS = 1 << 20
+# Rows that are decoded together.
+ROWS_DECODED = 500
 # Merged pre-tokens that a worker remembers; beyond that it forgets them all and starts anew.
 REMEMBERED = 500_000
 
@@ -174,10 +176,9 @@ def encode_texts(spark: SparkSession, ranks: dict[bytes, int], pattern: str = SP
             cell.append(Encoder(shared.value, pattern))
         encoder = cell[0]
         for batch in batches:
-            found = []
+            # A few texts at a time: their ids take more room than the texts.
             for texts in _groups(batch.fillna("").tolist()):
-                found += encoder.encode(texts)
-            yield pd.Series(found, dtype=object)
+                yield pd.Series(encoder.encode(texts), dtype=object)
 
     return encode
 
@@ -203,7 +204,9 @@ def decode_ids(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[Column
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         token = shared.value.__getitem__
         for batch in batches:
-            yield pd.Series([b"".join(map(token, ids.tolist())) for ids in batch], dtype=object)
+            for first in range(0, len(batch), ROWS_DECODED):
+                some = batch.iloc[first : first + ROWS_DECODED]
+                yield pd.Series([b"".join(map(token, ids.tolist())) for ids in some], dtype=object)
 
     return decode
 
