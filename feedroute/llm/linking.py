@@ -112,6 +112,7 @@ def link_groups(
     compare: Callable[[DataFrame], DataFrame],
     further_keys: Callable[[DataFrame, int], DataFrame],
     small: int = SMALL_GROUP,
+    levels: int = MAX_LEVEL,
 ) -> DataFrame:
     """Links ``a, b`` that connect all items which share a key and are similar.
 
@@ -120,8 +121,9 @@ def link_groups(
     ``further_keys(members, level)`` gets rows ``first, id`` of items that are
     not all similar to the ``first`` of their group, and returns other
     ``key, id`` such that similar items with the same ``first`` share one too.
-    Not every similar pair is returned, but each is connected through returned
-    ones.
+    After ``levels`` splits the unlinked parts of a group are compared whatever
+    its size. Not every similar pair is returned, but each is connected through
+    returned ones.
     """
     links = None
     level = 0
@@ -158,7 +160,7 @@ def link_groups(
         )
         if counts.isEmpty():
             return links
-        whole = F.lit(True) if level == MAX_LEVEL else F.col("n") <= small
+        whole = F.lit(True) if level == levels else F.col("n") <= small
         left = parts.join(counts.filter(whole), "key").select("key", F.col("id").alias("a"), F.col("part").alias("part_a"))
         right = parts.select("key", F.col("id").alias("b"), F.col("part").alias("part_b"))
         rest = stored(left.join(right, "key").filter("a < b and part_a != part_b").select("a", "b").distinct())

@@ -27,6 +27,8 @@ from feedroute.session import ship_package
 
 # Width of a size band: the largest set in it has so many times the shingles of the smallest.
 BAND_RATIO = 1.4
+# Groups of up to so many documents are compared pair by pair; the sketches rule most pairs out at little cost.
+SMALL_GROUP = 60
 # 64-bit words of the sketch whose bits are compared before shingles are.
 SKETCH_WORDS = 16
 
@@ -245,7 +247,7 @@ def near_duplicates(
     )
     rows = stored(join.summaries())
     summaries = rows.filter("n > 0").dropDuplicates(["id"])
-    links = link_groups(join.keys(), join.compare(summaries), join.further_keys)
+    links = link_groups(join.keys(), join.compare(summaries), join.further_keys, SMALL_GROUP, levels=1)
     roots = components(links).withColumnRenamed("id", "member")
     return rows.join(roots, F.col("id") == F.col("member"), "left").select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("root", "id").alias("component_id")
