@@ -108,7 +108,7 @@ def block_keys(shingles: np.ndarray, percent: int, level: int) -> np.ndarray:
         return shingles
     keys = []
     spread = mix(shingles ^ np.uint64(0x51ED27 + level))
-    for band in bands(2 * n + 1, percent):
+    for band in bands(1 << (2 * n).bit_length(), percent):  # few different arguments, so the bands stay cached
         if band.high < n or 100 * n < percent * band.low:
             continue
         place = ((spread >> np.uint64(32)) * np.uint64(band.blocks)) >> np.uint64(32)
