@@ -247,8 +247,12 @@ def near_duplicates(
     )
     rows = stored(join.summaries())
     summaries = rows.filter("n > 0").dropDuplicates(["id"])
-    links = link_groups(join.keys(), join.compare(summaries), join.further_keys, SMALL_GROUP, levels=1)
-    roots = components(links).withColumnRenamed("id", "member")
+    # Equal sets are linked to their first document, and only first ones look for others.
+    firsts = stored(summaries.groupBy("n", "total").agg(F.min("id").alias("first")))
+    copies = summaries.join(firsts, ["n", "total"]).filter("id != first").select(F.col("first").alias("a"), F.col("id").alias("b"))
+    entries = join.keys(ids=firsts.select(F.col("first").alias("id")))
+    links = link_groups(entries, join.compare(summaries), join.further_keys, SMALL_GROUP, levels=1)
+    roots = components(links.union(copies)).withColumnRenamed("id", "member")
     return rows.join(roots, F.col("id") == F.col("member"), "left").select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("root", "id").alias("component_id")
     )
