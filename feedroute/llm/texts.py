@@ -16,8 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Bytes of text that are worked on at once; a longer text gets a block of its own.
-BLOCK_BYTES = 2 << 20
+# Bytes of text that are worked on at once, few enough for the processor's cache; a longer text gets a block of its own.
+BLOCK_BYTES = 1 << 19
 
 # The bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = np.zeros(256, dtype=bool)
