@@ -22,6 +22,8 @@ from feedroute.session import work_dir
 
 # Groups with more unlinked parts than this are split by further keys before all parts are compared.
 SMALL_GROUP = 8
+# Unless comparing all parts of all groups makes no more pairs than so many times the grouped keys of the first round.
+PAIRS_PER_KEY = 2
 # After so many splits all parts of a group are compared, whatever its size.
 MAX_LEVEL = 6
 # Size of the filter that marks wanted ids, in 64-bit words.
@@ -121,17 +123,19 @@ def link_groups(
     ``further_keys(members, level)`` gets rows ``first, id`` of items that are
     not all similar to the ``first`` of their group, and returns other
     ``key, id`` such that similar items with the same ``first`` share one too.
-    After ``levels`` splits the unlinked parts of a group are compared whatever
-    its size. Not every similar pair is returned, but each is connected through
-    returned ones.
+    After ``levels`` splits, or once little is left, the unlinked parts of a
+    group are compared whatever its size. Not every similar pair is returned,
+    but each is connected through returned ones.
     """
-    links = None
+    links = allowed = None
     level = 0
     while True:
         in_order = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
         stars = stored(
             entries.withColumn("first", F.first("id").over(in_order)).filter(F.col("first") != F.col("id"))
         )
+        if allowed is None:
+            allowed = PAIRS_PER_KEY * stars.count()
         pairs = stored(stars.select(F.col("first").alias("a"), F.col("id").alias("b")).distinct())
         found = stored(compare(pairs))
         links = found if links is None else links.union(found)
@@ -158,9 +162,10 @@ def link_groups(
             .filter("low != high")
             .select("key", "n")
         )
-        if counts.isEmpty():
+        ahead = counts.agg(F.sum(F.col("n").cast("double") * F.col("n") / 2)).first()[0]
+        if ahead is None:
             return links
-        whole = F.lit(True) if level == levels else F.col("n") <= small
+        whole = F.lit(True) if level == levels or ahead <= allowed else F.col("n") <= small
         left = parts.join(counts.filter(whole), "key").select("key", F.col("id").alias("a"), F.col("part").alias("part_a"))
         right = parts.select("key", F.col("id").alias("b"), F.col("part").alias("part_b"))
         rest = stored(left.join(right, "key").filter("a < b and part_a != part_b").select("a", "b").distinct())
