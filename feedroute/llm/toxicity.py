@@ -148,7 +148,9 @@ def fit_toxicity(sample: DataFrame, prior: float = 0.5, caution: float = 2.0) ->
 
     ``prior`` is the Dirichlet pseudo-count of every word in either kind of
     text. A word's score is its log-odds less ``caution`` standard errors;
-    only words with a positive score count as toxic.
+    only words with a positive score count as toxic. If the sample has a
+    ``weight``, the same for all rows of a label, the probabilities follow the
+    weighted shares of the labels.
     """
     ship_package(sample.sparkSession)
     counts = _word_contexts(sample).checkpoint()
@@ -177,18 +179,23 @@ def fit_toxicity(sample: DataFrame, prior: float = 0.5, caution: float = 2.0) ->
         low, high = (decay, high) if total < 1 else (low, decay)
     model = ToxicityModel(words[order], scores, low)
     rows = find_passages(sample.select(F.col("label").cast("long").alias("doc_id"), "text"), model).select("doc_id", "evidence").toPandas()
-    model.slope, model.offset = _logistic(np.sqrt(rows["evidence"].to_numpy(float)), rows["doc_id"].to_numpy(float))
+    toxic = rows["doc_id"].to_numpy(float)
+    weights = np.ones(len(toxic))
+    if "weight" in sample.columns:
+        for label, weight in sample.groupBy("label").agg(F.max("weight")).collect():
+            weights[toxic == label] = weight
+    model.slope, model.offset = _logistic(np.sqrt(rows["evidence"].to_numpy(float)), toxic, weights)
     return model
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> tuple[float, float]:
-    """Slope and offset of a logistic curve through 0/1 outcomes, by Newton's method with a small penalty."""
+def _logistic(x: np.ndarray, y: np.ndarray, weights: np.ndarray, ridge: float = 1e-2) -> tuple[float, float]:
+    """Slope and offset of a logistic curve through weighted 0/1 outcomes, by Newton's method with a small penalty."""
     design = np.column_stack([x, np.ones(len(x))])
     at = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(design @ at, -30, 30)))
-        slope = design.T @ (y - p) - ridge * at
-        step = np.linalg.solve((design * (p * (1 - p))[:, None]).T @ design + ridge * np.eye(2), slope)
+        slope = design.T @ (weights * (y - p)) - ridge * at
+        step = np.linalg.solve((design * (weights * p * (1 - p))[:, None]).T @ design + ridge * np.eye(2), slope)
         at += np.clip(step, -5, 5)
     return float(at[0]), float(at[1])
 
