@@ -246,7 +246,7 @@ def near_duplicates(
         docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")), percent, words_per_shingle
     )
     rows = stored(join.summaries())
-    summaries = rows.filter("n > 0").dropDuplicates(["id"])
+    summaries = rows.filter("n > 0 and id is not null").dropDuplicates(["id"])
     # Equal sets are linked to their first document, and only first ones look for others.
     firsts = stored(summaries.groupBy("n", "total").agg(F.min("id").alias("first")))
     copies = summaries.join(firsts, ["n", "total"]).filter("id != first").select(F.col("first").alias("a"), F.col("id").alias("b"))
