@@ -64,6 +64,7 @@ def mix_sources(
     doc_id: str = "doc_id",
     text: str = "text",
     source: str = "source",
+    row: str | None = None,
 ) -> DataFrame:
     """How often the mix takes each document: ``doc_id, source, size, source_size, target, copies, taken``.
 
@@ -75,11 +76,13 @@ def mix_sources(
 
     Null and empty texts have size 0; a null source is a source of its own;
     equal rows are taken separately, or together where their ids are equal
-    too; an empty table gives no rows.
+    too; an empty table gives no rows. If ``row`` names a column that is unique
+    where ids are not, it is returned as well and tells such rows apart.
     """
+    unique = [row] if row else []
     order = F.xxhash64(F.lit(seed), F.col("id"))
     sized = docs.select(
-        F.col(doc_id).alias("id"), F.col(source).cast("string").alias("source"), word_count(text).alias("size")
+        F.col(doc_id).alias("id"), F.col(source).cast("string").alias("source"), word_count(text).alias("size"), *unique
     ).checkpoint()  # the texts are read once
     n = sized.count()
     buckets = max(1, n // BUCKET_ROWS)
@@ -113,7 +116,7 @@ def mix_sources(
     )
     # Only in a source's last bucket does the place of a document within it count.
     at_edge = F.col("bucket") == F.col("edge_bucket")
-    within = Window.partitionBy("source", "bucket").orderBy("order", "id").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source", "bucket").orderBy("order", "id", *unique).rowsBetween(Window.unboundedPreceding, -1)
     last = rows.filter(at_edge).withColumn(
         "extra",
         (F.col("begin") + F.coalesce(F.sum("size").over(within), F.lit(0)) + F.col("size") / 2 <= F.col("sampled")).cast("long"),
@@ -130,4 +133,5 @@ def mix_sources(
         "target",
         copies.alias("copies"),
         (copies * F.col("size")).alias("taken"),
+        *unique,
     )
