@@ -51,7 +51,7 @@ def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without lines that repeat an earlier line up to two edits, and which lines those were."""
+    """All documents without lines that repeat an earlier line up to a few edits, and which lines those were."""
     return line_dedup.deduplicate_lines(_table(spark, folder, "documents").select("doc_id", "text"))
 
 

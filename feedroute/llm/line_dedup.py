@@ -4,12 +4,15 @@ Two lines within ``k`` edits are found by segments: cut one into ``k + 1``
 segments, and one of them stands unchanged in the other, near the same place.
 Lines are joined on these segments, and the few places to look at follow from
 the lengths of both lines. A banded bit-parallel edit distance verifies the
-pairs that share a segment.
+pairs that share a segment. Longer lines may also differ in a few whole words,
+the more the longer they are; the same search over words finds those.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,8 @@ MAX_EDITS = 2
 COMPARED = 1 << 21
 # Shorter lines have to be equal: a few edits would make them another line.
 SHORTEST = 20
+# Lines with so many words or more may differ in so many of them, whatever the words' lengths.
+WORD_EDITS = ((8, 1), (16, 2), (32, 3))
 
 
 def _lines(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -39,20 +44,21 @@ def _lines(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
 
 
 def segment_keys(
-    block: Block, starts: np.ndarray, ends: np.ndarray, edits: int
+    block: Block, starts: np.ndarray, ends: np.ndarray, edits: int, low: int = 0, high: float = np.inf
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Keys and the indexes of their lines, so that lines within ``edits`` of each other share a key.
 
     A line gets keys for its own segments, and for each place where it may hold
     one of a line that is as long or shorter. The edits before a segment and
     those after it add up to ``edits`` at most, and only places need a look
-    where not all segments before it, or after it, have to differ.
+    where not all segments before it, or after it, have to differ. The shorter
+    line of a pair has a length from ``low`` to below ``high``.
     """
     length = ends - starts
     parts = edits + 1
     for shorter in range(edits + 1):
         other = length - shorter
-        fits = np.flatnonzero(other >= parts)
+        fits = np.flatnonzero((other >= max(parts, low)) & (other < high))
         for i in range(parts):
             lowest = max(-((edits - shorter) // 2), -i, shorter - (edits - i))
             highest = min((edits + shorter) // 2, i, shorter + (edits - i))
@@ -63,6 +69,55 @@ def segment_keys(
                 yield mix(segment ^ mix((other[fits] * parts + i).astype(np.uint64))), fits
 
 
+def _as_words(block: Block, starts: np.ndarray, ends: np.ndarray) -> tuple[Block, np.ndarray, np.ndarray]:
+    """The block with a hash for each word, and where the lines start and end in it."""
+    begins, stops = block.runs(~_blank(block.codes))
+    words = block.hashes(begins, stops)
+    return Block(words, np.array([0, len(words)])), np.searchsorted(begins, starts), np.searchsorted(begins, ends)
+
+
+def word_edits(n: int) -> int:
+    """In how many words a line of ``n`` words may differ from a longer one."""
+    return max((edits for least, edits in WORD_EDITS if n >= least), default=0)
+
+
+def _words(line: str) -> list[str]:
+    return [word for word in re.split(r"[\x20\x09-\x0D]+", line) if word]
+
+
+def _within_words(x: list[str], y: list[str], edits: int) -> bool:
+    """Whether so many words replaced, added or left out make one line the other."""
+    same = next((i for i, (a, b) in enumerate(zip(x, y)) if a != b), min(len(x), len(y)))
+    x, y = x[same:], y[same:]
+    if not x or not y or not edits:
+        return max(len(x), len(y)) <= edits
+    return any(_within_words(a, b, edits - 1) for a, b in ((x[1:], y[1:]), (x[1:], y), (x, y[1:])))
+
+
+def differ_in_few_words(a: str, b: str) -> bool:
+    """Whether two lines differ in no more words than the shorter one's length allows."""
+    x, y = _words(a), _words(b)
+    edits = word_edits(min(len(x), len(y)))
+    if not edits or abs(len(x) - len(y)) > edits or len(set(x).difference(y)) > edits:
+        return False
+    return _within_words(x, y, edits)
+
+
+def new_words(line: str, first: str) -> list[str]:
+    """What tells a line apart from the first one of its group, in words.
+
+    Lines that differ in ``n`` words at most share one of their first ``n + 1``
+    new words in any fixed order, or have no more than ``n`` and share the
+    empty word. A line feed, which no line holds, marks them as words.
+    """
+    words = _words(line)
+    edits = word_edits(len(words))
+    if not edits:
+        return []
+    chosen = sorted(set(words).difference(_words(first)), key=lambda w: w[::-1])[: edits + 1]
+    return [f"\n{word}" for word in (chosen if len(chosen) > edits else [*chosen, ""])]
+
+
 def new_grams(line: str, first: str, edits: int) -> list[str]:
     """What tells a line apart from the first one of its group: some three-character grams that only it has.
 
@@ -184,10 +239,13 @@ class LineJoin:
     def keys(self) -> DataFrame:
         """``key, id`` for the segments of each line."""
         lines, edits = self._long_lines(None), self.edits
+        ends_of_classes = [least for least, _ in WORD_EDITS[1:]] + [np.inf]
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block, starts, ends, hashes in lines(batches):
-                for key, fits in segment_keys(block, starts, ends, edits):
+                words = _as_words(block, starts, ends)
+                by_words = [segment_keys(*words, n, low, high) for (low, n), high in zip(WORD_EDITS, ends_of_classes)]
+                for key, fits in chain(segment_keys(block, starts, ends, edits), *by_words):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(key.view(np.int64)), pa.array(hashes[fits])], names=["key", "id"]
                     )
@@ -214,7 +272,7 @@ class LineJoin:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                grams = [new_grams(y, x, edits) for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+                grams = [new_grams(y, x, edits) + new_words(y, x) for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
                 rows = pa.array(np.repeat(np.arange(len(grams)), [len(g) for g in grams]))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(rows), pa.array([g for row in grams for g in row], type=pa.string()), batch.column(1).take(rows)],
@@ -236,14 +294,15 @@ class LineJoin:
         )
 
     def compare(self, pairs: DataFrame) -> DataFrame:
-        """The pairs ``a, b`` of lines within the allowed edits."""
+        """The pairs ``a, b`` of lines within the allowed edits, of characters or of words."""
         if pairs.isEmpty():
             return pairs
         edits = self.edits
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                left, right = zip(*map(_without_common_ends, batch.column(2).to_pylist(), batch.column(3).to_pylist()))
+                lines = batch.column(2).to_pylist(), batch.column(3).to_pylist()
+                left, right = zip(*map(_without_common_ends, *lines))
                 size = np.array([max(len(x), len(y)) for x, y in zip(left, right)])
                 close = np.zeros(len(size), dtype=bool)
                 order = np.argsort(size, kind="stable")
@@ -252,6 +311,8 @@ class LineJoin:
                     n = min(len(order), max(1, COMPARED // int(size[order[-1]] + 1)))
                     some, order = order[-n:], order[:-n]
                     close[some] = within_edits([left[i] for i in some], [right[i] for i in some], edits)
+                for i in np.flatnonzero(~close).tolist():
+                    close[i] = differ_in_few_words(lines[0][i], lines[1][i])
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(close))
 
         return self._with_texts(pairs).mapInArrow(run, "a long, b long")
@@ -265,8 +326,9 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """``doc, repeated``: the numbers (from 0) of each document's lines that repeat an earlier one.
 
     ``docs`` has ``id, text``. Lines are the same if they are equal or linked by
-    steps of ``edits`` edits at most; lines under ``SHORTEST`` characters have
-    to be equal. The first place, by document id and line number, is not
+    steps of ``edits`` edits at most, or of as many words as ``WORD_EDITS``
+    allows for their length; lines under ``SHORTEST`` characters have to be
+    equal. The first place, by document id and line number, is not
     repeated, and lines without a word never are.
     """
     join = LineJoin(docs, edits)
