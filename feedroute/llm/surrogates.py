@@ -59,7 +59,7 @@ PATTERNS = (
     ("person", rf"\b(?:(?:{'|'.join(TITLES)})\.? {_NAME}(?: {_NAME})?|(?:{_FIRST}) {_NAME})"),
 )
 # Every entity holds one of these: quick searches for the lines worth a closer look.
-SIGNS = (re.compile("[0-9@=:]"), re.compile("|".join(sorted({*TITLES, *_FIRST.split("|")}))))
+SIGNS = (re.compile("[0-9@=:]"), re.compile("|".join(sorted({"AKIA", *TITLES, *_FIRST.split("|")}))))
 
 
 class Permutation:
