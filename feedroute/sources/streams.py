@@ -40,7 +40,7 @@ def file_stream(
 ) -> DataFrame:
     """Stream the files of ``folder`` (optionally only names matching ``file_glob``).
 
-    Parquet files already present are each checked against ``schema`` before
+    Files already present that carry a schema are each checked against ``schema`` before
     the stream is defined. ``options`` go to the reader of ``fmt``. With ``track_files`` each row also carries the path
     of its file in ``_source_file``, so that each micro-batch's files can be
     checked one by one before the batch is used (:func:`check_batch_files`);

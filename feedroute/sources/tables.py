@@ -21,6 +21,10 @@ from feedroute.session import ship_package
 from feedroute.sources.schemas import same_columns
 
 
+# Formats whose files carry no schema to compare.
+TEXT_FORMATS = ("csv", "json", "text", "xml")
+
+
 def parquet_path(folder: str, table: str) -> str:
     """Path of a table stored as ``<folder>/<table>.parquet`` (a file or a folder of parts)."""
     return f"{folder.rstrip('/')}/{table}.parquet"
@@ -43,17 +47,31 @@ def _without_partitions(path: str, schema: T.StructType) -> T.StructType:
     return T.StructType([f for f in schema.fields if f.name not in partitions])
 
 
+def _check_by_reading(files: DataFrame, schema: T.StructType, fmt: str) -> None:
+    """Compare the files named in the one column of ``files`` one by one, each through Spark's reader."""
+    for (path,) in files.toLocalIterator():
+        try:
+            actual = files.sparkSession.read.format(fmt).load(path).schema
+        except Exception as exc:
+            raise SchemaMismatchError(f"{path}: cannot read its schema: {exc}") from exc
+        problems = same_columns(actual, _without_partitions(path, schema))
+        if problems:
+            raise SchemaMismatchError(f"{path}: " + "; ".join(problems))
+
+
 def check_each_file(files: DataFrame, schema: T.StructType, fmt: str = "parquet") -> None:
     """Fail unless every file named in the one column of ``files`` has exactly the declared columns and types.
 
-    One Spark job reads the footers, each task those of its share, and only
+    One Spark job reads the footers of Parquet files, each task those of its share, and only
     files that differ come back, whatever their number. Partition columns are
     left out of the comparison. Files in a store that only Spark can open are
-    read through Spark one by one. Other formats than Parquet carry no schema
-    to compare.
+    read through Spark one by one, and so are those of other formats that carry
+    a schema, such as ORC and Avro. Text formats carry none to compare.
     """
-    if fmt != "parquet":
+    if fmt.lower() in TEXT_FORMATS:
         return
+    if fmt.lower() != "parquet":
+        return _check_by_reading(files, schema, fmt)
     spark = files.sparkSession
     ship_package(spark)
 
@@ -74,14 +92,7 @@ def check_each_file(files: DataFrame, schema: T.StructType, fmt: str = "parquet"
         first = differing.filter("problem is not null").take(5)
         if first:
             raise SchemaMismatchError("; ".join(f"{path}: {problem}" for path, problem in first))
-        for (path,) in differing.select("path").toLocalIterator():
-            try:
-                actual = spark.read.parquet(path).schema
-            except Exception as exc:
-                raise SchemaMismatchError(f"{path}: cannot read its schema: {exc}") from exc
-            problems = same_columns(actual, _without_partitions(path, schema))
-            if problems:
-                raise SchemaMismatchError(f"{path}: " + "; ".join(problems))
+        _check_by_reading(differing.select("path"), schema, fmt)
     finally:
         differing.unpersist()
 
@@ -105,8 +116,8 @@ def scan_table(
     """Read a whole table once: a catalog table name, or a path in ``fmt`` with reader ``options``.
 
     With a ``schema`` the data is read under it, so nothing is inferred; rows
-    and values come back unchanged. Every Parquet file is checked against it
-    on its own (see :func:`check_each_file`).
+    and values come back unchanged. Every file that carries a schema is checked
+    against it on its own (see :func:`check_each_file`).
     """
     if "/" not in source and spark.catalog.tableExists(source):
         df = spark.read.table(source)

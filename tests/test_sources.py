@@ -41,6 +41,17 @@ def test_each_file_is_checked_on_its_own(spark, scratch):
         check_each_file(data_files(spark, folder), LABEL_SCHEMA)
 
 
+def test_orc_files_are_checked_too(spark, scratch):
+    folder = f"{scratch}/labels"
+    spark.createDataFrame([(1, "a")], LABEL_SCHEMA).write.orc(folder)
+    assert rows(scan_table(spark, folder, LABEL_SCHEMA, "orc")) == {(1, "a"): 1}
+    spark.createDataFrame([(2,)], "mark bigint").write.mode("append").orc(folder)
+    with pytest.raises(SchemaMismatchError, match="missing column satisfaction"):
+        scan_table(spark, folder, LABEL_SCHEMA, "orc")
+    with pytest.raises(SchemaMismatchError, match="missing column satisfaction"):
+        file_stream(spark, folder, LABEL_SCHEMA, fmt="orc")
+
+
 def test_table_stream_reads_one_file_or_a_folder_of_parts(spark, sf_small, scratch):
     single = run_to_files(
         table_stream(spark, sf_small, "feedback_messages", MESSAGE_SCHEMA).select("message_id", "payload"),
