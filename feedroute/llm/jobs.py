@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedroute.llm import bpe, language_id, line_dedup, quality_model, surrogates, toxicity
+from feedroute.llm import bpe, infilling, language_id, line_dedup, pivot_index, quality_model, resampling, surrogates, toxicity
 from feedroute.llm.mixing import mix_sources
 from feedroute.llm.near_duplicates import near_duplicates
 from feedroute.llm.quality_rules import apply_rules
@@ -132,3 +132,28 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest neighbours of every fiftieth vector among all vectors, by inner product."""
     vectors = _table(spark, folder, "embeddings")
     return top_k(vectors, vectors.filter(F.col("vec_id") % 50 == 0), k=5)
+
+
+def link_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """How many near copies each vector has under its own label, and the component they form."""
+    return pivot_index.link_similar_vectors(_table(spark, folder, "embeddings"), threshold=0.93)
+
+
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """The fill-in-the-middle form of every document, with digests of it and of the text restored from it."""
+    examples = infilling.fill_in_middle(_table(spark, folder, "documents"))
+    return examples.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restore_text("output", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def resample_to_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight by its likeness to the benchmark texts, and the twentieth drawn by it."""
+    docs, target = _table(spark, folder, "documents"), _table(spark, folder, "benchmark")
+    return resampling.resample_to_target(docs, target, percent=5)
