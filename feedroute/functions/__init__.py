@@ -12,7 +12,6 @@ from feedroute.functions.keys import cut_to_int32, cut_to_int32_py
 from feedroute.functions.parsing import (
     MARK_PATTERN,
     decode_utf8,
-    is_mark,
     parse_mark,
     require_marks,
 )
@@ -26,7 +25,6 @@ __all__ = [
     "cut_to_int32",
     "cut_to_int32_py",
     "decode_utf8",
-    "is_mark",
     "parse_mark",
     "render_line",
     "render_route_line",

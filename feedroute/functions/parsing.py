@@ -38,11 +38,6 @@ def parse_mark(payload, on_error: str = "null") -> Column:
     return F.coalesce(value, F.raise_error(invalid_payload_message(p)))
 
 
-def is_mark(payload) -> Column:
-    """True when the payload parses as a mark; false for null payloads."""
-    return parse_mark(payload).isNotNull()
-
-
 def invalid_payload_message(payload) -> Column:
     """Error text naming the offending payload (quoted, first 60 characters)."""
     p = _col(payload)

@@ -16,6 +16,7 @@ bound that decides whether the lookup may be broadcast.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,7 +25,7 @@ from pyspark.sql import types as T
 
 from feedroute.errors import DimensionError
 from feedroute.functions.keys import cut_to_int32
-from feedroute.operators.joins import salted_left_join
+from feedroute.operators.joins import hot_key_left_join
 from feedroute.session import checkpoint_root
 
 # Largest lookup that is broadcast to every task, by rows and by estimated
@@ -39,7 +40,11 @@ _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 @dataclass(frozen=True)
 class Lookup:
-    """A validated, frozen ``key int, value string`` lookup and its measured size."""
+    """A validated, frozen lookup ``key, value`` with one row per key, and its measured size.
+
+    Label tables have integer keys and text values; other lookups keep the
+    types of their source.
+    """
 
     df: DataFrame
     rows: int
@@ -62,17 +67,14 @@ def lookup_pairs(labels: DataFrame, key_col: str = "mark", value_col: str = "sat
     )
 
 
-def dimension_problems(
-    labels: DataFrame, key_col: str = "mark", value_col: str = "satisfaction", salt_buckets: int = 32
-) -> DataFrame:
+def dimension_problems(labels: DataFrame, key_col: str = "mark", value_col: str = "satisfaction") -> DataFrame:
     """Each row that keeps ``labels`` from being a lookup, with the first problem that applies.
 
     Problems, in order: ``null_mark``, ``null_label``, ``duplicate_key`` (another
     row with a non-null mark has the same 32-bit key; identical rows both
     count). Labels are never compared. Repeated problem rows stay repeated.
-    Key counts are aggregated map-side before they meet the rows again, and
-    the rows are salted for that join, so a key held by many rows is spread
-    over ``salt_buckets`` tasks rather than one.
+    Key counts are aggregated map-side before they meet the rows again, and a
+    key held by many rows is spread over several tasks for that join.
     """
     _check_key_type(labels, key_col)
     rows = labels.select(
@@ -87,7 +89,7 @@ def dimension_problems(
         .where(F.col("_rows_with_key") > 1)
         .select(F.col("key").alias("_repeated_key"), F.lit(True).alias("_is_repeated"))
     )
-    flagged = salted_left_join(rows, repeated, F.col("key") == F.col("_repeated_key"), salt_buckets)
+    flagged = hot_key_left_join(rows, repeated, "key", "_repeated_key")
     problem = (
         F.when(F.col("mark").isNull(), F.lit("null_mark"))
         .when(F.col("satisfaction").isNull(), F.lit("null_label"))
@@ -105,14 +107,6 @@ def freeze(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def validate_lookup(labels: DataFrame, key_col: str = "mark", value_col: str = "satisfaction") -> int:
-    """Raise :class:`DimensionError` unless ``labels`` is a clean one-row-per-key table.
-
-    Returns the number of rows (see :func:`measure_lookup` for the size too).
-    """
-    return measure_lookup(labels, key_col, value_col)[0]
-
-
 def measure_lookup(labels: DataFrame, key_col: str = "mark", value_col: str = "satisfaction") -> tuple[int, int]:
     """Validate ``labels`` and return ``(rows, bytes of label text)``.
 
@@ -182,3 +176,43 @@ def _check_key_type(labels: DataFrame, key_col: str) -> None:
     dtype = labels.schema[key_col].dataType
     if not isinstance(dtype, _INTEGRAL):
         raise DimensionError(f"label key {key_col} must be an integer column, not {dtype.simpleString()}")
+
+
+def latest_per_key(
+    records: DataFrame,
+    key_col: str,
+    value_col: str,
+    latest_by: Sequence[str],
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+) -> Lookup:
+    """A frozen lookup from each key to the value of its latest record.
+
+    The latest record has the greatest ``latest_by`` columns, compared in turn;
+    records without a key or a value are passed over, and repeated records
+    change nothing. Keys and values keep their types. The lookup has one row
+    per key by construction and may grow with the data: each task first reduces
+    its own records to one per key, so a key with many records is no burden.
+    """
+    latest = F.max(F.struct(*latest_by, F.col(value_col).alias("_value")))
+    entries = (
+        records.filter(F.col(key_col).isNotNull() & F.col(value_col).isNotNull())
+        .groupBy(F.col(key_col).alias("key"))
+        .agg(latest.alias("latest"))
+        .select("key", F.col("latest._value").alias("value"))
+    )
+    return measured_lookup(entries, max_broadcast_rows, max_broadcast_bytes)
+
+
+def measured_lookup(
+    entries: DataFrame,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+) -> Lookup:
+    """Freeze ``entries`` (``key, value``, one row per key) and measure them as a lookup."""
+    snapshot = freeze(entries.select("key", "value"))
+    text = [F.octet_length(c).cast("long") for c, kind in snapshot.dtypes if kind in ("string", "binary")]
+    size = sum((F.coalesce(c, F.lit(0)) for c in text), F.lit(0).cast("long"))
+    rows, text_bytes = snapshot.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
+    fits = rows <= max_broadcast_rows and text_bytes + ROW_OVERHEAD_BYTES * rows <= max_broadcast_bytes
+    return Lookup(snapshot, rows, fits, text_bytes)

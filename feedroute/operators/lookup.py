@@ -1,15 +1,14 @@
-"""Many-to-one lookups: replace an integer key with its label, keeping every row.
+"""Many-to-one lookups: replace a key with its value, keeping every row.
 
-The lookup is a left outer equi-join against a validated one-row-per-key
-table, so each input row gives exactly one output row and a miss gives a null
-label. When the lookup's validated size allows, it is broadcast: the main
-input is then never shuffled, which also makes hot keys (one mark can hold a
-third of all rows) harmless. Bigger lookups fall back to a salted shuffle
-join (see :mod:`feedroute.operators.joins`): the lookup is replicated once
-per salt bucket, so a hot key is spread over that many tasks instead of one.
-The same function serves tables and streams. On a streaming DataFrame it is a
-stream-static join in append mode, left unsalted; the feedback stream job
-looks labels up inside each micro-batch, where the batch rule applies.
+The lookup is a left outer equi-join against a frozen one-row-per-key table,
+so each input row gives exactly one output row and a miss gives null. When the
+lookup's measured size allows, it is broadcast: the main input is then never
+shuffled, which also makes hot keys (one mark can hold a third of all rows)
+harmless. Bigger lookups are joined by a shuffle that spreads hot keys over
+several tasks (see :mod:`feedroute.operators.joins`). The same function serves
+tables and streams. Hot keys can only be found in rows that have arrived, so a
+stream looks a big table up within each micro-batch
+(:func:`feedroute.streaming.run_with_lookup`).
 """
 
 from __future__ import annotations
@@ -21,33 +20,32 @@ from pyspark.sql import functions as F
 
 from feedroute.errors import DimensionError
 from feedroute.operators.dimension import Lookup
-from feedroute.operators.joins import salted_left_join
+from feedroute.operators.joins import HotKeys, hot_key_left_join
 
 _KEY = "__lookup_key"
 _VALUE = "__lookup_value"
 
-# Buckets a hot key is spread over when the lookup is too big to broadcast.
-DEFAULT_SALT_BUCKETS = 32
-
 
 def lookup(
     df: DataFrame,
     key: str,
     table: Lookup,
     value_name: str = "value",
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Add ``value_name`` holding the label whose key equals ``df[key]``, else null.
+    """Add ``value_name`` holding the value whose key equals ``df[key]``, else null.
 
-    All columns of ``df`` pass through; the row count never changes.
+    All columns of ``df`` pass through; the row count never changes. For a
+    lookup too big to broadcast, the ``hot`` keys of ``df`` are searched for
+    unless they are given. They are not told apart in a streaming ``df``.
     """
     right = table.df.select(F.col("key").alias(_KEY), F.col("value").alias(_VALUE))
-    if table.broadcastable or salt_buckets <= 1 or df.isStreaming:
-        if table.broadcastable:
-            right = F.broadcast(right)
+    if table.broadcastable:
+        joined = df.join(F.broadcast(right), F.col(key) == F.col(_KEY), "left")
+    elif df.isStreaming:
         joined = df.join(right, F.col(key) == F.col(_KEY), "left")
-        return joined.drop(_KEY).withColumnRenamed(_VALUE, value_name)
-    joined = salted_left_join(df, right, F.col(key) == F.col(_KEY), salt_buckets)
+    else:
+        joined = hot_key_left_join(df, right, key, _KEY, hot)
     return joined.drop(_KEY).withColumnRenamed(_VALUE, value_name)
 
 

@@ -99,6 +99,17 @@ def table_location(spark: SparkSession, table: str) -> tuple[str, str]:
     return location, info.get("Provider", "").lower()
 
 
+def file_location(spark: SparkSession, table: str) -> str:
+    """The folder of a table that is plain Parquet files, so that a job may add or replace files itself."""
+    location, provider = table_location(spark, table)
+    if provider != "parquet":
+        raise SinkTargetError(f"only a Parquet table can be changed by its files; {table} is {provider or 'unknown'}")
+    laid_out = [c.name for c in spark.catalog.listColumns(table) if c.isPartition or c.isBucket]
+    if laid_out:
+        raise SinkTargetError(f"only an unpartitioned, unbucketed table can be changed by its files; {table} lays out by {laid_out}")
+    return location
+
+
 class RoutedAppend:
     """Append each route's rows of a batch to that route's existing table.
 
@@ -108,6 +119,11 @@ class RoutedAppend:
     is appended with ``insertInto`` (at-least-once when replayed).
     ``on_commit(batch_key, route)``, if given, is called after each route's
     rows are in its table - for metrics, or to stop a job at a chosen point.
+
+    With ``record``, a replay-safe append also keeps what each batch added, by
+    route and row value (:func:`appended_by_batch`). The record is written while
+    the batch is staged and before any row reaches a table, so a batch that is
+    cut off and replayed is recorded once and with the same numbers.
     """
 
     def __init__(
@@ -118,7 +134,11 @@ class RoutedAppend:
         schema: T.StructType = OUTPUT_SCHEMA,
         route_col: str = "route",
         on_commit: Callable[[str, str], None] | None = None,
+        record: bool = False,
     ):
+        if record and not state_dir:
+            raise ValueError("only a replay-safe append, with a state folder, can keep a record")
+        self.record = record
         self.spark = spark
         self.targets = {check_route_name(route): table for route, table in targets.items()}
         self.schema = schema
@@ -130,17 +150,7 @@ class RoutedAppend:
         self._staged_here: dict[int, str] = {}
         if self.state_dir:
             for route, t in self.targets.items():
-                location, provider = table_location(spark, t)
-                if provider != "parquet":
-                    raise SinkTargetError(
-                        f"replay-safe appends need a Parquet table; {t} is {provider or 'unknown'}"
-                    )
-                laid_out = [c.name for c in spark.catalog.listColumns(t) if c.isPartition or c.isBucket]
-                if laid_out:
-                    raise SinkTargetError(
-                        f"replay-safe appends need an unpartitioned, unbucketed table; {t} lays out by {laid_out}"
-                    )
-                self._locations[route] = location
+                self._locations[route] = file_location(spark, t)
             self._fs = FileSystem(spark, self.state_dir)
             self.sink_id = self._load_sink_id()
 
@@ -155,10 +165,11 @@ class RoutedAppend:
         self._fs.touch(f"{ids_dir}/sink-{sink_id}")
         return sink_id
 
-    def write(self, routed: DataFrame, batch_key: str | int | None = None) -> bool:
+    def write(self, routed: DataFrame, batch_key: str | int | None = None, files: int | None = None) -> bool:
         """Append the rows of ``routed`` to their route's table.
 
-        Returns whether ``routed`` was computed; a replayed batch that was
+        ``files``, the number of source files behind the batch, goes into the
+        record if one is kept. Returns whether ``routed`` was computed; a replayed batch that was
         already staged is not computed again. Raises
         :class:`PartialAppendError` with the state of every table if one fails
         after writing has begun.
@@ -166,7 +177,7 @@ class RoutedAppend:
         if self.state_dir:
             if batch_key is None:
                 raise ValueError("a replay-safe append needs a batch key")
-            return self._write_staged(routed, str(batch_key))
+            return self._write_staged(routed, str(batch_key), files)
         self._write_direct(routed, batch_key)
         return True
 
@@ -212,7 +223,16 @@ class RoutedAppend:
         for old in sorted(k for k in self._staged_here if k < batch_id):
             self._fs.delete(self._staged_here.pop(old))
 
-    def _write_staged(self, routed: DataFrame, batch_key: str) -> bool:
+    def _write_record(self, stage: str, batch_key: str, files: int | None) -> None:
+        """Count what is staged, by route and value."""
+        columns = self.schema.fieldNames()
+        staged = self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField(self.route_col, T.StringType())])).parquet(stage)
+        counts = staged.groupBy(F.col(self.route_col).alias("route"), *columns).agg(F.count("*").alias("appended"))
+        counts.withColumn("files", F.lit(files).cast("int")).write.mode("overwrite").parquet(
+            f"{record_dir(self.state_dir)}/batch={batch_key}"
+        )
+
+    def _write_staged(self, routed: DataFrame, batch_key: str, files: int | None = None) -> bool:
         stage = self.stage_dir(batch_key)
         staged_now = not self.is_staged(batch_key)
         if staged_now:
@@ -225,6 +245,8 @@ class RoutedAppend:
                 .partitionBy(self.route_col)
                 .parquet(stage)
             )
+            if self.record:
+                self._write_record(stage, batch_key, files)
             self._fs.touch(f"{stage}/{STAGED_MARKER}")
             if batch_key.isdigit():
                 self._staged_here[int(batch_key)] = stage
@@ -249,3 +271,22 @@ class RoutedAppend:
         if moved:
             self.spark.catalog.refreshTable(table)
         log.info("batch %s: moved %d staged file(s) into %s", batch_key, moved, table)
+
+
+def record_dir(state_dir: str) -> str:
+    """Where a replay-safe append with this state folder keeps its record."""
+    return f"{state_dir.rstrip('/')}/record"
+
+
+def appended_by_batch(spark: SparkSession, state_dir: str, schema: T.StructType = OUTPUT_SCHEMA) -> DataFrame:
+    """What each batch of a recorded append added: ``batch, files, route, *columns, appended``.
+
+    One row per batch, route and row value. ``state_dir`` is the folder that the
+    append was given.
+    """
+    path = record_dir(state_dir)
+    counted = T.StructType([T.StructField("route", T.StringType()), *schema.fields, T.StructField("appended", T.LongType())])
+    stored = T.StructType([*counted.fields, T.StructField("files", T.IntegerType()), T.StructField("batch", T.StringType())])
+    known = FileSystem(spark, path).exists(path)
+    rows = spark.read.schema(stored).parquet(path) if known else spark.createDataFrame([], stored)
+    return rows.select("batch", "files", *counted.fieldNames())

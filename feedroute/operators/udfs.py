@@ -2,11 +2,13 @@
 
 Built-in operators never use Python; these are the escape hatches for custom
 logic, and they are the slow path. Each runs in Arrow batches
-(``mapInArrow``), never row-at-a-time through a plain Python UDF, and each keeps Spark's partitioning: no shuffle, no data
-through the driver.
+(``mapInArrow``), never row-at-a-time through a plain Python UDF, and all but :func:`map_with_entries` keep Spark's
+partitioning: no shuffle.
 
 * :func:`map_with_lookup` - a per-row function that also reads the whole
   validated lookup, shipped once per executor as a broadcast variable.
+* :func:`map_with_entries` - the same for a lookup of any size: the function
+  gets only the entries that the row asked for, which a join delivers.
 * :func:`tagged_outputs` - a per-row function that emits zero or more
   ``(route, value)`` pairs, each becoming one output row.
 * :func:`adapt_rows` - a one-to-one row function at a source or sink.
@@ -19,12 +21,14 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
 from feedroute.errors import DimensionError
 from feedroute.functions.keys import cut_to_int32_py
-from feedroute.operators.dimension import Lookup
+from feedroute.operators.dimension import Lookup, freeze
+from feedroute.operators.lookup import lookup
 from feedroute.session import ship_package
 
 # Lookups up to this many rows and estimated bytes may be shipped whole to user functions.
@@ -45,8 +49,8 @@ def map_with_lookup(
 
     ``row`` is a dict of the row's columns and ``lookup`` a dict from key to
     value of the validated lookup. Its size is known from validation and must
-    not exceed ``max_rows`` or ``max_bytes``; larger lookups belong in
-    :func:`feedroute.operators.lookup.lookup`.
+    not exceed ``max_rows`` or ``max_bytes``; use :func:`map_with_entries` for
+    larger lookups.
     """
     if table.rows > max_rows or table.estimated_bytes > max_bytes:
         raise DimensionError(
@@ -72,6 +76,56 @@ def map_with_lookup(
     return df.mapInArrow(run, out_schema)
 
 
+_ROW, _KEYS, _KEY, _FOUND, _ENTRIES = (f"__entries_{name}" for name in ("row", "keys", "key", "found", "of_row"))
+
+
+def map_with_entries(
+    df: DataFrame,
+    keys_of: Callable[[dict], Iterable],
+    fn: Callable[[dict, dict], Any],
+    table: Lookup,
+    value_name: str = "value",
+    value_type: T.DataType = T.StringType(),
+) -> DataFrame:
+    """Add ``value_name`` = ``fn(row, entries)`` for every row of ``df``, with a lookup of any size.
+
+    ``keys_of(row)`` names the lookup keys that the row needs: none, one or
+    several. ``entries`` is a dict that holds just those of them that the
+    lookup has. The rows are stored once with their keys; a join that copes
+    with hot keys finds the entries, and they are gathered by row. So the
+    lookup is never in one place, and a task holds no more than its own rows
+    and their entries.
+    """
+    ship_package(df.sparkSession)
+    key_type = table.df.schema["key"].dataType
+    arrow_keys, arrow_value = to_arrow_type(T.ArrayType(key_type)), to_arrow_type(value_type)
+    columns = df.columns
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            wanted = [list(dict.fromkeys(keys_of(row))) for row in batch.select(columns).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(wanted, type=arrow_keys)], names=[*batch.schema.names, _KEYS]
+            )
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, entries = batch.select(columns), batch.column(_ENTRIES).to_pylist()
+            values = [fn(row, dict(found or ())) for row, found in zip(rows.to_pylist(), entries)]
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(values, type=arrow_value)], names=[*columns, value_name])
+
+    numbered = df.withColumn(_ROW, F.monotonically_increasing_id())
+    asked = freeze(numbered.mapInArrow(ask, T.StructType([*numbered.schema.fields, T.StructField(_KEYS, T.ArrayType(key_type))])))
+    needed = asked.select(_ROW, F.explode(_KEYS).alias(_KEY)).filter(F.col(_KEY).isNotNull())
+    found = lookup(needed, _KEY, table, _FOUND).filter(F.col(_FOUND).isNotNull())
+    entries = found.groupBy(_ROW).agg(F.map_from_entries(F.collect_list(F.struct(_KEY, _FOUND))).alias(_ENTRIES))
+    return (
+        asked.drop(_KEYS)
+        .join(entries, _ROW, "left")
+        .mapInArrow(answer, T.StructType([*df.schema.fields, T.StructField(value_name, value_type)]))
+    )
+
+
 def tagged_outputs(
     df: DataFrame,
     fn: Callable[..., Iterable[tuple[str, Any]]],
@@ -160,3 +214,16 @@ def feedback_route(mark: int | None, label: str | None) -> list[tuple[str, str |
     if mark in (4, 5):
         return [("high", label)]
     return []
+
+
+def device_of(row: dict) -> list[int]:
+    """Names the entry of the device that a message came from, if it is known."""
+    return [] if row["device_id"] is None else [row["device_id"]]
+
+
+def against_usual(row: dict, entries: dict) -> str | None:
+    """Whether a message's mark is ``above``, ``equal`` to or ``below`` the mean mark of its device."""
+    mark, usual = row["mark"], entries.get(row["device_id"])
+    if mark is None or usual is None:
+        return None
+    return "above" if mark > usual else "below" if mark < usual else "equal"

@@ -28,6 +28,10 @@ class FileSystem:
         p = self._p(path)
         return bool(self._fs.exists(p)) and bool(self._fs.getFileStatus(p).isDirectory())
 
+    def resolve(self, path: str) -> str:
+        """Where an existing ``path`` really lies, if this file system only stands for others."""
+        return self._fs.resolvePath(self._p(path)).toString() if self._fs.getScheme() == "viewfs" else path
+
     def mkdirs(self, path: str) -> None:
         self._fs.mkdirs(self._p(path))
 

@@ -9,7 +9,7 @@ lines write them to such a sink too.
 Tables used: ``feedback_messages`` (raw messages), ``mark_archive`` (stored
 marks), ``raw_frames`` (binary bodies), ``mark_labels`` and
 ``mark_labels_revised`` (label tables), ``legacy_mark_labels`` (an uncleaned
-label table).
+label table), ``low_feedback`` and ``high_feedback`` (output tables).
 """
 
 from __future__ import annotations
@@ -20,17 +20,28 @@ from pyspark.sql import functions as F
 from feedroute.functions.audit import OUTPUT_LINE
 from feedroute.functions.parsing import decode_utf8, parse_mark, require_marks
 from feedroute.operators.audit import tap_high_lines, tap_lines, tap_low_lines
-from feedroute.operators.dimension import Lookup, dimension_problems, load_lookup
+from feedroute.operators.dimension import Lookup, dimension_problems, latest_per_key, load_lookup, measured_lookup
 from feedroute.operators.lookup import lookup
 from feedroute.operators.routing import FEEDBACK_ROUTES, keep_in_set, route_by_sets, select_branch
-from feedroute.operators.udfs import adapt_rows, feedback_route, label_of_mark, label_pair, map_with_lookup, tagged_outputs
+from feedroute.operators.udfs import (
+    adapt_rows,
+    against_usual,
+    device_of,
+    feedback_route,
+    label_of_mark,
+    label_pair,
+    map_with_entries,
+    map_with_lookup,
+    tagged_outputs,
+)
 from feedroute.plans.feedback import parse_messages, routed_labels, spell_marks
 from feedroute.session import work_dir
 from feedroute.sources.inline import WORDS
-from feedroute.sources.schemas import ARCHIVE_SCHEMA, FRAME_SCHEMA, LABEL_SCHEMA, MESSAGE_SCHEMA
+from feedroute.sources.schemas import ARCHIVE_SCHEMA, FRAME_SCHEMA, LABEL_SCHEMA, MESSAGE_SCHEMA, OUTPUT_SCHEMA
 from feedroute.sources.streams import SOURCE_FILE, table_stream
 from feedroute.sources.tables import parquet_path, scan_table
-from feedroute.streaming.runner import run_to_files
+from feedroute.streaming.report import daily_report, start_daily_report
+from feedroute.streaming.runner import await_done, run_to_files, run_with_lookup
 
 # Routes of the custom-set job: the first set holding a mark wins, so 3 is low.
 CUSTOM_ROUTES = (("low", (1, 2, 3)), ("high", (3, 4, 5)), ("edge", (0, 6)))
@@ -124,6 +135,29 @@ def label_archive_marks(spark: SparkSession, folder: str) -> DataFrame:
     return lookup(archive, "mark", table, "value").select("archive_id", "value")
 
 
+def label_frames_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stored binary body with its mark and that mark's label; malformed bodies have neither."""
+    table = labels_lookup(spark, folder)
+    frames = _table(spark, folder, "raw_frames", FRAME_SCHEMA)
+    marks = frames.select("frame_id", parse_mark(decode_utf8("body")).alias("mark"))
+    return lookup(marks, "mark", table, "satisfaction")
+
+
+def reconcile_outputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per route and label, how many rows the messages call for and how many the output tables hold."""
+    table = labels_lookup(spark, folder)
+    routed = routed_labels(_messages(spark, folder), table, keep=["message_id"])
+    none = F.lit(0).cast("long")
+    wanted = routed.groupBy("route", "mark").agg(
+        F.count("*").alias("deliveries"), F.count_distinct("message_id").alias("messages"), none.alias("stored")
+    )
+    for route, _ in FEEDBACK_ROUTES:
+        rows = _table(spark, folder, f"{route}_feedback", OUTPUT_SCHEMA)
+        stored = rows.groupBy(F.lit(route).alias("route"), "mark").agg(F.count("*").alias("stored"))
+        wanted = wanted.unionByName(stored.withColumns({"deliveries": none, "messages": none}))
+    return wanted.groupBy("route", "mark").agg(*[F.sum(c).alias(c) for c in ("deliveries", "messages", "stored")])
+
+
 def filter_key_in_set(spark: SparkSession, folder: str) -> DataFrame:
     """Stored marks 1, 2 and 3 only."""
     archive = _archive(spark, folder).select("archive_id", "mark")
@@ -157,6 +191,18 @@ def udf_side_input(spark: SparkSession, folder: str) -> DataFrame:
     return map_with_lookup(archive, label_of_mark, table, "value").select("archive_id", "value")
 
 
+def udf_keyed_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each message's mark compared by user functions with the usual mark of its device.
+
+    The lookup of mean marks has a row for each device, so it grows with the
+    data; the functions get only the entry of the message's own device.
+    """
+    known = _archive(spark, folder).dropDuplicates(["archive_id"]).filter(F.col("mark").between(1, 5) & F.col("device_id").isNotNull())
+    usual = measured_lookup(known.groupBy(F.col("device_id").alias("key")).agg(F.avg("mark").alias("value")))
+    parsed = _messages(spark, folder).select("message_id", "device_id", parse_mark("payload").alias("mark"))
+    return map_with_entries(parsed, device_of, against_usual, usual, "value").select("message_id", "value")
+
+
 def udtf_tagged_output(spark: SparkSession, folder: str) -> DataFrame:
     """Messages sent to named outputs by a user function of (mark, label)."""
     table = labels_lookup(spark, folder)
@@ -183,9 +229,10 @@ def source_message_stream(spark: SparkSession, folder: str) -> DataFrame:
 def lookup_keep_key(spark: SparkSession, folder: str) -> DataFrame:
     """Streamed messages with their parsed mark and its label, one row per message."""
     table = labels_lookup(spark, folder)
-    parsed = parse_messages(_message_stream(spark, folder).select("message_id", "payload"))
-    out = lookup(parsed, "mark", table, "satisfaction").select("message_id", "mark", "satisfaction")
-    return run_to_files(out, work_dir(spark, "lookup_keep_key"))
+    parsed = parse_messages(_message_stream(spark, folder).select("message_id", "payload")).select("message_id", "mark")
+    return run_with_lookup(
+        parsed, table, lambda rows: lookup(rows, "mark", table, "satisfaction"), work_dir(spark, "lookup_keep_key")
+    )
 
 
 def _routed_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,9 +265,11 @@ def label_stream_marks(spark: SparkSession, folder: str) -> DataFrame:
     """Every streamed mark labelled from the label table, with one audit line per message."""
     table = labels_lookup(spark, folder)
     parsed = parse_messages(_message_stream(spark, folder).select("message_id", "payload"))
-    labelled = lookup(parsed, "mark", table, "value")
-    lines = tap_lines(labelled, "value", OUTPUT_LINE).select("message_id", "value", "line")
-    return run_to_files(lines, work_dir(spark, "label_stream_marks"))
+
+    def label(rows: DataFrame) -> DataFrame:
+        return tap_lines(lookup(rows, "mark", table, "value"), "value", OUTPUT_LINE).select("message_id", "value", "line")
+
+    return run_with_lookup(parsed, table, label, work_dir(spark, "label_stream_marks"))
 
 
 def spell_stream_marks(spark: SparkSession, folder: str) -> DataFrame:
@@ -228,3 +277,23 @@ def spell_stream_marks(spark: SparkSession, folder: str) -> DataFrame:
     parsed = parse_messages(_message_stream(spark, folder).select("message_id", "payload"))
     lines = spell_marks(parsed, WORDS).select("message_id", "value", "line")
     return run_to_files(lines, work_dir(spark, "spell_stream_marks"))
+
+
+def lookup_last_device_mark(spark: SparkSession, folder: str) -> DataFrame:
+    """Every streamed mark beside the last one that its device gave in the archive.
+
+    The lookup has an entry for each device. Once it is too large to broadcast,
+    the join spreads devices that send many messages over several tasks.
+    """
+    last = latest_per_key(_archive(spark, folder), "device_id", "mark", ["recorded_ts", "archive_id"])
+    marks = _message_stream(spark, folder).select("message_id", "device_id", parse_mark("payload").alias("mark"))
+    return run_with_lookup(
+        marks, last, lambda rows: lookup(rows, "device_id", last, "last_mark"), work_dir(spark, "lookup_last_device_mark")
+    )
+
+
+def daily_satisfaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Low and high answers and the mean mark per UTC day and channel, as they stand once all messages are read."""
+    work = work_dir(spark, "daily_satisfaction")
+    await_done(start_daily_report(_message_stream(spark, folder), f"{work}/report", f"{work}/checkpoint"))
+    return daily_report(spark, f"{work}/report")

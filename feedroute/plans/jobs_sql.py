@@ -131,6 +131,52 @@ WITH p AS ({MESSAGE_MARKS}),
 SELECT message_id, value, 'This is the output: ' || coalesce(value, 'null') AS line FROM s
 """
 
+LABEL_FRAMES_ARCHIVE_SQL = f"""
+WITH l AS ({_labels()}),
+     t AS (SELECT frame_id, TRY(decode(body)) AS payload FROM raw_frames),
+     f AS (SELECT frame_id, {MARK_OF_PAYLOAD} AS mark FROM t)
+SELECT f.frame_id, f.mark, l.value AS satisfaction FROM f LEFT JOIN l ON f.mark = l.key
+"""
+
+RECONCILE_OUTPUTS_SQL = f"""
+WITH l AS ({_labels()}), p AS ({MESSAGE_MARKS}),
+     routed AS (
+       SELECT p.message_id, {ROUTE_OF_MARK} AS route, l.value AS mark
+       FROM p LEFT JOIN l ON p.m = l.key WHERE p.m BETWEEN 1 AND 5),
+     wanted AS (
+       SELECT route, mark, count(*) AS deliveries, count(DISTINCT message_id) AS messages FROM routed GROUP BY ALL),
+     held AS (SELECT 'low' AS route, mark FROM low_feedback UNION ALL SELECT 'high', mark FROM high_feedback),
+     stored AS (SELECT route, mark, count(*) AS stored FROM held GROUP BY ALL)
+SELECT coalesce(w.route, s.route) AS route, coalesce(w.mark, s.mark) AS mark,
+       coalesce(deliveries, 0) AS deliveries, coalesce(messages, 0) AS messages, coalesce(stored, 0) AS stored
+FROM wanted w FULL JOIN stored s ON w.route = s.route AND w.mark IS NOT DISTINCT FROM s.mark
+"""
+
+LAST_DEVICE_MARK_SQL = f"""
+WITH last AS (
+       SELECT device_id, arg_max(mark, (recorded_ts, archive_id)) AS last_mark
+       FROM mark_archive WHERE mark IS NOT NULL AND device_id IS NOT NULL GROUP BY device_id)
+SELECT m.message_id, m.device_id, {MARK_OF_PAYLOAD} AS mark, last.last_mark
+FROM feedback_messages m LEFT JOIN last ON m.device_id = last.device_id
+"""
+
+DAILY_SATISFACTION_SQL = f"""
+WITH a AS (
+       SELECT DISTINCT message_id, publish_ts, lower(trim(channel)) AS channel, {MARK_OF_PAYLOAD} AS mark
+       FROM feedback_messages WHERE ({MARK_OF_PAYLOAD}) BETWEEN 1 AND 5)
+SELECT CAST(publish_ts AT TIME ZONE 'UTC' AS DATE) AS day, channel,
+       count(*) FILTER (mark <= 3) AS low, count(*) FILTER (mark > 3) AS high, avg(mark) AS mean_mark
+FROM a GROUP BY ALL
+"""
+
+UDF_KEYED_LOOKUP_SQL = f"""
+WITH known AS (SELECT DISTINCT * FROM mark_archive WHERE mark BETWEEN 1 AND 5),
+     usual AS (SELECT device_id, avg(mark) AS mean FROM known GROUP BY device_id),
+     p AS (SELECT message_id, device_id, {MARK_OF_PAYLOAD} AS m FROM feedback_messages)
+SELECT p.message_id, CASE WHEN m > mean THEN 'above' WHEN m < mean THEN 'below' WHEN m = mean THEN 'equal' END AS value
+FROM p LEFT JOIN usual ON p.device_id = usual.device_id
+"""
+
 # Job name -> reference SQL.
 JOB_SQL = {
     "feedback_route_preview": FEEDBACK_ROUTE_PREVIEW_SQL,
@@ -152,4 +198,9 @@ JOB_SQL = {
     "label_stream_marks": LABEL_STREAM_MARKS_SQL,
     "spell_stream_marks": SPELL_STREAM_MARKS_SQL,
     "spell_archive_marks": SPELL_ARCHIVE_MARKS_SQL,
+    "label_frames_archive": LABEL_FRAMES_ARCHIVE_SQL,
+    "reconcile_outputs": RECONCILE_OUTPUTS_SQL,
+    "lookup_last_device_mark": LAST_DEVICE_MARK_SQL,
+    "daily_satisfaction": DAILY_SATISFACTION_SQL,
+    "udf_keyed_lookup": UDF_KEYED_LOOKUP_SQL,
 }

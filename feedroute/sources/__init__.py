@@ -5,19 +5,17 @@ from feedroute.sources.schemas import (
     ARCHIVE_SCHEMA,
     FRAME_SCHEMA,
     LABEL_SCHEMA,
-    LOOKUP_SCHEMA,
     MESSAGE_SCHEMA,
     OUTPUT_SCHEMA,
     same_columns,
 )
 from feedroute.sources.streams import SOURCE_FILE, check_batch_files, file_stream, message_bodies, table_stream
-from feedroute.sources.tables import check_each_file, data_files, parquet_path, scan_table
+from feedroute.sources.tables import check_each_file, data_files, parquet_path, scan_table, strict_options
 
 __all__ = [
     "ARCHIVE_SCHEMA",
     "FRAME_SCHEMA",
     "LABEL_SCHEMA",
-    "LOOKUP_SCHEMA",
     "MESSAGE_SCHEMA",
     "OUTPUT_SCHEMA",
     "SAMPLE_VALUES",
@@ -33,5 +31,6 @@ __all__ = [
     "parquet_path",
     "same_columns",
     "scan_table",
+    "strict_options",
     "table_stream",
 ]

@@ -44,10 +44,6 @@ LABEL_SCHEMA = T.StructType(
 
 OUTPUT_SCHEMA = T.StructType([T.StructField("mark", T.StringType())])
 
-LOOKUP_SCHEMA = T.StructType(
-    [T.StructField("key", T.IntegerType()), T.StructField("value", T.StringType())]
-)
-
 
 def same_columns(actual: T.StructType, declared: T.StructType) -> list[str]:
     """Differences between two schemas by column name and type, ignoring nullability.

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from feedroute.paths import FileSystem
 from feedroute.sources.schemas import MESSAGE_SCHEMA
-from feedroute.sources.tables import check_each_file, data_files, parquet_path
+from feedroute.sources.tables import TEXT_FORMATS, check_each_file, data_files, parquet_path, strict_options
 
 # Column naming the file each streamed row came from, when a stream tracks files.
 SOURCE_FILE = "_source_file"
@@ -41,17 +41,19 @@ def file_stream(
     """Stream the files of ``folder`` (optionally only names matching ``file_glob``).
 
     Files already present that carry a schema are each checked against ``schema`` before
-    the stream is defined. ``options`` go to the reader of ``fmt``. With ``track_files`` each row also carries the path
-    of its file in ``_source_file``, so that each micro-batch's files can be
+    the stream is defined, and text that does not fit it stops the stream when
+    it is read. ``options`` go to the reader of ``fmt``. With ``track_files``
+    each row also carries the path of its file in ``_source_file``, so that each micro-batch's files can be
     checked one by one before the batch is used (:func:`check_batch_files`);
     then any file with other columns or types stops the job instead of being
     read with guessed or missing values.
     """
+    options = dict(options or {}) | ({"pathGlobFilter": file_glob} if file_glob else {})
     if check:
-        check_each_file(data_files(spark, folder, file_glob), schema, fmt)
-    reader = spark.readStream.format(fmt).schema(schema).options(**(options or {}))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+        options = strict_options(fmt, options)
+        if fmt.lower() not in TEXT_FORMATS:
+            check_each_file(data_files(spark, folder, options), schema, fmt)
+    reader = spark.readStream.format(fmt).schema(schema).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.load(folder)
@@ -60,13 +62,13 @@ def file_stream(
     return stream
 
 
-def check_batch_files(batch: DataFrame, schema: T.StructType, fmt: str = "parquet") -> None:
-    """Fail unless every file that fed this micro-batch has the declared columns and types.
+def check_batch_files(batch: DataFrame, schema: T.StructType, fmt: str = "parquet") -> int:
+    """Fail unless every file that fed this micro-batch has the declared columns and types; returns their number.
 
     Only the batch's own files are checked, so the cost follows the batch, not
     the whole folder. Keep the batch (``persist``) to read its source only once.
     """
-    check_each_file(batch.select(SOURCE_FILE).distinct(), schema, fmt)
+    return check_each_file(batch.select(SOURCE_FILE).distinct(), schema, fmt)
 
 
 def table_stream(

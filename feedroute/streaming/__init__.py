@@ -1,15 +1,26 @@
 """Structured Streaming jobs: file streams in, files or existing tables out."""
 
-from feedroute.streaming.feedback import METRICS_NAME, QUARANTINE_SCHEMA, observe_counts, start_route_feedback
-from feedroute.streaming.runner import AVAILABLE_NOW, await_done, run_to_files, start_to_files
+from feedroute.streaming.feedback import (
+    METRICS_NAME,
+    QUARANTINE_SCHEMA,
+    feedback_by_batch,
+    observe_counts,
+    start_route_feedback,
+)
+from feedroute.streaming.report import daily_report, start_daily_report
+from feedroute.streaming.runner import AVAILABLE_NOW, await_done, run_to_files, run_with_lookup, start_to_files
 
 __all__ = [
     "AVAILABLE_NOW",
     "METRICS_NAME",
     "QUARANTINE_SCHEMA",
     "await_done",
+    "daily_report",
+    "feedback_by_batch",
     "observe_counts",
     "run_to_files",
+    "run_with_lookup",
+    "start_daily_report",
     "start_route_feedback",
     "start_to_files",
 ]

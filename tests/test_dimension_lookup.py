@@ -95,27 +95,6 @@ def test_large_lookup_is_not_forced_into_broadcast(spark):
     )
 
 
-def test_unbroadcast_lookup_spreads_a_hot_key(spark):
-    table = load_lookup(labels_df(spark), max_broadcast_rows=1)
-    # One hot mark holding most rows, plus misses and nulls.
-    marks = spark.createDataFrame([(i, 5 if i % 4 else (i % 9) - 1) for i in range(400)] + [(999, None)], "id int, mark int")
-    out = lookup(marks.repartition(4), "mark", table, "label", salt_buckets=8)
-    plan = out._jdf.queryExecution().executedPlan().toString()
-    assert "__join_salt" in plan
-    want = {i: dict(LABELS).get(m) for i, m in marks.collect()}
-    got = {r.id: r.label for r in out.collect()}
-    assert got == want and out.count() == marks.count()
-    hot_rows_per_task = (
-        marks.repartition(4)
-        .filter("mark = 5")
-        .withColumn("b", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(8)))
-        .groupBy("b")
-        .count()
-        .collect()
-    )
-    assert len(hot_rows_per_task) == 8
-
-
 def test_lookup_with_long_labels_is_not_broadcast(spark):
     table = load_lookup(labels_df(spark, [(1, "x" * 5000), (2, "y")]), max_broadcast_bytes=4096)
     assert table.rows == 2 and table.text_bytes == 5001 and not table.broadcastable

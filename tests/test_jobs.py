@@ -41,6 +41,11 @@ JOB_FUNCTIONS = {
     "label_stream_marks": jobs.label_stream_marks,
     "spell_stream_marks": jobs.spell_stream_marks,
     "spell_archive_marks": jobs.spell_archive_marks,
+    "label_frames_archive": jobs.label_frames_archive,
+    "reconcile_outputs": jobs.reconcile_outputs,
+    "lookup_last_device_mark": jobs.lookup_last_device_mark,
+    "daily_satisfaction": jobs.daily_satisfaction,
+    "udf_keyed_lookup": jobs.udf_keyed_lookup,
 }
 
 
