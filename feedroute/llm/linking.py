@@ -109,31 +109,56 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def in_tiles(rows: DataFrame, keys: list[str], block_rows: int) -> DataFrame:
+    """The ``rows`` of each group, dealt to tiles so that any two of a group meet in exactly one of them.
+
+    ``keys`` name a group and ``id`` spreads its rows over blocks of about
+    ``block_rows``. Each pair of blocks is a tile (``row, column``), and
+    ``block`` tells which of the two a row belongs to; in a tile of one block
+    only pairs within it count. Most groups are a single tile.
+    """
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("n")).filter(F.col("n") > block_rows)
+    large = stored(sizes.select(*keys, F.ceil(F.col("n") / block_rows).cast("int").alias("blocks")))
+    placed = rows.join(large, keys, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    placed = placed.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return placed.select(
+        *rows.columns, "block", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column")
+    )
+
+
 def link_groups(
     entries: DataFrame,
     compare: Callable[[DataFrame], DataFrame],
-    further_keys: Callable[[DataFrame, int], DataFrame],
+    further_keys: Callable[[DataFrame, int], DataFrame] | None,
     small: int = SMALL_GROUP,
     levels: int = MAX_LEVEL,
+    thin: Callable[[DataFrame], DataFrame] | None = None,
+    candidates: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Links ``a, b`` that connect all items which share a key and are similar.
 
-    ``entries`` has a row ``key, id`` for each key of each item. ``compare``
-    takes distinct pairs ``a, b`` and returns the similar ones.
+    ``entries`` has a row ``key, id`` for each key of each item. ``thin`` may
+    drop some of these where many items share a key; it gets the number of
+    items with the key as ``n``. ``compare`` takes distinct pairs ``a, b`` and returns the similar ones.
     ``further_keys(members, level)`` gets rows ``first, id`` of items that are
     not all similar to the ``first`` of their group, and returns other
     ``key, id`` such that similar items with the same ``first`` share one too.
-    After ``levels`` splits, or once little is left, the unlinked parts of a
+    With ``candidates`` large groups are not split: it gets their members as
+    ``first, id, part`` and returns the pairs ``a, b`` of different parts that
+    may be similar. After ``levels`` splits, or once little is left, the unlinked parts of a
     group are compared whatever its size. Not every similar pair is returned,
     but each is connected through returned ones.
     """
     links = allowed = None
     level = 0
     while True:
-        in_order = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
-        stars = stored(
-            entries.withColumn("first", F.first("id").over(in_order)).filter(F.col("first") != F.col("id"))
-        )
+        group = Window.partitionBy("key")
+        grouped = entries.withColumns({"first": F.min("id").over(group), "n": F.count("*").over(group)})
+        stars = stored(grouped.filter(F.col("first") != F.col("id")))
+        if thin is not None:
+            stars = stored(thin(stars))
+        stars = stars.select("key", "id", "first")
         if allowed is None:
             allowed = PAIRS_PER_KEY * stars.count()
         pairs = stored(stars.select(F.col("first").alias("a"), F.col("id").alias("b")).distinct())
@@ -171,8 +196,11 @@ def link_groups(
         rest = stored(left.join(right, "key").filter("a < b and part_a != part_b").select("a", "b").distinct())
         if not rest.isEmpty():
             links = links.union(stored(compare(rest)))
-        large = stored(parts.join(counts.filter(~whole), "key", "left_semi").select("first", "id").distinct())
+        large = stored(parts.join(counts.filter(~whole), "key", "left_semi").select("first", "id", "part").distinct())
         if large.isEmpty():
             return links
+        if candidates is not None:
+            return links.union(stored(compare(stored(candidates(large).distinct()))))
+        large = large.drop("part")
         level += 1
         entries = further_keys(large, level)

@@ -3,11 +3,13 @@
 A document is the set of its word shingles. Each shingle's hash falls into one
 block of a sketch and is XORed into it, so a shingle that only one of two
 documents has changes one block at most. Two documents whose similarity
-reaches the threshold differ in a known number of shingles at most; with more
-blocks than that, one block at least is the same in both. Documents are
-therefore joined on single blocks, per band of sizes, and no link is missed. A
-finer sketch of single bits then bounds the difference from below, and what is
-left is verified on the shingles themselves.
+reaches the threshold differ in a known number of shingles at most, so with
+enough blocks some are the same in both. Documents are therefore joined on
+single blocks, per band of sizes. There are a few blocks to spare, and each
+document leaves out as many of its most common ones: strangers with a passage
+in common then mostly share none, while similar documents still do. A finer
+sketch of single bits bounds the difference from below, and what is left is
+verified on the shingles themselves.
 """
 
 from __future__ import annotations
@@ -18,10 +20,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedroute.llm.linking import components, is_wanted, link_groups, stored, wanted_filter
+from feedroute.llm.linking import components, in_tiles, is_wanted, link_groups, stored, wanted_filter
 from feedroute.llm.texts import SPACES, Block, blocks, lower_ascii, mix
 from feedroute.session import ship_package
 
@@ -29,44 +31,62 @@ from feedroute.session import ship_package
 BAND_RATIO = 1.4
 # Groups of up to so many documents are compared pair by pair; the sketches rule most pairs out at little cost.
 SMALL_GROUP = 60
+# Documents of a larger group that are compared in one task with each other, or with so many others.
+BLOCK_ROWS = 2048
 # 64-bit words of the sketch whose bits are compared before shingles are.
 SKETCH_WORDS = 16
+# A document may leave out this share of its blocks if more documents than a small group share them.
+COMMON_SHARE = 0.1
+# Natural logarithm of the highest chance that two large sets just at the threshold share no block that both keep.
+MISSED = -14
 
 
 @dataclass(frozen=True)
 class Band:
-    """Sizes ``low`` to ``high`` of the larger document of a pair, and the blocks that such pairs need."""
+    """Sizes ``low`` to ``high`` of the larger document of a pair, and the blocks that such pairs need.
+
+    ``empty`` of the blocks may be left out for being empty, and ``common`` for
+    being shared by many documents.
+    """
 
     number: int
     low: int
     high: int
     blocks: int
-    spare: int
+    empty: int
+    common: int
 
 
 @lru_cache(maxsize=256)
 def bands(largest: int, percent: int) -> tuple[Band, ...]:
     """The size bands up to ``largest`` shingles for a similarity of ``percent``.
 
-    A pair in a band differs in ``d`` shingles at most, so of ``d + 1 + spare``
-    blocks it shares ``spare + 1``. The spare ones make up for empty blocks,
-    which are equal without saying anything.
+    A pair in a band differs in ``d`` shingles at most, so with ``d + 1`` blocks
+    and the spare ones it always shares enough. Large sets need fewer: shingles
+    fall on blocks at random, and it is all but certain that enough blocks hold
+    some of those that both have and none of the others (see ``MISSED``).
     """
     found, low = [], 1
     while low <= largest:
         high = max(low, int(low * BAND_RATIO) - 1)
         differ = 2 * high * (100 - percent) // (100 + percent)
-        spare = 0
+        n, empty, common = 1, 0, 0
         if differ:
-            smallest = low * percent / 100
-            for _ in range(30):
-                n = differ + 1 + spare
-                empty = n * np.exp(-smallest / n)
-                spare = int(np.ceil(empty + 2 * np.sqrt(empty)))
-                if spare > differ:
-                    spare = differ
-                    break
-        found.append(Band(len(found), low, high, differ + 1 + spare, spare))
+            sizes = np.unique(np.geomspace(2, 3 * differ + 20, 3000).astype(np.int64))
+            leave = np.ceil(COMMON_SHARE * sizes)
+            free = sizes * np.exp(-low * percent / 100 / sizes)
+            spare = np.minimum(np.ceil(free + 2 * np.sqrt(free)), differ)
+            chance = np.full(len(sizes), -np.inf)
+            for d in np.linspace(differ * low / high, differ, 4):
+                both = d * percent / (100 - percent)
+                same = sizes * np.exp(-d / sizes) * -np.expm1(-both / sizes)
+                bound = leave - same + leave * np.log(np.maximum(same, 1e-300) / leave)
+                chance = np.maximum(chance, np.where(same > leave, bound, 0))
+            likely = chance < MISSED
+            first = int(np.flatnonzero(likely | (sizes > differ + spare + leave))[0])
+            n, common = int(sizes[first]), int(leave[first])
+            empty = n if likely[first] else int(spare[first])
+        found.append(Band(len(found), low, high, n, empty, common))
         low = high + 1
     return tuple(found)
 
@@ -97,27 +117,26 @@ def shingle_sets(block: Block, words_per_shingle: int) -> Iterator[np.ndarray]:
             yield words[:0]
 
 
-def block_keys(shingles: np.ndarray, percent: int, level: int) -> np.ndarray:
-    """One key for each sketch block of a set, for its own size band and the next if partners can lie there.
+def block_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """One key for each sketch block of a set and its band: its own size band, and the next if partners can lie there.
 
     Empty blocks are left out, unless a set has more of them than the band has
     spare blocks: two such sets might have only empty blocks in common.
     """
     n = len(shingles)
-    if not n:
-        return shingles
-    keys = []
-    spread = mix(shingles ^ np.uint64(0x51ED27 + level))
+    keys, numbers = [shingles[:0]], [np.zeros(0, dtype=np.int32)]
+    spread = mix(shingles ^ np.uint64(0x51ED27))
     for band in bands(1 << (2 * n).bit_length(), percent):  # few different arguments, so the bands stay cached
-        if band.high < n or 100 * n < percent * band.low:
+        if not n or band.high < n or 100 * n < percent * band.low:
             continue
         place = ((spread >> np.uint64(32)) * np.uint64(band.blocks)) >> np.uint64(32)
         sums = np.zeros(band.blocks, dtype=np.uint64)
         np.bitwise_xor.at(sums, place.astype(np.int64), spread)
         filled = np.bincount(place.astype(np.int64), minlength=band.blocks) > 0
-        chosen = np.arange(band.blocks) if band.blocks - filled.sum() > band.spare else np.flatnonzero(filled)
+        chosen = np.arange(band.blocks) if band.blocks - filled.sum() > band.empty else np.flatnonzero(filled)
         keys.append(mix(sums[chosen] ^ mix(chosen.astype(np.uint64) + np.uint64(band.number << 32))))
-    return np.concatenate(keys)
+        numbers.append(np.full(len(chosen), band.number, dtype=np.int32))
+    return np.concatenate(keys), np.concatenate(numbers)
 
 
 class ShingleJoin:
@@ -126,6 +145,7 @@ class ShingleJoin:
     def __init__(self, docs: DataFrame, percent: int, words_per_shingle: int):
         ship_package(docs.sparkSession)
         self.docs, self.percent, self.width = docs, percent, words_per_shingle
+        self.largest = 1  # size of the largest set, once it is known
 
     def summaries(self) -> DataFrame:
         """``id, n, total, sketch``: size of the set, a sum that tells sets apart, and the parity bits."""
@@ -153,15 +173,55 @@ class ShingleJoin:
 
         return self.docs.mapInArrow(run, "id long, n long, total long, sketch array<long>")
 
-    def keys(self, level: int = 0, ids: DataFrame | None = None) -> DataFrame:
-        """``key, id`` for each sketch block; of the documents in ``ids`` if given."""
+    def keys(self, ids: DataFrame) -> DataFrame:
+        """``key, id, band`` for each sketch block of the documents in ``ids``."""
+        percent = self.percent
+        return self._lists(lambda s: block_keys(s, percent), "key", ids)
+
+    def less_common(self, entries: DataFrame) -> DataFrame:
+        """The ``entries`` without the most common keys of each document, as many as its band can spare.
+
+        ``n`` is the number of documents with the key. Two similar documents
+        share more keys than either leaves out here, and both order them in the
+        same way, so the least common one of these stays in both.
+        """
+        spare = F.get(F.array(*[F.lit(band.common) for band in bands(self.largest, self.percent)]), F.col("band"))
+        order = Window.partitionBy("id", "band").orderBy(F.col("n").desc(), "key")
+        common = F.col("n") > SMALL_GROUP
+        kept = entries.filter(common).withColumn("place", F.row_number().over(order)).filter(F.col("place") > spare)
+        return entries.filter(~common).unionByName(kept.drop("place"))
+
+    def close_in_groups(self, summaries: DataFrame):
+        """A function that returns the pairs ``a, b`` of a group whose sketches do not rule them out.
+
+        The members of a group are compared in tiles, as arrays of bits, so
+        only pairs that may be similar ever become rows.
+        """
         percent = self.percent
-        return self._lists(lambda s: block_keys(s, percent, level), "key", ids)
 
-    def further_keys(self, members: DataFrame, level: int) -> DataFrame:
-        """Keys from another sketch, each within the group of its document (rows ``first, id``)."""
-        more = self.keys(level, members.select("id").distinct())
-        return members.join(more, "id").select(F.xxhash64("first", "key").alias("key"), "id")
+        def compare(_: tuple, table: pa.Table) -> pa.Table:
+            ids, n, part, block = (table.column(c).to_numpy() for c in ("id", "n", "part", "block"))
+            sketch = table.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_WORDS)
+            row, column = table.column("row")[0].as_py(), table.column("column")[0].as_py()
+            a, b = np.flatnonzero(block == row), np.flatnonzero(block == column)
+            differ = np.zeros((len(a), len(b)), dtype=np.uint16)
+            for word in range(SKETCH_WORDS):
+                differ += np.bitwise_count(sketch[a, None, word] ^ sketch[None, b, word])
+            n_a, n_b = n[a][:, None], n[b][None, :]
+            near = (100 + percent) * differ.astype(np.int64) <= (100 - percent) * (n_a + n_b)
+            near &= (100 * np.minimum(n_a, n_b) >= percent * np.maximum(n_a, n_b)) & (part[a][:, None] != part[b][None, :])
+            if row == column:
+                near = np.triu(near, 1)
+            i, j = np.nonzero(near)
+            left, right = ids[a[i]], ids[b[j]]
+            return pa.table({"a": np.minimum(left, right), "b": np.maximum(left, right)})
+
+        def candidates(members: DataFrame) -> DataFrame:
+            known = members.join(summaries.select("id", "n", "sketch"), "id")
+            tiles = in_tiles(known, ["first"], BLOCK_ROWS)
+            return tiles.groupBy("first", "row", "column").applyInArrow(compare, "a long, b long")
+
+        return candidates
 
     def shingles(self, ids: DataFrame) -> DataFrame:
         """``id, shingles`` of the documents in ``ids``."""
@@ -181,18 +241,20 @@ class ShingleJoin:
                 for first, block in blocks(batch.column(1)):
                     mine = batch.column(0).slice(first, len(block))
                     lists = [make(s) if make else s for s in shingle_sets(block, width)]
-                    lengths = np.fromiter(map(len, lists), dtype=np.int64, count=len(lists))
-                    values = pa.array(np.concatenate(lists).view(np.int64))
                     if make:
-                        repeated = np.repeat(mine.to_numpy(zero_copy_only=False), lengths)
-                        yield pa.RecordBatch.from_arrays([values, pa.array(repeated)], names=[name, "id"])
+                        keys, numbers = (np.concatenate(column) for column in zip(*lists))
+                        repeated = np.repeat(mine.to_numpy(zero_copy_only=False), [len(found) for found, _ in lists])
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(keys.view(np.int64)), pa.array(repeated), pa.array(numbers)], names=[name, "id", "band"]
+                        )
                     else:
-                        ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+                        values = pa.array(np.concatenate(lists).view(np.int64))
+                        ends = np.concatenate([[0], np.cumsum([len(found) for found in lists])]).astype(np.int32)
                         yield pa.RecordBatch.from_arrays(
                             [mine, pa.ListArray.from_arrays(pa.array(ends), values)], names=["id", name]
                         )
 
-        return self.docs.mapInArrow(run, "key long, id long" if make else "id long, shingles array<long>")
+        return self.docs.mapInArrow(run, "key long, id long, band int" if make else "id long, shingles array<long>")
 
     def compare(self, summaries: DataFrame):
         """A function that keeps the pairs ``a, b`` whose sets reach the similarity."""
@@ -250,8 +312,12 @@ def near_duplicates(
     # Equal sets are linked to their first document, and only first ones look for others.
     firsts = stored(summaries.groupBy("n", "total").agg(F.min("id").alias("first")))
     copies = summaries.join(firsts, ["n", "total"]).filter("id != first").select(F.col("first").alias("a"), F.col("id").alias("b"))
-    entries = join.keys(ids=firsts.select(F.col("first").alias("id")))
-    links = link_groups(entries, join.compare(summaries), join.further_keys, SMALL_GROUP, levels=1)
+    entries = join.keys(firsts.select(F.col("first").alias("id")))
+    # Sets of partners are up to twice as large.
+    join.largest = 2 * (firsts.agg(F.max("n")).first()[0] or 1)
+    links = link_groups(
+        entries, join.compare(summaries), None, SMALL_GROUP, thin=join.less_common, candidates=join.close_in_groups(summaries)
+    )
     roots = components(links.union(copies)).withColumnRenamed("id", "member")
     return rows.join(roots, F.col("id") == F.col("member"), "left").select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("root", "id").alias("component_id")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedroute.llm.linking import components, stored
+from feedroute.llm.linking import components, in_tiles, stored
 from feedroute.session import ship_package
 
 # Nearest pivots that describe a vector, and how many of them two vectors must share to be compared.
@@ -161,17 +161,6 @@ def link_similar_vectors(
     # Two vectors that share so many pivots have the first of these among all but the last few of each.
     entries = described.withColumn("pivot", F.explode(F.slice("near", 1, NEAREST - SHARED + 1)))
     keys = ["label", "dims", "pivot"]
-    long = stored(
-        entries.groupBy(*keys)
-        .agg(F.count("*").alias("n"))
-        .filter(F.col("n") > block_rows)
-        .select(*keys, F.ceil(F.col("n") / block_rows).cast("int").alias("blocks"))
-    )
-    placed = entries.join(long, keys, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    placed = placed.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tiles = placed.withColumn("row", F.least("block", "other")).withColumn("column", F.greatest("block", "other"))
-
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         width, pivot, row, column = (value.as_py() for value in key[1:])
         ids, once = np.unique(table.column("id").to_numpy(), return_index=True)
@@ -190,7 +179,7 @@ def link_similar_vectors(
         return pa.table({"id": ids[found], "root": ids[root[found]], "n": counts[found].astype(np.int64)})
 
     links = stored(
-        tiles.select(*keys, "row", "column", "id", "block", "near", "vector")
+        in_tiles(entries.select(*keys, "id", "near", "vector"), keys, block_rows)
         .groupBy(*keys, "row", "column")
         .applyInArrow(compare, "id long, root long, n long")
     )
