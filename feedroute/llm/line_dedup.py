@@ -5,12 +5,13 @@ segments, and one of them stands unchanged in the other, near the same place.
 Lines are joined on these segments, and the few places to look at follow from
 the lengths of both lines. A banded bit-parallel edit distance verifies the
 pairs that share a segment. Longer lines may also differ in a few whole words,
-the more the longer they are; the same search over words finds those.
+the more the longer they are; the same search and the same distance over words
+find those. Few lines share a segment with another one, so their texts are
+stored once and all comparisons work on them alone.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import chain
 
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedroute.llm.linking import components, is_wanted, link_groups, stored, wanted_filter
+from feedroute.llm.linking import components, in_tiles, is_wanted, link_groups, stored, wanted_filter
 from feedroute.llm.texts import SPACES, Block, blocks, mix
 from feedroute.session import ship_package
 
@@ -28,6 +29,10 @@ MAX_EDITS = 2
 COMPARED = 1 << 21
 # Shorter lines have to be equal: a few edits would make them another line.
 SHORTEST = 20
+# Lines of a large group that are compared in one task with each other, or with so many others.
+BLOCK_ROWS = 2048
+# Bits that tell lines apart by their words before they are compared.
+SKETCH_BITS = 256
 # Lines with so many words or more may differ in so many of them, whatever the words' lengths.
 WORD_EDITS = ((8, 1), (16, 2), (32, 3))
 
@@ -81,54 +86,7 @@ def word_edits(n: int) -> int:
     return max((edits for least, edits in WORD_EDITS if n >= least), default=0)
 
 
-def _words(line: str) -> list[str]:
-    return [word for word in re.split(r"[\x20\x09-\x0D]+", line) if word]
-
-
-def _within_words(x: list[str], y: list[str], edits: int) -> bool:
-    """Whether so many words replaced, added or left out make one line the other."""
-    same = next((i for i, (a, b) in enumerate(zip(x, y)) if a != b), min(len(x), len(y)))
-    x, y = x[same:], y[same:]
-    if not x or not y or not edits:
-        return max(len(x), len(y)) <= edits
-    return any(_within_words(a, b, edits - 1) for a, b in ((x[1:], y[1:]), (x[1:], y), (x, y[1:])))
-
-
-def differ_in_few_words(a: str, b: str) -> bool:
-    """Whether two lines differ in no more words than the shorter one's length allows."""
-    x, y = _words(a), _words(b)
-    edits = word_edits(min(len(x), len(y)))
-    if not edits or abs(len(x) - len(y)) > edits or len(set(x).difference(y)) > edits:
-        return False
-    return _within_words(x, y, edits)
-
-
-def new_words(line: str, first: str) -> list[str]:
-    """What tells a line apart from the first one of its group, in words.
-
-    Lines that differ in ``n`` words at most share one of their first ``n + 1``
-    new words in any fixed order, or have no more than ``n`` and share the
-    empty word. A line feed, which no line holds, marks them as words.
-    """
-    words = _words(line)
-    edits = word_edits(len(words))
-    if not edits:
-        return []
-    chosen = sorted(set(words).difference(_words(first)), key=lambda w: w[::-1])[: edits + 1]
-    return [f"\n{word}" for word in (chosen if len(chosen) > edits else [*chosen, ""])]
-
-
-def new_grams(line: str, first: str, edits: int) -> list[str]:
-    """What tells a line apart from the first one of its group: some three-character grams that only it has.
-
-    An edit changes three grams at most. So two lines within ``edits`` of each
-    other agree in all but ``3 * edits`` of their new grams, and share one of the
-    first ``3 * edits + 1`` in any fixed order. Lines with fewer new grams could
-    have none in common and share the empty gram instead.
-    """
-    grams = {line[i : i + 3] for i in range(len(line) - 2)}.difference(first[i : i + 3] for i in range(len(first) - 2))
-    chosen = sorted(grams, key=lambda g: g[::-1])[: 3 * edits + 1]
-    return chosen if len(chosen) > 3 * edits else [*chosen, ""]
+_TO_SPACE = {code: " " for code in np.flatnonzero(SPACES).tolist()}
 
 
 def within_edits(a: list[np.ndarray], b: list[np.ndarray], edits: int) -> np.ndarray:
@@ -177,9 +135,8 @@ def within_edits(a: list[np.ndarray], b: list[np.ndarray], edits: int) -> np.nda
     return (np.abs(n_a - n_b) <= edits) & (result <= edits)
 
 
-def _without_common_ends(a: str, b: str) -> tuple[np.ndarray, np.ndarray]:
-    """Both lines as code points without the beginning and the end that they share; their distance is the same."""
-    x, y = (np.frombuffer(s.encode("utf-32-le"), dtype=np.uint32) for s in (a, b))
+def _without_common_ends(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both series of codes without the beginning and the end that they share; their distance is the same."""
     n = min(len(x), len(y))
     differ = np.flatnonzero(x[:n] != y[:n])
     first = int(differ[0]) if len(differ) else n
@@ -190,6 +147,35 @@ def _without_common_ends(a: str, b: str) -> tuple[np.ndarray, np.ndarray]:
     return x[: len(x) - last], y[: len(y) - last]
 
 
+def _close(a: list[np.ndarray], b: list[np.ndarray], edits: int) -> np.ndarray:
+    """As :func:`within_edits`, a bounded number of pairs of like length at a time."""
+    pairs = [_without_common_ends(x, y) for x, y in zip(a, b)]
+    size = np.array([max(len(x), len(y)) for x, y in pairs], dtype=np.int64)
+    close = np.zeros(len(size), dtype=bool)
+    order = np.argsort(size, kind="stable")
+    while len(order):
+        n = min(len(order), max(1, COMPARED // int(size[order[-1]] + 1)))
+        some, order = order[-n:], order[:-n]
+        close[some] = within_edits([pairs[i][0] for i in some], [pairs[i][1] for i in some], edits)
+    return close
+
+
+def same_lines(a: list[str], b: list[str], edits: int) -> np.ndarray:
+    """For each pair of lines whether they differ in ``edits`` characters at most, or in as many words as their length allows."""
+    codes = [[np.frombuffer(line.encode("utf-32-le"), dtype=np.uint32) for line in side] for side in (a, b)]
+    close = _close(*codes, edits)
+    numbers: dict[str, int] = {}
+    words = [
+        [np.array([numbers.setdefault(w, len(numbers)) for w in line.translate(_TO_SPACE).split(" ") if w], dtype=np.int64) for line in side]
+        for side in (a, b)
+    ]
+    allowed = np.array([word_edits(min(len(x), len(y))) for x, y in zip(*words)], dtype=np.int64)
+    for n in range(1, allowed.max(initial=0) + 1):
+        some = np.flatnonzero(~close & (allowed == n))
+        close[some] = _close([words[0][i] for i in some], [words[1][i] for i in some], n)
+    return close
+
+
 class LineJoin:
     """The passes over the lines of ``docs`` (``id, text``) that a join needs; lines are known by their hashes."""
 
@@ -253,69 +239,69 @@ class LineJoin:
         return self.docs.mapInArrow(run, "key long, id long")
 
     def texts(self, ids: DataFrame) -> DataFrame:
-        """``id, line`` for the lines in ``ids``."""
+        """``id, line, words, sketch`` for the lines in ``ids``: the text, its number of words and their parity bits."""
         lines = self._long_lines(ids)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block, starts, ends, hashes in lines(batches):
-                found = [
-                    block.codes[a:b].tobytes().decode("utf-32-le") for a, b in zip(starts.tolist(), ends.tolist())
-                ]
-                yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(found, type=pa.string())], names=["id", "line"])
-
-        return self.docs.mapInArrow(run, "id long, line string").join(ids, "id", "left_semi").dropDuplicates(["id"])
-
-    def further_keys(self, members: DataFrame, level: int) -> DataFrame:
-        """Keys from what each line has and the first one of its group (rows ``first, id``) lacks."""
-        both = self._with_texts(members.select(F.col("first").alias("a"), F.col("id").alias("b")))
-        edits = self.edits
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                grams = [new_grams(y, x, edits) + new_words(y, x) for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
-                rows = pa.array(np.repeat(np.arange(len(grams)), [len(g) for g in grams]))
+                words, first, last = _as_words(block, starts, ends)
+                sketch = np.zeros((len(starts), SKETCH_BITS), dtype=np.uint8)
+                for row, i, j in zip(sketch, first.tolist(), last.tolist()):
+                    row[:] = np.bincount((words.codes[i:j] % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+                found = [block.codes[a:b].tobytes().decode("utf-32-le") for a, b in zip(starts.tolist(), ends.tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows), pa.array([g for row in grams for g in row], type=pa.string()), batch.column(1).take(rows)],
-                    names=["first", "gram", "id"],
+                    [
+                        pa.array(hashes),
+                        pa.array(found, type=pa.string()),
+                        pa.array((last - first).astype(np.int32)),
+                        pa.array([row.tobytes() for row in np.packbits(sketch, axis=1)], type=pa.binary()),
+                    ],
+                    names=["id", "line", "words", "sketch"],
                 )
 
-        return both.mapInArrow(run, "first long, gram string, id long").select(
-            F.xxhash64("first", "gram").alias("key"), "id"
-        )
-
-    def _with_texts(self, pairs: DataFrame) -> DataFrame:
-        """``a, b, line_a, line_b`` for pairs of lines."""
-        ids = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
-        texts = stored(self.texts(ids))
-        return (
-            pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
-            .select("a", "b", "line_a", "line_b")
-        )
+        found = self.docs.mapInArrow(run, "id long, line string, words int, sketch binary")
+        return found.join(ids, "id", "left_semi").dropDuplicates(["id"])
+
+    def remember(self, entries: DataFrame) -> DataFrame:
+        """Store the texts of all lines that share a key (rows ``key, first, id``), for the comparisons that follow."""
+        ids = stored(entries.select(F.explode(F.array("first", "id")).alias("id")).distinct())
+        self.known = stored(self.texts(ids))
+        return entries
+
+    def close_in_groups(self, members: DataFrame) -> DataFrame:
+        """The pairs ``a, b`` of a group (rows ``first, id, part``) that may be the same line, by the words they hold.
+
+        An edit changes three words at most, where it splits one, and a word
+        edit two. The members are compared in tiles, as arrays of bits.
+        """
+        most = max(3 * self.edits, 2 * WORD_EDITS[-1][1])
+
+        def compare(_: tuple, table: pa.Table) -> pa.Table:
+            ids, part, block, words = (table.column(c).to_numpy() for c in ("id", "part", "block", "words"))
+            sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), dtype=np.uint64).reshape(len(ids), -1)
+            row, column = table.column("row")[0].as_py(), table.column("column")[0].as_py()
+            a, b = np.flatnonzero(block == row), np.flatnonzero(block == column)
+            differ = sum(np.bitwise_count(sketch[a, None, i] ^ sketch[None, b, i]).astype(np.uint16) for i in range(sketch.shape[1]))
+            near = (differ <= most) & (np.abs(words[a, None] - words[None, b]) <= most) & (part[a, None] != part[None, b])
+            if row == column:
+                near = np.triu(near, 1)
+            i, j = np.nonzero(near)
+            return pa.table({"a": np.minimum(ids[a[i]], ids[b[j]]), "b": np.maximum(ids[a[i]], ids[b[j]])})
+
+        tiles = in_tiles(members.join(self.known.select("id", "words", "sketch"), "id"), ["first"], BLOCK_ROWS)
+        return tiles.groupBy("first", "row", "column").applyInArrow(compare, "a long, b long")
 
     def compare(self, pairs: DataFrame) -> DataFrame:
         """The pairs ``a, b`` of lines within the allowed edits, of characters or of words."""
-        if pairs.isEmpty():
-            return pairs
         edits = self.edits
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                lines = batch.column(2).to_pylist(), batch.column(3).to_pylist()
-                left, right = zip(*map(_without_common_ends, *lines))
-                size = np.array([max(len(x), len(y)) for x, y in zip(left, right)])
-                close = np.zeros(len(size), dtype=bool)
-                order = np.argsort(size, kind="stable")
-                while len(order):
-                    # Lines of like length advance together.
-                    n = min(len(order), max(1, COMPARED // int(size[order[-1]] + 1)))
-                    some, order = order[-n:], order[:-n]
-                    close[some] = within_edits([left[i] for i in some], [right[i] for i in some], edits)
-                for i in np.flatnonzero(~close).tolist():
-                    close[i] = differ_in_few_words(lines[0][i], lines[1][i])
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(close))
-
-        return self._with_texts(pairs).mapInArrow(run, "a long, b long")
+                close = same_lines(batch.column("line_a").to_pylist(), batch.column("line_b").to_pylist(), edits)
+                yield batch.select(["a", "b"]).filter(pa.array(close))
+
+        left, right = (self.known.select(F.col("id").alias(c), F.col("line").alias(f"line_{c}")) for c in ("a", "b"))
+        return pairs.join(left, "a").join(right, "b").mapInArrow(run, "a long, b long")
 
 
 def _blank(codes: np.ndarray) -> np.ndarray:
@@ -333,7 +319,7 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """
     join = LineJoin(docs, edits)
     places = stored(join.places())
-    links = link_groups(join.keys(), join.compare, join.further_keys)
+    links = link_groups(join.keys(), join.compare, prepare=join.remember, candidates=join.close_in_groups)
     roots = components(links).withColumnRenamed("id", "member")
     place = F.struct("doc", "number")
     same = places.join(roots, F.col("line") == F.col("member"), "left").select(

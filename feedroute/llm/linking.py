@@ -5,8 +5,9 @@ least one. Most keys are held by one item, but a key can also be held by a
 third of all items: copies of each other, or strangers with a passage in
 common. :func:`link_groups` first compares each item of a group only with the
 group's smallest, which settles groups of copies in linear time. Groups that
-are still in several parts are compared pair by pair while they are small, and
-large ones are first split by further keys of their items.
+are still in several parts become pairs while they are small. The members of
+large ones are compared in tiles, where a cheap test rules most pairs out
+before they become rows.
 """
 
 from __future__ import annotations
@@ -20,12 +21,8 @@ from pyspark.sql import functions as F
 
 from feedroute.session import work_dir
 
-# Groups with more unlinked parts than this are split by further keys before all parts are compared.
+# Groups of up to so many items become pairs in Spark; larger ones are compared in tiles.
 SMALL_GROUP = 8
-# Unless comparing all parts of all groups makes no more pairs than so many times the grouped keys of the first round.
-PAIRS_PER_KEY = 2
-# After so many splits all parts of a group are compared, whatever its size.
-MAX_LEVEL = 6
 # Size of the filter that marks wanted ids, in 64-bit words.
 FILTER_WORDS = 1 << 16
 
@@ -130,77 +127,51 @@ def in_tiles(rows: DataFrame, keys: list[str], block_rows: int) -> DataFrame:
 def link_groups(
     entries: DataFrame,
     compare: Callable[[DataFrame], DataFrame],
-    further_keys: Callable[[DataFrame, int], DataFrame] | None,
+    prepare: Callable[[DataFrame], DataFrame],
+    candidates: Callable[[DataFrame], DataFrame],
     small: int = SMALL_GROUP,
-    levels: int = MAX_LEVEL,
-    thin: Callable[[DataFrame], DataFrame] | None = None,
-    candidates: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Links ``a, b`` that connect all items which share a key and are similar.
 
-    ``entries`` has a row ``key, id`` for each key of each item. ``thin`` may
-    drop some of these where many items share a key; it gets the number of
-    items with the key as ``n``. ``compare`` takes distinct pairs ``a, b`` and returns the similar ones.
-    ``further_keys(members, level)`` gets rows ``first, id`` of items that are
-    not all similar to the ``first`` of their group, and returns other
-    ``key, id`` such that similar items with the same ``first`` share one too.
-    With ``candidates`` large groups are not split: it gets their members as
-    ``first, id, part`` and returns the pairs ``a, b`` of different parts that
-    may be similar. After ``levels`` splits, or once little is left, the unlinked parts of a
-    group are compared whatever its size. Not every similar pair is returned,
-    but each is connected through returned ones.
+    ``entries`` has a row ``key, id`` for each key of each item. ``prepare``
+    gets those whose key several items hold, with the group's ``first`` item
+    and its size ``n``, and returns the ones to go on with. ``compare`` takes
+    distinct pairs ``a, b`` and returns the similar ones. ``candidates`` gets
+    the members of large groups as ``first, id, part``, where parts are not yet
+    linked with each other, and returns the pairs of different parts that may
+    be similar. Not every similar pair is returned, but each is connected
+    through returned ones.
     """
-    links = allowed = None
-    level = 0
-    while True:
-        group = Window.partitionBy("key")
-        grouped = entries.withColumns({"first": F.min("id").over(group), "n": F.count("*").over(group)})
-        stars = stored(grouped.filter(F.col("first") != F.col("id")))
-        if thin is not None:
-            stars = stored(thin(stars))
-        stars = stars.select("key", "id", "first")
-        if allowed is None:
-            allowed = PAIRS_PER_KEY * stars.count()
-        pairs = stored(stars.select(F.col("first").alias("a"), F.col("id").alias("b")).distinct())
-        found = stored(compare(pairs))
-        links = found if links is None else links.union(found)
-        failed = stored(pairs.join(found, ["a", "b"], "left_anti"))
-        if failed.isEmpty():
-            return links
-        split = (
-            with_wanted(stars, "id", failed.select(F.col("b").alias("id")).distinct())
-            .join(failed, (F.col("first") == F.col("a")) & (F.col("id") == F.col("b")), "left_semi")
-            .select(F.col("key").alias("id"))
-            .distinct()
-        )
-        members = with_wanted(stars, "key", stored(split))
-        roots = components(links).withColumnRenamed("id", "member")
-        parts = stored(
-            members.join(roots, F.col("id") == F.col("member"), "left").select(
-                "key", "id", "first", F.coalesce("root", "id").alias("part")
-            )
-        )
-        # Groups in one part are settled, and so are pairs that were compared with each other.
-        counts = stored(
-            parts.groupBy("key")
-            .agg(F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high"))
-            .filter("low != high")
-            .select("key", "n")
+    group = Window.partitionBy("key")
+    grouped = entries.withColumns({"first": F.min("id").over(group), "n": F.count("*").over(group)})
+    stars = prepare(stored(grouped.filter(F.col("first") != F.col("id")))).select("key", "id", "first")
+    pairs = stored(stars.select(F.col("first").alias("a"), F.col("id").alias("b")).distinct())
+    links = stored(compare(pairs))
+    failed = stored(pairs.join(links, ["a", "b"], "left_anti"))
+    if failed.isEmpty():
+        return links
+    split = (
+        with_wanted(stars, "id", failed.select(F.col("b").alias("id")).distinct())
+        .join(failed, (F.col("first") == F.col("a")) & (F.col("id") == F.col("b")), "left_semi")
+        .select(F.col("key").alias("id"))
+        .distinct()
+    )
+    members = with_wanted(stars, "key", stored(split))
+    roots = components(links).withColumnRenamed("id", "member")
+    parts = stored(
+        members.join(roots, F.col("id") == F.col("member"), "left").select(
+            "key", "id", "first", F.coalesce("root", "id").alias("part")
         )
-        ahead = counts.agg(F.sum(F.col("n").cast("double") * F.col("n") / 2)).first()[0]
-        if ahead is None:
-            return links
-        whole = F.lit(True) if level == levels or ahead <= allowed else F.col("n") <= small
-        left = parts.join(counts.filter(whole), "key").select("key", F.col("id").alias("a"), F.col("part").alias("part_a"))
-        right = parts.select("key", F.col("id").alias("b"), F.col("part").alias("part_b"))
-        rest = stored(left.join(right, "key").filter("a < b and part_a != part_b").select("a", "b").distinct())
-        if not rest.isEmpty():
-            links = links.union(stored(compare(rest)))
-        large = stored(parts.join(counts.filter(~whole), "key", "left_semi").select("first", "id", "part").distinct())
-        if large.isEmpty():
-            return links
-        if candidates is not None:
-            return links.union(stored(compare(stored(candidates(large).distinct()))))
-        large = large.drop("part")
-        level += 1
-        entries = further_keys(large, level)
+    )
+    # Groups in one part are settled, and so are pairs that were compared with each other.
+    counts = stored(
+        parts.groupBy("key")
+        .agg(F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high"))
+        .filter("low != high")
+        .select("key", "n")
+    )
+    left = parts.join(counts.filter(F.col("n") <= small), "key").select("key", F.col("id").alias("a"), F.col("part").alias("part_a"))
+    right = parts.select("key", F.col("id").alias("b"), F.col("part").alias("part_b"))
+    rest = left.join(right, "key").filter("a < b and part_a != part_b").select("a", "b")
+    large = parts.join(counts.filter(F.col("n") > small), "key", "left_semi").select("first", "id", "part").distinct()
+    return links.union(stored(compare(stored(rest.union(candidates(stored(large))).distinct()))))

@@ -189,7 +189,7 @@ class ShingleJoin:
         order = Window.partitionBy("id", "band").orderBy(F.col("n").desc(), "key")
         common = F.col("n") > SMALL_GROUP
         kept = entries.filter(common).withColumn("place", F.row_number().over(order)).filter(F.col("place") > spare)
-        return entries.filter(~common).unionByName(kept.drop("place"))
+        return stored(entries.filter(~common).unionByName(kept.drop("place")))
 
     def close_in_groups(self, summaries: DataFrame):
         """A function that returns the pairs ``a, b`` of a group whose sketches do not rule them out.
@@ -315,9 +315,7 @@ def near_duplicates(
     entries = join.keys(firsts.select(F.col("first").alias("id")))
     # Sets of partners are up to twice as large.
     join.largest = 2 * (firsts.agg(F.max("n")).first()[0] or 1)
-    links = link_groups(
-        entries, join.compare(summaries), None, SMALL_GROUP, thin=join.less_common, candidates=join.close_in_groups(summaries)
-    )
+    links = link_groups(entries, join.compare(summaries), join.less_common, join.close_in_groups(summaries), SMALL_GROUP)
     roots = components(links.union(copies)).withColumnRenamed("id", "member")
     return rows.join(roots, F.col("id") == F.col("member"), "left").select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("root", "id").alias("component_id")
