@@ -342,7 +342,8 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
 def deduplicate_lines(docs: DataFrame, edits: int = MAX_EDITS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the lines that repeat an earlier line of any document, and their numbers as ``repeated_lines``.
 
-    All other columns stay as they are. Null texts stay null, empty texts
+    All other columns stay as they are, but for one that is already named
+    ``repeated_lines``, which the new one replaces. Null texts stay null, empty texts
     empty; a text whose lines are all repeated becomes empty. Ids identify
     documents: rows with equal ids lose the same lines. Rows without an id
     keep their text. An empty table gives no rows.
@@ -355,6 +356,6 @@ def deduplicate_lines(docs: DataFrame, edits: int = MAX_EDITS, doc_id: str = "do
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_repeated"))
     shorter = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
     return joined.select(
-        *[F.when(F.col("_repeated").isNull(), F.col(c)).otherwise(shorter).alias(c) if c == text else F.col(c) for c in docs.columns],
+        *[F.when(F.col("_repeated").isNull(), F.col(c)).otherwise(shorter).alias(c) if c == text else F.col(c) for c in docs.columns if c != "repeated_lines"],
         F.coalesce("_repeated", F.array().cast("array<int>")).alias("repeated_lines"),
     )

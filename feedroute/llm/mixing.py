@@ -21,7 +21,7 @@ BUCKET_ROWS = 20_000
 def word_count(text: Column | str) -> Column:
     """Number of words of a text, separated by ASCII white space; 0 for null."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(F.size(F.array_remove(F.split(text, SPACE), "")), F.lit(0)).cast("long")
+    return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE), "")).cast("long")
 
 
 def source_targets(

@@ -31,7 +31,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int, text: str
         return docs.select(F.lit(None).alias("label"), F.col(text).alias("text"), F.lit(1.0).alias("weight")).limit(0)
     ids = reduce(DataFrame.union, drawn).withColumnRenamed("doc_id", "_drawn")
     return (
-        docs.join(F.broadcast(ids), F.col("doc_id") == F.col("_drawn"))
-        .select("label", F.coalesce(F.col(text), F.lit("")).alias("text"), "weight")
+        docs.select("doc_id", F.coalesce(F.col(text), F.lit("")).alias("text"))
+        .join(F.broadcast(ids), F.col("doc_id") == F.col("_drawn"))
+        .select("label", "text", "weight")
         .checkpoint()
     )

@@ -150,7 +150,8 @@ def fit_toxicity(sample: DataFrame, prior: float = 0.5, caution: float = 2.0) ->
     text. A word's score is its log-odds less ``caution`` standard errors;
     only words with a positive score count as toxic. If the sample has a
     ``weight``, the same for all rows of a label, the probabilities follow the
-    weighted shares of the labels.
+    weighted shares of the labels. Without a toxic text to learn from, or any
+    text at all, every probability is 0.
     """
     ship_package(sample.sparkSession)
     counts = _word_contexts(sample).checkpoint()
@@ -184,7 +185,10 @@ def fit_toxicity(sample: DataFrame, prior: float = 0.5, caution: float = 2.0) ->
     if "weight" in sample.columns:
         for label, weight in sample.groupBy("label").agg(F.max("weight")).collect():
             weights[toxic == label] = weight
-    model.slope, model.offset = _logistic(np.sqrt(rows["evidence"].to_numpy(float)), toxic, weights)
+    if toxic.any():
+        model.slope, model.offset = _logistic(np.sqrt(rows["evidence"].to_numpy(float)), toxic, weights)
+    else:
+        model.slope, model.offset = 0.0, -500.0
     return model
 
 
