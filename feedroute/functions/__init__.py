@@ -13,6 +13,7 @@ from feedroute.functions.parsing import (
     MARK_PATTERN,
     decode_utf8,
     parse_mark,
+    repair_payload,
     require_marks,
 )
 
@@ -28,5 +29,6 @@ __all__ = [
     "parse_mark",
     "render_line",
     "render_route_line",
+    "repair_payload",
     "require_marks",
 ]

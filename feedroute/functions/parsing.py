@@ -9,6 +9,9 @@ inside whole-stage code generation and never crosses into Python.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +20,13 @@ MARK_PATTERN = r"\A[+-]?[0-9]+\z"
 
 ON_ERROR_MODES = ("null", "fail")
 
+# White space, control and format characters at either end. A run is only tried from its first
+# character, so long gaps inside a text cost no more than others.
+OUTER_BLANKS = r"\A[\p{Z}\p{Cc}\p{Cf}]+|(?<![\p{Z}\p{Cc}\p{Cf}])[\p{Z}\p{Cc}\p{Cf}]+\z"
+
+# The decimal digits of all scripts but ASCII.
+OTHER_DIGITS = "".join(c for c in map(chr, range(128, sys.maxunicode + 1)) if unicodedata.category(c) == "Nd")
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -38,6 +48,12 @@ def parse_mark(payload, on_error: str = "null") -> Column:
     return F.coalesce(value, F.raise_error(invalid_payload_message(p)))
 
 
+def repair_payload(payload) -> Column:
+    """The text without white space, control and format characters at its ends, and with ASCII digits for those of other scripts."""
+    values = "".join(str(unicodedata.decimal(c)) for c in OTHER_DIGITS)
+    return F.translate(F.regexp_replace(_col(payload), OUTER_BLANKS, ""), OTHER_DIGITS, values)
+
+
 def invalid_payload_message(payload) -> Column:
     """Error text naming the offending payload (quoted, first 60 characters)."""
     p = _col(payload)

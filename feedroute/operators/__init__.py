@@ -1,5 +1,6 @@
 """Operators: DataFrame-to-DataFrame steps that work on tables and streams alike."""
 
+from feedroute.operators.archive import archive_new_messages
 from feedroute.operators.audit import tap_high_lines, tap_lines, tap_low_lines, tap_route_lines
 from feedroute.operators.dimension import (
     DEFAULT_BROADCAST_BYTES,
@@ -15,7 +16,9 @@ from feedroute.operators.dimension import (
 )
 from feedroute.operators.joins import HotKeys, find_hot_keys, hot_key_left_join
 from feedroute.operators.lookup import literal_map, lookup, lookup_literal
+from feedroute.operators.quarantine import repair_messages, replay_quarantine
 from feedroute.operators.relabel import changed_labels, relabel, relabel_tables
+from feedroute.operators.rewrite import rewrite_table
 from feedroute.operators.routing import (
     FEEDBACK_ROUTES,
     keep_in_set,
@@ -54,6 +57,7 @@ __all__ = [
     "against_usual",
     "append_to_existing",
     "appended_by_batch",
+    "archive_new_messages",
     "changed_labels",
     "check_target",
     "device_of",
@@ -78,6 +82,9 @@ __all__ = [
     "output_rows",
     "relabel",
     "relabel_tables",
+    "repair_messages",
+    "replay_quarantine",
+    "rewrite_table",
     "route_by_sets",
     "route_expr",
     "select_branch",

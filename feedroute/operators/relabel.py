@@ -1,25 +1,21 @@
 """Bringing stored labels up to date after an edit of the label table.
 
-Output tables hold labels, not marks, so an edit leaves old wording behind. A
-table is rewritten into a new folder and then pointed at it, which is a single
-change in the catalog: a run that stops anywhere leaves either the old table or
-the new one, whole. The old files stay where they are, for their owner to
-remove.
+Output tables hold labels, not marks, so an edit leaves old wording behind. Each
+table is replaced as a whole (:mod:`feedroute.operators.rewrite`), so a run that
+stops anywhere leaves either the old table or the new one.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedroute.errors import SinkTargetError
 from feedroute.operators.dimension import Lookup
 from feedroute.operators.routing import FEEDBACK_ROUTES, check_route_name, check_routes
-from feedroute.operators.sinks import check_target, file_location
-from feedroute.paths import FileSystem
+from feedroute.operators.rewrite import rewrite_table
+from feedroute.operators.sinks import check_target
 
 
 def changed_labels(old: Lookup, new: Lookup, marks: Iterable[int]) -> dict[str, str]:
@@ -71,25 +67,7 @@ def relabel_tables(
         check_target(spark, table)
     done = []
     for route, table in targets.items():
-        location = file_location(spark, table)
-        folder, _, name = location.rstrip("/").rpartition("/")
-        plain = name.split("--relabel-")[0]
-        if name.startswith(f"{plain}--relabel-{run_key}--"):
-            continue
-        fs = FileSystem(spark, location)
-        files = fs.list_data_files(location)
-        spark.catalog.refreshTable(table)
-        rows = spark.read.table(table)
-        fresh = f"{folder}/{plain}--relabel-{run_key}--{uuid.uuid4().hex[:12]}"
-        relabel(rows, changed_labels(old, new, marks[route])).write.parquet(fresh)
-        if on_step:
-            on_step("written", table)
-        kept, had = spark.read.schema(rows.schema).parquet(fresh).count(), rows.count()
-        if kept != had or fs.list_data_files(location) != files:
-            raise SinkTargetError(f"table {table} changed while it was rewritten ({had} rows, {kept} copied); it is left as it was")
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{fresh}'")
-        spark.catalog.refreshTable(table)
-        done.append(table)
-        if on_step:
-            on_step("replaced", table)
+        changes = changed_labels(old, new, marks[route])
+        if rewrite_table(spark, table, f"relabel-{run_key}", lambda rows: relabel(rows, changes), on_step=on_step):
+            done.append(table)
     return done

@@ -42,6 +42,7 @@ from feedroute.sources.streams import SOURCE_FILE, table_stream
 from feedroute.sources.tables import parquet_path, scan_table
 from feedroute.streaming.report import daily_report, start_daily_report
 from feedroute.streaming.runner import await_done, run_to_files, run_with_lookup
+from feedroute.streaming.runs import low_runs, start_low_runs
 
 # Routes of the custom-set job: the first set holding a mark wins, so 3 is low.
 CUSTOM_ROUTES = (("low", (1, 2, 3)), ("high", (3, 4, 5)), ("edge", (0, 6)))
@@ -297,3 +298,10 @@ def daily_satisfaction(spark: SparkSession, folder: str) -> DataFrame:
     work = work_dir(spark, "daily_satisfaction")
     await_done(start_daily_report(_message_stream(spark, folder), f"{work}/report", f"{work}/checkpoint"))
     return daily_report(spark, f"{work}/report")
+
+
+def low_mark_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of five low answers or more in a row at one device, as they stand once all messages are read."""
+    work = work_dir(spark, "low_mark_runs")
+    await_done(start_low_runs(_message_stream(spark, folder), f"{work}/runs", f"{work}/checkpoint"))
+    return low_runs(spark, f"{work}/runs", least=5)

@@ -177,6 +177,18 @@ SELECT p.message_id, CASE WHEN m > mean THEN 'above' WHEN m < mean THEN 'below'
 FROM p LEFT JOIN usual ON p.device_id = usual.device_id
 """
 
+LOW_MARK_RUNS_SQL = f"""
+WITH a AS (
+       SELECT DISTINCT device_id, message_id, publish_ts, {MARK_OF_PAYLOAD} AS mark
+       FROM feedback_messages WHERE ({MARK_OF_PAYLOAD}) BETWEEN 1 AND 5 AND device_id IS NOT NULL),
+     numbered AS (
+       SELECT *, count(*) FILTER (mark > 3) OVER (
+         PARTITION BY device_id ORDER BY publish_ts, message_id, mark ROWS UNBOUNDED PRECEDING) AS high
+       FROM a)
+SELECT device_id, min(publish_ts) AS first_ts, max(publish_ts) AS last_ts, count(*) AS answers
+FROM numbered WHERE mark <= 3 GROUP BY device_id, high HAVING count(*) >= 5
+"""
+
 # Job name -> reference SQL.
 JOB_SQL = {
     "feedback_route_preview": FEEDBACK_ROUTE_PREVIEW_SQL,
@@ -203,4 +215,5 @@ JOB_SQL = {
     "lookup_last_device_mark": LAST_DEVICE_MARK_SQL,
     "daily_satisfaction": DAILY_SATISFACTION_SQL,
     "udf_keyed_lookup": UDF_KEYED_LOOKUP_SQL,
+    "low_mark_runs": LOW_MARK_RUNS_SQL,
 }

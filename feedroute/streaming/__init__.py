@@ -9,6 +9,7 @@ from feedroute.streaming.feedback import (
 )
 from feedroute.streaming.report import daily_report, start_daily_report
 from feedroute.streaming.runner import AVAILABLE_NOW, await_done, run_to_files, run_with_lookup, start_to_files
+from feedroute.streaming.runs import low_runs, start_low_runs
 
 __all__ = [
     "AVAILABLE_NOW",
@@ -17,10 +18,12 @@ __all__ = [
     "await_done",
     "daily_report",
     "feedback_by_batch",
+    "low_runs",
     "observe_counts",
     "run_to_files",
     "run_with_lookup",
     "start_daily_report",
+    "start_low_runs",
     "start_route_feedback",
     "start_to_files",
 ]
