@@ -104,26 +104,22 @@ def mix_sources(
         .join(targets, F.col("of").eqNullSafe(F.col("source")))
         .drop("of")
     )
-    edge = edges.filter(
-        (F.col("begin") < F.col("sampled")) & (F.col("begin") + F.col("bucket_size") >= F.col("sampled"))
-    ).select(F.col("source").alias("edge_source"), F.col("bucket").alias("edge_bucket"), "begin")
-    plan = targets.join(edge, F.col("source").eqNullSafe(F.col("edge_source")), "left").drop("edge_source")
-
+    # Joined by bucket as well, so that a source with most of the documents is spread over many tasks.
     rows = (
         sized.withColumnRenamed("source", "of")
-        .join(plan, F.col("of").eqNullSafe(F.col("source")))
-        .drop("of")
+        .withColumnRenamed("bucket", "part")
+        .join(edges, F.col("of").eqNullSafe(F.col("source")) & (F.col("part") == F.col("bucket")))
+        .drop("of", "part")
     )
-    # Only in a source's last bucket does the place of a document within it count.
-    at_edge = F.col("bucket") == F.col("edge_bucket")
+    # Only in the bucket where a source's sample ends does the place of a document within it count.
+    end = F.col("begin") + F.col("bucket_size")
+    at_edge = (F.col("begin") < F.col("sampled")) & (end >= F.col("sampled"))
     within = Window.partitionBy("source", "bucket").orderBy("order", "id", *unique).rowsBetween(Window.unboundedPreceding, -1)
     last = rows.filter(at_edge).withColumn(
         "extra",
         (F.col("begin") + F.coalesce(F.sum("size").over(within), F.lit(0)) + F.col("size") / 2 <= F.col("sampled")).cast("long"),
     )
-    other = rows.filter(~F.coalesce(at_edge, F.lit(False))).withColumn(
-        "extra", F.coalesce(F.col("bucket") < F.col("edge_bucket"), F.lit(False)).cast("long")
-    )
+    other = rows.filter(~at_edge).withColumn("extra", (end < F.col("sampled")).cast("long"))
     copies = F.col("whole") + F.col("extra")
     return last.unionByName(other).select(
         F.col("id").alias("doc_id"),
