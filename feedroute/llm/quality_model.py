@@ -118,7 +118,9 @@ def fit_classes(features: DataFrame, labels: DataFrame, shrink: float = 0.1, rid
     Each class covariance is shrunk by ``shrink`` towards the pooled one, and
     ``ridge`` is added to its diagonal, so that statistics which never vary
     within a class don't rule out a document by themselves. Spark sums the
-    moments; the driver gets one number per class and pair of features.
+    moments; the driver gets one number per class and pair of features. While
+    a class has no labelled rows, both densities are flat and every document
+    scores the smoothed share of label 1, which is a half without any labels.
     """
     d = len(FEATURES)
     vector = F.concat(F.array(F.lit(1.0)), F.col("features"))
@@ -136,7 +138,7 @@ def fit_classes(features: DataFrame, labels: DataFrame, shrink: float = 0.1, rid
         moments[int(label), place // (d + 1), place % (d + 1)] = value
     n = moments[:, 0, 0]
     if not n.all():
-        raise ValueError(f"both classes need labelled documents; there are {n[0]:.0f} of label 0 and {n[1]:.0f} of label 1")
+        return [ClassDensity(np.zeros(d), np.zeros((d, d)), float(np.log((n[c] + 1) / (n.sum() + 2)))) for c in (0, 1)]
     means = moments[:, 0, 1:] / n[:, None]
     scatter = moments[:, 1:, 1:] - n[:, None, None] * means[:, :, None] * means[:, None, :]
     pooled = scatter.sum(axis=0) / n.sum()
@@ -164,8 +166,8 @@ def classify_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     The texts are read once; learning and scoring use the kept statistics.
     Labels that are null or neither 0 nor 1 are left out; repeated documents
-    get equal scores and an empty table of documents gives no rows, but a
-    class without labelled documents is an error.
+    get equal scores and an empty table of documents gives no rows. While a
+    class has no labelled documents, all texts with a word score alike.
     """
     features = with_features(docs).checkpoint()
     if features.isEmpty():
