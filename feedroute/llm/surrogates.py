@@ -46,6 +46,30 @@ FIRST_NAMES = (
 )
 TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Señora")
 
+# IPv4 networks set aside for special purposes, such as private use; all other addresses are public.
+NETWORKS = tuple(
+    map(
+        ipaddress.ip_network,
+        (
+            "0.0.0.0/8",
+            "10.0.0.0/8",
+            "100.64.0.0/10",
+            "127.0.0.0/8",
+            "169.254.0.0/16",
+            "172.16.0.0/12",
+            "192.0.0.0/24",
+            "192.0.2.0/24",
+            "192.88.99.0/24",
+            "192.168.0.0/16",
+            "198.18.0.0/15",
+            "198.51.100.0/24",
+            "203.0.113.0/24",
+            "224.0.0.0/4",
+            "240.0.0.0/4",
+        ),
+    )
+)
+
 _NAME = r"[^\W\d_a-zа-яα-ω][^\W\d_]+"
 _FIRST = "|".join(name for names in FIRST_NAMES for name in names)
 PATTERNS = (
@@ -125,6 +149,11 @@ def _luhn(digits: str) -> bool:
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
 
 
+def _network(address: ipaddress.IPv4Address) -> ipaddress.IPv4Network | None:
+    """The special network that an address lies in."""
+    return next((network for network in NETWORKS if address in network), None)
+
+
 def _in_format(digits: str, model: str) -> str:
     """The digits with the punctuation of ``model``."""
     rest = iter(digits)
@@ -158,17 +187,25 @@ class Replacer:
         return "".join(c if c == " " else next(rest) for c in text)
 
     def address(self, text: str) -> str:
-        def kind(octets: str) -> tuple | None:
-            try:
-                found = ipaddress.ip_address(".".join(str(int(octets[i : i + 3])) for i in range(0, 12, 3)))
-            except ValueError:
-                return None
-            return found.is_global, found.is_private, found.is_reserved, found.is_multicast
-
-        octets = "".join(part.zfill(3) for part in text.split("."))
-        wanted = kind(octets)
-        found = self.permutation.replace(octets, "address", accept=lambda x: kind(x) == wanted)
-        return ".".join(str(int(found[i : i + 3])) for i in range(0, 12, 3))
+        """Another address of the same special network, or another public one; what is no address stays none."""
+        parts = [int(part) for part in text.split(".")]
+        if max(parts) > 255:
+
+            def octets(digits: str) -> list[int]:
+                return [int(digits[i : i + 3]) for i in range(0, 12, 3)]
+
+            found = self.permutation.replace("".join(f"{p:03d}" for p in parts), "no address", accept=lambda x: max(octets(x)) > 255)
+            return ".".join(map(str, octets(found)))
+        address = ipaddress.IPv4Address(bytes(parts))
+        network = _network(address)
+        start, bits = (int(network.network_address), 32 - network.prefixlen) if network else (0, 32)
+
+        def other(digits: str) -> ipaddress.IPv4Address:
+            return ipaddress.IPv4Address(start + int(digits, 2))
+
+        number = f"{int(address) - start:0{bits}b}"
+        found = self.permutation.replace(number, f"address {network}", ("01",), lambda x: _network(other(x)) == network)
+        return str(other(found))
 
     def phone(self, text: str) -> str:
         code = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d|", text).end()

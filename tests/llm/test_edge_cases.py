@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import ipaddress
+import time
+
 import pytest
 
 from feedroute.llm import line_dedup, toxicity
 from feedroute.llm.language_id import SAMPLE_PER_LANGUAGE, fit_languages, identify
 from feedroute.llm.line_dedup import deduplicate_lines, same_lines, word_edits
 from feedroute.llm.mixing import mix_sources
+from feedroute.llm.quality_model import classify_quality
 from feedroute.llm.sampling import labelled_texts
+from feedroute.llm.surrogates import Replacer
 
 LABELS = "doc_id long, label int"
 
@@ -32,6 +37,26 @@ def test_language_is_learned_beside_clashing_columns(spark, docs):
     assert sorted((r.doc_id, r.lang_pred) for r in out) == [(0, "en"), (1, "und"), (2, "und"), (3, "en"), (4, "en")]
 
 
+@pytest.mark.parametrize("labels, score", [([], 0.5), ([(0, 1), (3, 1)], 0.75), ([(0, 0), (3, None)], 1 / 3)])
+def test_quality_is_the_share_of_good_labels_while_a_class_is_missing(spark, docs, labels, score):
+    scores = {r.doc_id: r.score for r in classify_quality(docs, spark.createDataFrame(labels, LABELS)).collect()}
+    assert scores == {0: pytest.approx(score), 1: 0, 2: 0, 3: pytest.approx(score), 4: pytest.approx(score)}
+
+
+def test_addresses_stay_in_their_network_and_distinct():
+    replacer = Replacer(b"a key made up for this test")
+    own = [f"192.168.{i % 7}.{i % 250}" for i in range(1750)] + [f"10.0.{i}.5" for i in range(200)] + ["172.16.0.1", "127.0.0.1"]
+    started = time.perf_counter()
+    found = {a: replacer.address(a) for a in own}
+    assert (time.perf_counter() - started) / len(found) < 0.001
+    assert len(set(found.values())) == len(found)
+    for a, b in found.items():
+        network = next(n for n in ("192.168.0.0/16", "10.0.0.0/8", "172.16.0.0/12", "127.0.0.0/8") if ipaddress.ip_address(a) in ipaddress.ip_network(n))
+        assert a != b and ipaddress.ip_address(b) in ipaddress.ip_network(network)
+    assert ipaddress.ip_address(replacer.address("8.8.8.8")).is_global
+    assert max(map(int, replacer.address("1.2.3.400").split("."))) > 255
+
+
 def test_null_text_has_size_zero_whatever_the_sql_mode(spark, docs):
     before = spark.conf.get("spark.sql.ansi.enabled")
     spark.conf.set("spark.sql.ansi.enabled", "false")
