@@ -442,3 +442,19 @@ def test_audit_lines_agree_with_the_tables_after_a_label_edit(spark, scratch):
     await_done(start_route_feedback(stream, edited, tables, **state))
     audited = Counter((r.route, r.mark) for r in spark.read.parquet(state["audit_dir"]).collect())
     assert table_rows(spark, tables) == SEEDED + audited
+
+
+def test_staged_tasks_stay_small_however_well_the_labels_compress(spark, scratch, monkeypatch):
+    monkeypatch.setattr("feedroute.operators.sinks.ROWS_PER_TASK", 5_000)
+    tables = targets(spark, scratch)
+    route = F.when(F.col("id") % 4 == 0, "high").otherwise("low")
+    routed = spark.range(0, 40_000, numPartitions=16).select(route.alias("route"), F.lit("Pleased").alias("mark"))
+    RoutedAppend(spark, tables, f"{scratch}/state").write(routed, 0)
+    assert table_rows(spark, tables) - SEEDED == Counter({("low", "Pleased"): 30_000, ("high", "Pleased"): 10_000})
+    for name in tables.values():
+        per_file = spark.read.table(name).groupBy(F.input_file_name()).count().collect()
+        assert max(r["count"] for r in per_file) <= 5_000
+    # A small batch makes one file a table, however many tasks computed it.
+    before = {name: len(spark.read.table(name).inputFiles()) for name in tables.values()}
+    RoutedAppend(spark, tables, f"{scratch}/state").write(routed.limit(4_000).repartition(8), 1)
+    assert {name: len(spark.read.table(name).inputFiles()) for name in tables.values()} == {n: k + 1 for n, k in before.items()}
