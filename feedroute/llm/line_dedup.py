@@ -1,9 +1,9 @@
 """Removing repeated lines across documents, also where copies differ by a few edits.
 
-Two lines within ``k`` edits are found by segments: cut one into ``k + 1``
-segments, and one of them stands unchanged in the other, near the same place.
-Lines are joined on these segments, and the few places to look at follow from
-the lengths of both lines. A banded bit-parallel edit distance verifies the
+Two lines within ``k`` edits are found by segments: take ``k + 1`` segments of
+one, and one of them stands unchanged in the other, near the same place. Lines
+are joined on these segments, and lines of about the same length share the few
+places to look at. A banded bit-parallel edit distance verifies the
 pairs that share a segment. Longer lines may also differ in a few whole words,
 the more the longer they are; the same search and the same distance over words
 find those. Few lines share a segment with another one, so their texts are
@@ -31,6 +31,8 @@ COMPARED = 1 << 21
 SHORTEST = 20
 # Lines of a large group that are compared in one task with each other, or with so many others.
 BLOCK_ROWS = 2048
+# Pairs for each line of a tile that are left to be compared with those of other groups.
+PAIRS_PER_LINE = 8
 # Bits that tell lines apart by their words before they are compared.
 SKETCH_BITS = 256
 # Lines with so many words or more may differ in so many of them, whatever the words' lengths.
@@ -48,30 +50,48 @@ def _lines(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     return starts, ends, rows, np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
+def _class_of(length: np.ndarray) -> np.ndarray:
+    """Lengths rounded down, by a quarter or less and by 15 at most: lines of about the same length are cut alike."""
+    width = 1 << np.clip(np.log2(np.maximum(length, 1)).astype(np.int64) - 2, 0, 4)
+    return length - length % width
+
+
 def segment_keys(
     block: Block, starts: np.ndarray, ends: np.ndarray, edits: int, low: int = 0, high: float = np.inf
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Keys and the indexes of their lines, so that lines within ``edits`` of each other share a key.
 
-    A line gets keys for its own segments, and for each place where it may hold
-    one of a line that is as long or shorter. The edits before a segment and
-    those after it add up to ``edits`` at most, and only places need a look
-    where not all segments before it, or after it, have to differ. The shorter
-    line of a pair has a length from ``low`` to below ``high``.
+    The segments lie side by side from both ends of a line, as long as its
+    class of lengths allows; what is left between them counts for no segment. A
+    line gets keys for each place where it may hold a segment of a line that is
+    as long or shorter. As many edits come before some unchanged segment as
+    there are segments before it, and the others after it, so the segment has
+    moved by no more than that from the nearer end. The shorter line of a pair
+    has a length from ``low`` to below ``high``.
     """
     length = ends - starts
     parts = edits + 1
-    for shorter in range(edits + 1):
-        other = length - shorter
-        fits = np.flatnonzero((other >= max(parts, low)) & (other < high))
-        for i in range(parts):
+    low = max(low, parts)
+    others = [length - shorter for shorter in range(parts)]
+    sizes = [np.where((other >= low) & (other < high), _class_of(other), -1) for other in others]
+    for i in range(parts):
+        from_start = 2 * i <= edits
+        moves: dict[int, list[int]] = {}
+        for shorter in range(parts):
             lowest = max(-((edits - shorter) // 2), -i, shorter - (edits - i))
             highest = min((edits + shorter) // 2, i, shorter + (edits - i))
             for shift in range(lowest, highest + 1):
-                begin = np.maximum(other[fits] * i // parts + shift, 0)
-                end = np.minimum(other[fits] * (i + 1) // parts + shift, length[fits])
-                segment = block.hashes(starts[fits] + begin, starts[fits] + np.maximum(begin, end))
-                yield mix(segment ^ mix((other[fits] * parts + i).astype(np.uint64))), fits
+                moves.setdefault(shift if from_start else shorter - shift, []).append(shorter)
+        for move, differences in moves.items():
+            known = np.full(len(length), -1)
+            for shorter in differences:
+                size = sizes[shorter]
+                fits = np.flatnonzero((size >= 0) & (size != known))
+                known = size
+                part = size[fits] // parts
+                begin = starts[fits] + i * part + move if from_start else ends[fits] - (parts - i) * part - move
+                segment = block.hashes(begin, begin + part)
+                yield mix(segment ^ mix((size[fits] * parts + i).astype(np.uint64))), fits
 
 
 def _as_words(block: Block, starts: np.ndarray, ends: np.ndarray) -> tuple[Block, np.ndarray, np.ndarray]:
@@ -149,13 +169,14 @@ def _without_common_ends(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.n
 
 def _close(a: list[np.ndarray], b: list[np.ndarray], edits: int) -> np.ndarray:
     """As :func:`within_edits`, a bounded number of pairs of like length at a time."""
-    pairs = [_without_common_ends(x, y) for x, y in zip(a, b)]
-    size = np.array([max(len(x), len(y)) for x, y in pairs], dtype=np.int64)
-    close = np.zeros(len(size), dtype=bool)
-    order = np.argsort(size, kind="stable")
+    close = np.zeros(len(a), dtype=bool)
+    pairs = {i: _without_common_ends(x, y) for i, (x, y) in enumerate(zip(a, b)) if abs(len(x) - len(y)) <= edits}
+    size = np.array([max(len(x), len(y)) for x, y in pairs.values()], dtype=np.int64)
+    by_size = np.argsort(size, kind="stable")
+    order, size = np.array(list(pairs), dtype=np.int64)[by_size], size[by_size]
     while len(order):
-        n = min(len(order), max(1, COMPARED // int(size[order[-1]] + 1)))
-        some, order = order[-n:], order[:-n]
+        n = min(len(order), max(1, COMPARED // int(size[-1] + 1)))
+        some, order, size = order[-n:], order[:-n], size[:-n]
         close[some] = within_edits([pairs[i][0] for i in some], [pairs[i][1] for i in some], edits)
     return close
 
@@ -231,7 +252,7 @@ class LineJoin:
             for block, starts, ends, hashes in lines(batches):
                 words = _as_words(block, starts, ends)
                 by_words = [segment_keys(*words, n, low, high) for (low, n), high in zip(WORD_EDITS, ends_of_classes)]
-                for key, fits in chain(segment_keys(block, starts, ends, edits), *by_words):
+                for key, fits in chain(segment_keys(block, starts, ends, edits, SHORTEST), *by_words):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(key.view(np.int64)), pa.array(hashes[fits])], names=["key", "id"]
                     )
@@ -269,14 +290,18 @@ class LineJoin:
         return entries
 
     def close_in_groups(self, members: DataFrame) -> DataFrame:
-        """The pairs ``a, b`` of a group (rows ``first, id, part``) that may be the same line, by the words they hold.
+        """Pairs ``a, b`` that connect all parts of a group (rows ``first, id, part``) which hold the same line.
 
-        An edit changes three words at most, where it splits one, and a word
-        edit two. The members are compared in tiles, as arrays of bits.
+        The members are compared in tiles, first as arrays of bits: an edit
+        changes three words at most, where it splits one, and a word edit two.
+        Where many pairs are left, their texts are compared here, from the most
+        alike on and only while they are in different parts. So the number of
+        pairs grows with that of the lines.
         """
-        most = max(3 * self.edits, 2 * WORD_EDITS[-1][1])
+        edits = self.edits
+        most = max(3 * edits, 2 * WORD_EDITS[-1][1])
 
-        def compare(_: tuple, table: pa.Table) -> pa.Table:
+        def link(_: tuple, table: pa.Table) -> pa.Table:
             ids, part, block, words = (table.column(c).to_numpy() for c in ("id", "part", "block", "words"))
             sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), dtype=np.uint64).reshape(len(ids), -1)
             row, column = table.column("row")[0].as_py(), table.column("column")[0].as_py()
@@ -286,10 +311,27 @@ class LineJoin:
             if row == column:
                 near = np.triu(near, 1)
             i, j = np.nonzero(near)
-            return pa.table({"a": np.minimum(ids[a[i]], ids[b[j]]), "b": np.maximum(ids[a[i]], ids[b[j]])})
-
-        tiles = in_tiles(members.join(self.known.select("id", "words", "sketch"), "id"), ["first"], BLOCK_ROWS)
-        return tiles.groupBy("first", "row", "column").applyInArrow(compare, "a long, b long")
+            if len(i) <= PAIRS_PER_LINE * len(ids):
+                return pa.table({"a": np.minimum(ids[a[i]], ids[b[j]]), "b": np.maximum(ids[a[i]], ids[b[j]])})
+            order = np.argsort(differ[i, j], kind="stable")
+            i, j = a[i[order]], b[j[order]]
+            lines, part = table.column("line"), part.copy()
+            links = []
+            while len(i):
+                now = slice(0, 2 * len(ids))
+                texts = (lines.take(pa.array(side[now])).to_pylist() for side in (i, j))
+                for x, y in np.column_stack([i[now], j[now]])[same_lines(*texts, edits)].tolist():
+                    if part[x] != part[y]:
+                        part[part == part[y]] = part[x]
+                        links.append((min(ids[x], ids[y]), max(ids[x], ids[y])))
+                i, j = i[now.stop :], j[now.stop :]
+                apart = part[i] != part[j]
+                i, j = i[apart], j[apart]
+            found = np.array(links, dtype=np.int64).reshape(-1, 2)
+            return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+        tiles = in_tiles(members.join(self.known, "id"), ["first"], BLOCK_ROWS)
+        return tiles.groupBy("first", "row", "column").applyInArrow(link, "a long, b long")
 
     def compare(self, pairs: DataFrame) -> DataFrame:
         """The pairs ``a, b`` of lines within the allowed edits, of characters or of words."""
@@ -305,7 +347,7 @@ class LineJoin:
 
 
 def _blank(codes: np.ndarray) -> np.ndarray:
-    return (codes < 33) & SPACES[np.minimum(codes, 255)]
+    return (codes == 32) | ((codes >= 9) & (codes <= 13))
 
 
 def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
@@ -352,9 +394,13 @@ def deduplicate_lines(docs: DataFrame, edits: int = MAX_EDITS, doc_id: str = "do
         docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).filter("id is not null"), edits
     )
     joined = docs.join(found.select(F.col("doc").alias("_doc"), F.col("repeated").alias("_repeated")), F.col(doc_id) == F.col("_doc"), "left")
-    lines = F.split(F.col(text), "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_repeated"))
-    shorter = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+    # The text is split once: its lines are the only element of an outer array.
+    shorter = F.transform(
+        F.array(F.split(F.col(text), "\n")),
+        lambda lines: F.array_join(
+            F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_repeated")), lambda i: F.get(lines, i)), "\n"
+        ),
+    )[0]
     return joined.select(
         *[F.when(F.col("_repeated").isNull(), F.col(c)).otherwise(shorter).alias(c) if c == text else F.col(c) for c in docs.columns if c != "repeated_lines"],
         F.coalesce("_repeated", F.array().cast("array<int>")).alias("repeated_lines"),

@@ -138,8 +138,8 @@ def link_groups(
     and its size ``n``, and returns the ones to go on with. ``compare`` takes
     distinct pairs ``a, b`` and returns the similar ones. ``candidates`` gets
     the members of large groups as ``first, id, part``, where parts are not yet
-    linked with each other, and returns the pairs of different parts that may
-    be similar. Not every similar pair is returned, but each is connected
+    linked with each other, and returns pairs of different parts that may be
+    similar, enough to connect all parts that are. Not every similar pair is returned, but each is connected
     through returned ones.
     """
     group = Window.partitionBy("key")
