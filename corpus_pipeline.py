@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,14 +27,28 @@ from feedroute.sources.tables import parquet_path
 MIN_QUALITY = 0.5
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a unique ``_row``; stored, so that every later read finds the same numbers."""
+def _stored(docs: DataFrame) -> DataFrame:
+    """The documents with a unique ``_row`` in their order; stored, so that every later read finds the same numbers."""
     return stored(docs.withColumn("_row", F.monotonically_increasing_id()))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a unique ``_row`` that every later read finds again.
+
+    Rows of Parquet files are known by their places in the files, so their
+    texts are not stored once more. Any other documents are.
+    """
+    try:
+        placed = docs.withColumn("_row", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    except AnalysisException:
+        return _stored(docs)
+    unique = placed.groupBy("_row").count().filter("count > 1").isEmpty()
+    return placed if unique else _stored(docs)
+
+
 def _in_order(docs: DataFrame) -> DataFrame:
     """The documents by id, those without one last; the texts' hashes spread equal ids over several tasks."""
-    return docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    return _stored(docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text")))
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,7 +65,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove lines that repeat an earlier one; a document that had nothing else is a copy and goes."""
     checkpoint_root(spark)
-    shorter = line_dedup.deduplicate_lines(_numbered(_in_order(docs)), doc_id="_row")
+    shorter = line_dedup.deduplicate_lines(_in_order(docs), doc_id="_row")
     kept = shorter.filter((F.size("repeated_lines") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     n_chars = F.when(F.size("repeated_lines") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return kept.withColumn("n_chars", n_chars).select(docs.columns)
@@ -59,7 +74,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
     checkpoint_root(spark)
-    rows = _numbered(_in_order(docs))
+    rows = _in_order(docs)
     first = near_duplicates(rows, doc_id="_row").filter("doc_id = component_id").select(F.col("doc_id").alias("_row"))
     return rows.join(first, "_row", "left_semi").select(docs.columns)
 
