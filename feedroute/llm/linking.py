@@ -13,52 +13,82 @@ before they become rows.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedroute.session import work_dir
+from feedroute.session import ship_package, work_dir
 
 # Groups of up to so many items become pairs in Spark; larger ones are compared in tiles.
 SMALL_GROUP = 8
 # Size of the filter that marks wanted ids, in 64-bit words.
 FILTER_WORDS = 1 << 16
+# Links that a task joins up at once.
+LINKS_AT_ONCE = 1 << 20
+
+
+def smallest_reachable(left: np.ndarray, right: np.ndarray, n: int) -> np.ndarray:
+    """For items 0 to n - 1 linked by ``left, right``: the smallest item that links lead to."""
+    root = np.arange(n)
+    while not np.array_equal(a := root[left], b := root[right]):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(root, further := root[root]):
+            root = further
+    return root
+
+
+def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fewer and shorter links ``u, v`` between the same items, from a bounded number of links at a time."""
+    waiting, n = [], 0
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            waiting.append([column.to_numpy() for column in batch.columns])
+            n += len(batch)
+        if waiting and (batch is None or n >= LINKS_AT_ONCE):
+            u, v = (np.concatenate(column) for column in zip(*waiting))
+            ids, ends = np.unique(np.concatenate([u, v]), return_inverse=True)
+            root = smallest_reachable(ends[: len(u)], ends[len(u) :], len(ids))
+            others = np.flatnonzero(root != np.arange(len(ids)))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[others]), pa.array(ids[root[others]])], names=["u", "v"])
+            waiting, n = [], 0
 
 
 def components(links: DataFrame) -> DataFrame:
     """``id, root`` for every item in ``links`` (``a, b``): the smallest id that its links lead to.
 
-    Each round connects the neighbours of an item to the smallest one among
+    Each task first joins up the links it reads, which settles most components.
+    Then each round connects the neighbours of an item to the smallest one among
     them, first the larger neighbours, then the smaller ones. That shortens
     chains quickly and turns each component into a star around its smallest
     id. Sums by item are taken before rows are shuffled, and joins leave the
     handling of hubs to Spark.
     """
+    ship_package(links.sparkSession)
 
     def to_smallest(edges: DataFrame) -> DataFrame:
         """Edges ``(u, v)`` become ``(v, smallest neighbour of u)``, the smallest being u itself at most."""
         smallest = edges.groupBy("u").agg(F.min("v").alias("m")).select(F.col("u").alias("of"), F.least("u", "m").alias("m"))
         return edges.join(smallest, F.col("u") == F.col("of")).select("u", "v", "m")
 
-    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).filter("u != v").distinct().checkpoint()
-    state = None
-    while True:
-        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        edges = to_smallest(both).filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        near = to_smallest(edges)
-        edges = (
-            near.select(F.col("v").alias("u"), F.col("m").alias("v"))
-            .union(near.select("u", F.col("m").alias("v")))
-            .filter("u != v")
-            .distinct()
-            .checkpoint()
-        )
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
+    def both(edges: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
+        """An edge ``(u, v)`` for each of the ``pairs`` of columns."""
+        return edges.select(F.inline(F.array(*[F.struct(F.col(u).alias("u"), F.col(v).alias("v")) for u, v in pairs])))
+
+    def state(edges: DataFrame):
+        return edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+
+    # Stored rows are read by few tasks if they are few.
+    edges = stored(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).filter("u != v"))
+    edges = stored(edges.mapInArrow(_join_up, edges.schema))
+    before, now = None, state(edges)
+    while now != before:
+        larger = to_smallest(both(edges, ("u", "v"), ("v", "u"))).filter("v > u")
+        near = to_smallest(larger.select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        edges = stored(both(near, ("v", "m"), ("u", "m")).filter("u != v").distinct())
+        before, now = now, state(edges)
     return edges.select(F.col("u").alias("id"), F.col("v").alias("root")).union(
         edges.select(F.col("v").alias("id"), F.col("v").alias("root")).distinct()
     )
@@ -129,7 +159,6 @@ def link_groups(
     compare: Callable[[DataFrame], DataFrame],
     prepare: Callable[[DataFrame], DataFrame],
     candidates: Callable[[DataFrame], DataFrame],
-    small: int = SMALL_GROUP,
 ) -> DataFrame:
     """Links ``a, b`` that connect all items which share a key and are similar.
 
@@ -170,8 +199,8 @@ def link_groups(
         .filter("low != high")
         .select("key", "n")
     )
-    left = parts.join(counts.filter(F.col("n") <= small), "key").select("key", F.col("id").alias("a"), F.col("part").alias("part_a"))
+    left = parts.join(counts.filter(F.col("n") <= SMALL_GROUP), "key").select("key", F.col("id").alias("a"), F.col("part").alias("part_a"))
     right = parts.select("key", F.col("id").alias("b"), F.col("part").alias("part_b"))
     rest = left.join(right, "key").filter("a < b and part_a != part_b").select("a", "b")
-    large = parts.join(counts.filter(F.col("n") > small), "key", "left_semi").select("first", "id", "part").distinct()
+    large = parts.join(counts.filter(F.col("n") > SMALL_GROUP), "key", "left_semi").select("first", "id", "part").distinct()
     return links.union(stored(compare(stored(rest.union(candidates(stored(large))).distinct()))))

@@ -29,13 +29,13 @@ from feedroute.session import ship_package
 
 # Width of a size band: the largest set in it has so many times the shingles of the smallest.
 BAND_RATIO = 1.4
-# Groups of up to so many documents are compared pair by pair; the sketches rule most pairs out at little cost.
-SMALL_GROUP = 60
+# Blocks that up to so many documents share are not common.
+FEW_DOCUMENTS = 60
 # Documents of a larger group that are compared in one task with each other, or with so many others.
 BLOCK_ROWS = 2048
 # 64-bit words of the sketch whose bits are compared before shingles are.
 SKETCH_WORDS = 16
-# A document may leave out this share of its blocks if more documents than a small group share them.
+# A document may leave out this share of its blocks if they are common.
 COMMON_SHARE = 0.1
 # Natural logarithm of the highest chance that two large sets just at the threshold share no block that both keep.
 MISSED = -14
@@ -187,7 +187,7 @@ class ShingleJoin:
         """
         spare = F.get(F.array(*[F.lit(band.common) for band in bands(self.largest, self.percent)]), F.col("band"))
         order = Window.partitionBy("id", "band").orderBy(F.col("n").desc(), "key")
-        common = F.col("n") > SMALL_GROUP
+        common = F.col("n") > FEW_DOCUMENTS
         kept = entries.filter(common).withColumn("place", F.row_number().over(order)).filter(F.col("place") > spare)
         return stored(entries.filter(~common).unionByName(kept.drop("place")))
 
@@ -315,7 +315,7 @@ def near_duplicates(
     entries = join.keys(firsts.select(F.col("first").alias("id")))
     # Sets of partners are up to twice as large.
     join.largest = 2 * (firsts.agg(F.max("n")).first()[0] or 1)
-    links = link_groups(entries, join.compare(summaries), join.less_common, join.close_in_groups(summaries), SMALL_GROUP)
+    links = link_groups(entries, join.compare(summaries), join.less_common, join.close_in_groups(summaries))
     roots = components(links.union(copies)).withColumnRenamed("id", "member")
     return rows.join(roots, F.col("id") == F.col("member"), "left").select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("root", "id").alias("component_id")

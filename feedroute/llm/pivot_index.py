@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedroute.llm.linking import components, in_tiles, stored
+from feedroute.llm.linking import components, in_tiles, smallest_reachable, stored
 from feedroute.session import ship_package
 
 # Nearest pivots that describe a vector, and how many of them two vectors must share to be compared.
@@ -99,20 +99,6 @@ def linked_in_list(
     return linked & candidates
 
 
-def _smallest_reachable(left: np.ndarray, right: np.ndarray, n: int) -> np.ndarray:
-    """For items 0 to n - 1 linked by ``left, right``: the smallest item that links lead to."""
-    root = np.arange(n)
-    while True:
-        low = np.minimum(root[left], root[right])
-        new = root.copy()
-        np.minimum.at(new, left, low)
-        np.minimum.at(new, right, low)
-        new = new[new]
-        if (new == root).all():
-            return root
-        root = new
-
-
 def link_similar_vectors(
     vectors: DataFrame,
     threshold: float = 0.93,
@@ -175,7 +161,7 @@ def link_similar_vectors(
         left, right = a[i], b[j]
         counts = np.bincount(left, minlength=len(ids)) + np.bincount(right, minlength=len(ids))
         found = np.flatnonzero(counts)
-        root = _smallest_reachable(left, right, len(ids))
+        root = smallest_reachable(left, right, len(ids))
         return pa.table({"id": ids[found], "root": ids[root[found]], "n": counts[found].astype(np.int64)})
 
     links = stored(
