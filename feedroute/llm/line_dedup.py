@@ -155,29 +155,40 @@ def within_edits(a: list[np.ndarray], b: list[np.ndarray], edits: int) -> np.nda
     return (np.abs(n_a - n_b) <= edits) & (result <= edits)
 
 
-def _without_common_ends(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Both series of codes without the beginning and the end that they share; their distance is the same."""
-    n = min(len(x), len(y))
-    differ = np.flatnonzero(x[:n] != y[:n])
-    first = int(differ[0]) if len(differ) else n
-    x, y = x[first:], y[first:]
-    n = min(len(x), len(y))
-    differ = np.flatnonzero(x[len(x) - n :][::-1] != y[len(y) - n :][::-1])
-    last = int(differ[0]) if len(differ) else n
-    return x[: len(x) - last], y[: len(y) - last]
+def _in_common(x: np.ndarray, y: np.ndarray, in_x: np.ndarray, in_y: np.ndarray, most: np.ndarray, step: int) -> np.ndarray:
+    """How many codes are equal from each pair of places on, up to ``most``; ``step`` is 1 or, to go backwards, -1."""
+    i = np.arange(most.sum()) - np.repeat(np.cumsum(most) - most, most)
+    differ = np.flatnonzero(x[np.repeat(in_x, most) + step * i] != y[np.repeat(in_y, most) + step * i])
+    common = most.copy()
+    np.minimum.at(common, np.repeat(np.arange(len(most)), most)[differ], i[differ])
+    return common
 
 
 def _close(a: list[np.ndarray], b: list[np.ndarray], edits: int) -> np.ndarray:
-    """As :func:`within_edits`, a bounded number of pairs of like length at a time."""
+    """As :func:`within_edits`, a bounded number of codes at a time.
+
+    The beginning and the end that two lines share add nothing to their
+    distance, and what is left of most close ones is no longer than ``edits``.
+    """
     close = np.zeros(len(a), dtype=bool)
-    pairs = {i: _without_common_ends(x, y) for i, (x, y) in enumerate(zip(a, b)) if abs(len(x) - len(y)) <= edits}
-    size = np.array([max(len(x), len(y)) for x, y in pairs.values()], dtype=np.int64)
-    by_size = np.argsort(size, kind="stable")
-    order, size = np.array(list(pairs), dtype=np.int64)[by_size], size[by_size]
+    n_a, n_b = (np.array([len(x) for x in side], dtype=np.int64) for side in (a, b))
+    shorter = np.minimum(n_a, n_b)
+    alike = np.flatnonzero(np.abs(n_a - n_b) <= edits)
+    first, last = np.zeros_like(n_a), np.zeros_like(n_a)
+    turns = np.cumsum(shorter[alike]) // COMPARED
+    for some in np.split(alike, np.flatnonzero(np.diff(turns)) + 1) if len(alike) else []:
+        x, y = (np.concatenate([side[i] for i in some]) for side in (a, b))
+        end_x, end_y = np.cumsum(n_a[some]), np.cumsum(n_b[some])
+        first[some] = _in_common(x, y, end_x - n_a[some], end_y - n_b[some], shorter[some], 1)
+        last[some] = _in_common(x, y, end_x - 1, end_y - 1, shorter[some] - first[some], -1)
+    size = np.maximum(n_a, n_b) - first - last
+    close[alike] = size[alike] <= edits
+    order = alike[~close[alike] & (shorter > first + last)[alike]]
+    order = order[np.argsort(size[order], kind="stable")]
     while len(order):
-        n = min(len(order), max(1, COMPARED // int(size[-1] + 1)))
-        some, order, size = order[-n:], order[:-n], size[:-n]
-        close[some] = within_edits([pairs[i][0] for i in some], [pairs[i][1] for i in some], edits)
+        n = min(len(order), max(1, COMPARED // int(size[order[-1]] + 1)))
+        some, order = order[-n:], order[:-n]
+        close[some] = within_edits(*([side[i][first[i] : len(side[i]) - last[i]] for i in some] for side in (a, b)), edits)
     return close
 
 
@@ -185,24 +196,33 @@ def same_lines(a: list[str], b: list[str], edits: int) -> np.ndarray:
     """For each pair of lines whether they differ in ``edits`` characters at most, or in as many words as their length allows."""
     codes = [[np.frombuffer(line.encode("utf-32-le"), dtype=np.uint32) for line in side] for side in (a, b)]
     close = _close(*codes, edits)
+    left = np.flatnonzero(~close)
     numbers: dict[str, int] = {}
     words = [
-        [np.array([numbers.setdefault(w, len(numbers)) for w in line.translate(_TO_SPACE).split(" ") if w], dtype=np.int64) for line in side]
+        [np.array([numbers.setdefault(w, len(numbers)) for w in side[i].translate(_TO_SPACE).split(" ") if w], dtype=np.int64) for i in left]
         for side in (a, b)
     ]
     allowed = np.array([word_edits(min(len(x), len(y))) for x, y in zip(*words)], dtype=np.int64)
     for n in range(1, allowed.max(initial=0) + 1):
-        some = np.flatnonzero(~close & (allowed == n))
-        close[some] = _close([words[0][i] for i in some], [words[1][i] for i in some], n)
+        some = np.flatnonzero(allowed == n)
+        close[left[some]] = _close([words[0][i] for i in some], [words[1][i] for i in some], n)
     return close
 
 
+def _sketches(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """A column of sketches as rows of 64-bit words."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint64).reshape(len(column), SKETCH_BITS // 64)
+
+
 class LineJoin:
     """The passes over the lines of ``docs`` (``id, text``) that a join needs; lines are known by their hashes."""
 
     def __init__(self, docs: DataFrame, edits: int):
         ship_package(docs.sparkSession)
         self.docs, self.edits = docs, edits
+        # Bits of the sketches, and numbers of words, in which close lines differ at most: an edit changes three
+        # words, where it splits one, and a word edit two.
+        self.most = max(3 * edits, 2 * WORD_EDITS[-1][1])
 
     def places(self) -> DataFrame:
         """``line, doc, number`` of every line with a word."""
@@ -212,8 +232,7 @@ class LineJoin:
                 ids = batch.column(0)
                 for first, block in blocks(batch.column(1), characters=True):
                     starts, ends, rows, numbers = _lines(block)
-                    spaces = np.concatenate([[0], np.cumsum(_blank(block.codes))])
-                    full = spaces[ends] - spaces[starts] < ends - starts
+                    full = _has_word(block.codes, starts, ends)
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array(block.hashes(starts[full], ends[full]).view(np.int64)),
@@ -265,6 +284,8 @@ class LineJoin:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block, starts, ends, hashes in lines(batches):
+                block = block.spans(starts, ends)
+                starts, ends = block.offsets[:-1], block.offsets[1:]
                 words, first, last = _as_words(block, starts, ends)
                 sketch = np.zeros((len(starts), SKETCH_BITS), dtype=np.uint8)
                 for row, i, j in zip(sketch, first.tolist(), last.tolist()):
@@ -292,18 +313,15 @@ class LineJoin:
     def close_in_groups(self, members: DataFrame) -> DataFrame:
         """Pairs ``a, b`` that connect all parts of a group (rows ``first, id, part``) which hold the same line.
 
-        The members are compared in tiles, first as arrays of bits: an edit
-        changes three words at most, where it splits one, and a word edit two.
-        Where many pairs are left, their texts are compared here, from the most
+        The members are compared in tiles, first as arrays of bits. Where many pairs are left, their texts are compared here, from the most
         alike on and only while they are in different parts. So the number of
         pairs grows with that of the lines.
         """
-        edits = self.edits
-        most = max(3 * edits, 2 * WORD_EDITS[-1][1])
+        edits, most = self.edits, self.most
 
         def link(_: tuple, table: pa.Table) -> pa.Table:
             ids, part, block, words = (table.column(c).to_numpy() for c in ("id", "part", "block", "words"))
-            sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), dtype=np.uint64).reshape(len(ids), -1)
+            sketch = _sketches(table.column("sketch"))
             row, column = table.column("row")[0].as_py(), table.column("column")[0].as_py()
             a, b = np.flatnonzero(block == row), np.flatnonzero(block == column)
             differ = sum(np.bitwise_count(sketch[a, None, i] ^ sketch[None, b, i]).astype(np.uint16) for i in range(sketch.shape[1]))
@@ -335,14 +353,20 @@ class LineJoin:
 
     def compare(self, pairs: DataFrame) -> DataFrame:
         """The pairs ``a, b`` of lines within the allowed edits, of characters or of words."""
-        edits = self.edits
+        edits, most = self.edits, self.most
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
+                differ = np.bitwise_count(_sketches(batch.column("sketch_a")) ^ _sketches(batch.column("sketch_b"))).sum(axis=1)
+                words = batch.column("words_a").to_numpy() - batch.column("words_b").to_numpy()
+                batch = batch.filter(pa.array((differ <= most) & (np.abs(words) <= most)))
                 close = same_lines(batch.column("line_a").to_pylist(), batch.column("line_b").to_pylist(), edits)
                 yield batch.select(["a", "b"]).filter(pa.array(close))
 
-        left, right = (self.known.select(F.col("id").alias(c), F.col("line").alias(f"line_{c}")) for c in ("a", "b"))
+        left, right = (
+            self.known.select(F.col("id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("line", "words", "sketch")])
+            for side in ("a", "b")
+        )
         return pairs.join(left, "a").join(right, "b").mapInArrow(run, "a long, b long")
 
 
@@ -350,6 +374,15 @@ def _blank(codes: np.ndarray) -> np.ndarray:
     return (codes == 32) | ((codes >= 9) & (codes <= 13))
 
 
+def _has_word(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which lines hold more than white space; most show it by their first character."""
+    full = ends > starts
+    full[full] = ~_blank(codes[starts[full]])
+    for i in np.flatnonzero(~full & (ends > starts)).tolist():
+        full[i] = not _blank(codes[starts[i] : ends[i]]).all()
+    return full
+
+
 def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """``doc, repeated``: the numbers (from 0) of each document's lines that repeat an earlier one.
 

@@ -89,6 +89,11 @@ class Block:
         """For sorted positions ``starts``: row i owns ``starts[ranges[i]:ranges[i + 1]]``."""
         return np.searchsorted(starts, self.offsets)
 
+    def spans(self, starts: np.ndarray, ends: np.ndarray) -> Block:
+        """A block with the spans ``codes[starts:ends]`` as its rows."""
+        offsets = np.concatenate([[0], np.cumsum(ends - starts)])
+        return Block(self.codes[np.repeat(starts - offsets[:-1], ends - starts) + np.arange(offsets[-1])], offsets)
+
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """64-bit hashes of the spans ``codes[starts:ends]``; equal spans have equal hashes."""
         if self._sums is None:
