@@ -16,7 +16,8 @@ from heapq import heapify, heappop, heappush
 from struct import pack
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,8 @@ from feedroute.session import ship_package
 # Pre-tokens of the public byte-level vocabularies: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Rows whose pre-tokens are looked up together hold about so many characters.
-BATCH_CHARS = 1 << 20
+# Texts whose pre-tokens are looked up together hold about so many bytes.
+BATCH_BYTES = 1 << 20
 # Rows that are decoded together.
 ROWS_DECODED = 500
 # Merged pre-tokens that a worker remembers; beyond that it forgets them all and starts anew.
@@ -134,16 +135,20 @@ class Encoder:
                 ids = merge_bytes(data, self.ranks)
             self.encoded[word] = pack(f"{len(ids)}i", *ids)
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text."""
         words = [self.find_words(text) for text in texts]
-        if len(self.encoded) >= REMEMBERED:
+        met = set().union(*words)
+        new = met.difference(self.encoded)
+        if len(self.encoded) + len(new) > REMEMBERED:
             self.encoded.clear()
-        new = set().union(*words).difference(self.encoded)
+            new = met
         if new:
             self.learn(list(new))
         of = self.encoded.__getitem__
-        return [np.frombuffer(b"".join(map(of, found)), dtype=np.int32) for found in words]
+        ids = [b"".join(map(of, found)) for found in words]
+        ends = np.cumsum([0, *map(len, ids)]) // np.dtype(np.int32).itemsize
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
 
 
 def _hashes(words: list[bytes]) -> np.ndarray:
@@ -169,44 +174,45 @@ def encode_texts(spark: SparkSession, ranks: dict[bytes, int], pattern: str = SP
     shared = spark.sparkContext.broadcast(ranks)
     key = f"{spark.sparkContext.applicationId}-{id(shared)}"
 
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf(T.ArrayType(T.IntegerType()))
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         cell = _kept(key)
         if not cell:
             cell.append(Encoder(shared.value, pattern))
         encoder = cell[0]
         for batch in batches:
-            # A few texts at a time: their ids take more room than the texts.
-            for texts in _groups(batch.fillna("").tolist()):
-                yield pd.Series(encoder.encode(texts), dtype=object)
+            # A few texts at a time: their pre-tokens take much more room than the texts.
+            for texts in _groups(batch):
+                yield encoder.encode([text or "" for text in texts.to_pylist()])
 
     return encode
 
 
-def _groups(texts: list[str]) -> Iterator[list[str]]:
-    """The texts in order, in groups of about ``BATCH_CHARS`` characters."""
-    group, size = [], 0
-    for text in texts:
-        group.append(text)
-        size += len(text)
-        if size >= BATCH_CHARS:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
+def _groups(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in order, in groups of about ``BATCH_BYTES`` bytes."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    group = np.cumsum(sizes, dtype=np.int64) // BATCH_BYTES
+    begins = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+    for begin, end in zip(begins, begins[1:]):
+        yield texts.slice(begin, end - begin)
 
 
 def decode_ids(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[Column], Column]:
     """A function from a column of token ids to the bytes they stand for; an unknown id fails the job."""
-    shared = spark.sparkContext.broadcast({i: token for token, i in ranks.items()})
+    tokens = {i: token for token, i in ranks.items()}
+    shared = spark.sparkContext.broadcast([tokens.get(i) for i in range(max(tokens, default=-1) + 1)])
 
-    @F.pandas_udf(T.BinaryType())
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = shared.value.__getitem__
+    @F.arrow_udf(T.BinaryType())
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        token = pa.array(shared.value, pa.binary())
         for batch in batches:
             for first in range(0, len(batch), ROWS_DECODED):
-                some = batch.iloc[first : first + ROWS_DECODED]
-                yield pd.Series([b"".join(map(token, ids.tolist())) for ids in some], dtype=object)
+                some = batch.slice(first, ROWS_DECODED)
+                parts = token.take(some.flatten())
+                if parts.null_count:
+                    raise KeyError("a token id is not in the vocabulary")
+                begins = pc.subtract(some.offsets, some.offsets[0])
+                yield pc.binary_join(pa.ListArray.from_arrays(begins, parts), b"")
 
     return decode
 
