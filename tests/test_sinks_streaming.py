@@ -8,6 +8,7 @@ from collections import Counter
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -458,3 +459,24 @@ def test_staged_tasks_stay_small_however_well_the_labels_compress(spark, scratch
     before = {name: len(spark.read.table(name).inputFiles()) for name in tables.values()}
     RoutedAppend(spark, tables, f"{scratch}/state").write(routed.limit(4_000).repartition(8), 1)
     assert {name: len(spark.read.table(name).inputFiles()) for name in tables.values()} == {n: k + 1 for n, k in before.items()}
+
+
+def test_staging_never_sorts_what_a_task_holds(spark, scratch, monkeypatch):
+    def refuse(*columns):
+        raise AssertionError("Spark sorts the rows of each task before it deals them to folders")
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", refuse)
+    tables = targets(spark, scratch)
+    routed = spark.createDataFrame([("low", "Unhappy"), ("high", "Pleased"), ("low", None)], "route string, mark string")
+    RoutedAppend(spark, tables, f"{scratch}/state").write(routed, 0)
+    assert table_rows(spark, tables) - SEEDED == Counter({("low", "Unhappy"): 1, ("high", "Pleased"): 1, ("low", None): 1})
+
+
+def test_rows_of_a_cut_off_staging_are_replaced(spark, scratch):
+    tables = targets(spark, scratch)
+    sink = RoutedAppend(spark, tables, f"{scratch}/state", record=True)
+    old = spark.createDataFrame([("low", "old"), ("high", "old")], "route string, mark string")
+    sink._stage(old, sink.stage_dir("0"))
+    sink.write(old.filter("route = 'low'").withColumn("mark", F.lit("new")), 0)
+    sink.write(old.filter("false"), 1)
+    assert table_rows(spark, tables) == SEEDED + Counter({("low", "new"): 1})
